@@ -1,0 +1,29 @@
+"""The extracts agree with their reference SQL, run on DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+from conftest import assert_same_rows, duck
+
+from wardflow import jobs
+from wardflow.plans import reference_sql as ref
+
+CASES = [
+    (jobs.extract_measurements, ref.PRE_ICU_MEASUREMENTS_AS_WRITTEN_SQL),
+    (jobs.extract_measurements_documented, ref.PRE_ICU_MEASUREMENTS_DOCUMENTED_SQL),
+    (jobs.extract_measurements_deduplicated, ref.PRE_ICU_MEASUREMENTS_DEDUPLICATED_SQL),
+    (jobs.extract_notes, ref.PRE_ICU_NOTES_AS_WRITTEN_SQL),
+    (jobs.extract_notes_documented, ref.PRE_ICU_NOTES_DOCUMENTED_SQL),
+    (jobs.extract_notes_deduplicated, ref.PRE_ICU_NOTES_DEDUPLICATED_SQL),
+    (jobs.extract_cohort, ref.COHORT_DEMOGRAPHICS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_extract_matches_reference_sql(spark, sf001, job, sql):
+    assert_same_rows(job(spark, sf001), duck(sf001), sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_extract_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)

@@ -1,0 +1,30 @@
+"""Reference SQL of the extracts, for checking the Spark plans against an independent engine.
+
+Each ``.sql`` file beside this module states, as one SQL query over tables
+named like the inputs, what an extract returns.  The queries are written in
+DuckDB's dialect and are used by the test suite only; the library never
+runs them.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def read_sql(name: str) -> str:
+    """Text of the reference query ``name`` (file ``name.sql`` in this package)."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+PRE_ICU_MEASUREMENTS_AS_WRITTEN_SQL = read_sql("pre_icu_measurements_as_written")
+PRE_ICU_MEASUREMENTS_DOCUMENTED_SQL = read_sql("pre_icu_measurements_documented")
+# The documented extract over chart events with repeated deliveries removed.
+PRE_ICU_MEASUREMENTS_DEDUPLICATED_SQL = PRE_ICU_MEASUREMENTS_DOCUMENTED_SQL.replace(
+    "WITH events AS (SELECT * FROM chartevents)",
+    "WITH events AS (SELECT DISTINCT * FROM chartevents)")
+PRE_ICU_NOTES_AS_WRITTEN_SQL = read_sql("pre_icu_notes_as_written")
+PRE_ICU_NOTES_DOCUMENTED_SQL = read_sql("pre_icu_notes_documented")
+PRE_ICU_NOTES_DEDUPLICATED_SQL = PRE_ICU_NOTES_DOCUMENTED_SQL.replace(
+    "WITH notes AS (SELECT * FROM noteevents)",
+    "WITH notes AS (SELECT DISTINCT * FROM noteevents)")
+COHORT_DEMOGRAPHICS_SQL = read_sql("cohort_demographics")
