@@ -189,3 +189,38 @@ def wide_columns(vid: Column, value: Column, rules: tuple[Rule, ...] = RULES) ->
     """One column per variable, in output order: the converted value where ``vid`` matches."""
     return [F.when(vid == F.lit(k), converted(value, transform)).cast("double").alias(name)
             for k, name, transform in variable_columns(rules)]
+
+
+DICTIONARY_SCHEMA = ("itemid int, dict_var_id int, dict_column string, dict_low double, "
+                     "dict_high double, dict_high_inclusive boolean, dict_checked boolean, "
+                     "dict_transform string")
+
+
+DICTIONARY_SCHEMA_COLUMNS = tuple(part.strip().split(" ")[0]
+                                  for part in DICTIONARY_SCHEMA.split(","))
+
+
+def dictionary_frame(spark, rules: tuple[Rule, ...] = RULES):
+    """The dictionary as a small table, one row per item code (a fixed 130 or so rows)."""
+    rows = [(code, r.var_id, r.column,
+             None if r.low is None else float(r.low), None if r.high is None else float(r.high),
+             r.high_inclusive, r.checked, r.transform)
+            for r in rules for code in r.codes]
+    return spark.createDataFrame(rows, DICTIONARY_SCHEMA)
+
+
+def lookup_accepts(value: Column) -> Column:
+    """The validity test of a dictionary row joined to an event (see ``dictionary_frame``)."""
+    low_ok = F.col("dict_low").isNull() | (value > F.col("dict_low"))
+    high_ok = (F.col("dict_high").isNull()
+               | F.when(F.col("dict_high_inclusive"), value <= F.col("dict_high"))
+               .otherwise(value < F.col("dict_high")))
+    return ~F.col("dict_checked") | (value.isNotNull() & low_ok & high_ok)
+
+
+def lookup_value(value: Column) -> Column:
+    """The converted value of an event joined to its dictionary row."""
+    kind = F.col("dict_transform")
+    return (F.when(kind == F.lit(FAHRENHEIT_OR_CELSIUS), celsius(value))
+            .when(kind == F.lit(PERCENT_OR_FRACTION), fraction(value))
+            .otherwise(value)).cast("double")

@@ -44,15 +44,28 @@ def widen_sparse(events: DataFrame, keep: list[str], rules=d.RULES,
     return events.select(*keep, *d.wide_columns(F.col(var_col), F.col(value_col), rules))
 
 
-def long_values(events: DataFrame, keep: list[str], rules=d.RULES,
-                var_col: str = "var_id", value_col: str = "valuenum") -> DataFrame:
+def classify_by_lookup(events: DataFrame, rules=d.RULES) -> DataFrame:
+    """Adds ``var_id``, ``variable`` and the converted ``value`` by joining the dictionary.
+
+    The dictionary is a fixed table of one row per item code, broadcast to
+    every task; events of other codes keep their row with NULLs.  Rejected
+    values get a NULL ``var_id``, ``variable`` and ``value``.
+    """
+    table = F.broadcast(d.dictionary_frame(events.sparkSession, rules))
+    accepted = d.lookup_accepts(F.col("valuenum"))
+    return (events.join(table, "itemid", "left")
+            .withColumn("var_id", F.when(accepted, F.col("dict_var_id")))
+            .withColumn("variable", F.when(accepted, F.col("dict_column")))
+            .withColumn("value", F.when(accepted, d.lookup_value(F.col("valuenum"))))
+            .drop(*[c for c in d.DICTIONARY_SCHEMA_COLUMNS if c != "itemid"]))
+
+
+def long_values(events: DataFrame, keep: list[str], rules=d.RULES) -> DataFrame:
     """One row per event with a filled variable: ``keep``, ``variable`` and ``value``.
 
     Equivalent to unpivoting the wide form and dropping NULL cells, computed
-    straight from the variable id, without building 32 columns first.
+    from the dictionary lookup without building 32 columns first.
     """
-    vid = F.col(var_col)
-    value = d.variable_value(vid, F.col(value_col), rules)
-    return (events.select(*keep, d.variable_name(vid, rules).alias("variable"),
-                          value.alias("value"))
-            .where(F.col("variable").isNotNull() & F.col("value").isNotNull()))
+    return (classify_by_lookup(events, rules)
+            .where(F.col("value").isNotNull())
+            .select(*keep, "variable", "value"))
