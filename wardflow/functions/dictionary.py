@@ -2,9 +2,10 @@
 
 Each rule names a variable, its item codes, an optional plausibility range on
 the numeric value, and the unit conversion its output column applies.  The
-rules compile into plain Column expressions (``CASE WHEN itemid IN (...)``),
-so classification, range checks and conversions run inside whole-stage
-codegen next to the scan, with no Python in the hot path.
+rules compile into SQL expression text (``CASE WHEN itemid IN (...)``) that
+Spark parses once on the JVM side, so classification, range checks and
+conversions run inside whole-stage codegen next to the scan, with no Python
+in the hot path.
 
 Some choices here are deliberate and kept as the established extract defines
 them: glucose code 1529 is classified but not on the allowlist, so it never
@@ -17,7 +18,6 @@ Callers can pass their own rules and allowlist.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -134,21 +134,62 @@ def variable_columns(rules: tuple[Rule, ...] = RULES) -> list[tuple[int, str, st
 VARIABLE_NAMES: tuple[str, ...] = tuple(name for _, name, _ in variable_columns())
 
 
-def _first_match(branches: list[tuple[Column, Column]]) -> Column:
-    """``CASE WHEN c1 THEN v1 WHEN c2 THEN v2 ... END`` from (condition, value) pairs."""
-    expr = reduce(lambda acc, b: acc.when(*b), branches[1:], F.when(*branches[0]))
-    return expr
+def _num(x: float) -> str:
+    """A double literal in Spark SQL."""
+    return f"{float(x)!r}D"
 
 
-def var_code(itemid: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+def _codes(codes) -> str:
+    return ", ".join(str(int(c)) for c in codes)
+
+
+def _case(branches: list[tuple[str, str]]) -> str:
+    """``CASE WHEN c1 THEN v1 ... END`` from (condition, value) SQL pairs."""
+    return "CASE " + " ".join(f"WHEN {c} THEN {v}" for c, v in branches) + " END"
+
+
+def accepts_sql(rule: Rule, value: str) -> str:
+    """SQL text of a rule's validity test on the value column ``value``."""
+    if not rule.checked:
+        return "TRUE"
+    tests = [f"{value} IS NOT NULL"]
+    if rule.low is not None:
+        tests.append(f"{value} > {_num(rule.low)}")
+    if rule.high is not None:
+        tests.append(f"{value} {'<=' if rule.high_inclusive else '<'} {_num(rule.high)}")
+    return " AND ".join(tests)
+
+
+def var_code_sql(itemid: str = "itemid", rules: tuple[Rule, ...] = RULES) -> str:
+    return _case([(f"{itemid} IN ({_codes(r.codes)})", str(r.var_id)) for r in rules])
+
+
+def var_id_sql(itemid: str = "itemid", value: str = "valuenum",
+               rules: tuple[Rule, ...] = RULES) -> str:
+    return _case([(f"{itemid} IN ({_codes(r.codes)}) AND {accepts_sql(r, value)}", str(r.var_id))
+                  for r in rules])
+
+
+def converted_sql(value: str, transform: str) -> str:
+    """SQL text of a variable's output value after its unit conversion."""
+    if transform == FAHRENHEIT_OR_CELSIUS:
+        return (f"CASE WHEN {value} < 50 THEN {value} "
+                f"WHEN {value} > 70 THEN ({value} - 32.0D) / 1.8D END")
+    if transform == PERCENT_OR_FRACTION:
+        return (f"CASE WHEN {value} > 100 THEN 1.0D WHEN {value} <= 1 THEN {value} "
+                f"WHEN {value} > 1 THEN {value} / 100.0D END")
+    return value
+
+
+def var_code(itemid: str = "itemid", rules: tuple[Rule, ...] = RULES) -> Column:
     """The variable an item code belongs to, by code alone; NULL outside the dictionary."""
-    return _first_match([(itemid.isin(list(r.codes)), F.lit(r.var_id)) for r in rules])
+    return F.expr(var_code_sql(itemid, rules))
 
 
-def var_id(itemid: Column, value: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+def var_id(itemid: str = "itemid", value: str = "valuenum",
+           rules: tuple[Rule, ...] = RULES) -> Column:
     """The variable of an event once its value passes the rule's plausibility test."""
-    return _first_match([(itemid.isin(list(r.codes)) & r.accepts(value), F.lit(r.var_id))
-                         for r in rules])
+    return F.expr(var_id_sql(itemid, value, rules))
 
 
 def celsius(value: Column) -> Column:
@@ -163,31 +204,16 @@ def fraction(value: Column) -> Column:
             .when(value > 1, value / F.lit(100.0)))
 
 
-def converted(value: Column, transform: str) -> Column:
-    """The output value of a variable after its unit conversion."""
-    if transform == FAHRENHEIT_OR_CELSIUS:
-        return celsius(value)
-    if transform == PERCENT_OR_FRACTION:
-        return fraction(value)
-    return value
-
-
-def variable_value(vid: Column, value: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """The converted value of a classified event, whichever variable it belongs to."""
-    branches = [(vid == F.lit(k), converted(value, transform))
-                for k, _, transform in variable_columns(rules)]
-    return _first_match(branches).cast("double")
-
-
-def variable_name(vid: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+def variable_name(vid: str = "var_id", rules: tuple[Rule, ...] = RULES) -> Column:
     """The output column name of a variable id."""
-    branches = [(vid == F.lit(k), F.lit(name)) for k, name, _ in variable_columns(rules)]
-    return _first_match(branches)
+    return F.expr(_case([(f"{vid} = {k}", f"'{name}'") for k, name, _ in variable_columns(rules)]))
 
 
-def wide_columns(vid: Column, value: Column, rules: tuple[Rule, ...] = RULES) -> list[Column]:
+def wide_columns(vid: str = "var_id", value: str = "valuenum",
+                 rules: tuple[Rule, ...] = RULES) -> list[Column]:
     """One column per variable, in output order: the converted value where ``vid`` matches."""
-    return [F.when(vid == F.lit(k), converted(value, transform)).cast("double").alias(name)
+    return [F.expr(f"CAST(CASE WHEN {vid} = {k} THEN {converted_sql(value, transform)} END "
+                   f"AS DOUBLE) AS {name}")
             for k, name, transform in variable_columns(rules)]
 
 

@@ -35,7 +35,7 @@ def build_measurements(spark: SparkSession, data_dir: str, mode: str = ex.AS_WRI
                                        "chartevents", "patients")
     if deduplicate:
         events = dedupe.dedupe_chartevents(events)
-    return ex.extract_measurements(adm, stays, events, pats, mode=mode)
+    return ex.extract_measurements(adm, stays, events, pats, mode=mode, ordered=False)
 
 
 def build_notes(spark: SparkSession, data_dir: str, mode: str = ex.AS_WRITTEN,
@@ -44,12 +44,12 @@ def build_notes(spark: SparkSession, data_dir: str, mode: str = ex.AS_WRITTEN,
                                       "noteevents", "patients")
     if deduplicate:
         notes = dedupe.dedupe_noteevents(notes)
-    return ex.extract_notes(adm, stays, notes, pats, mode=mode)
+    return ex.extract_notes(adm, stays, notes, pats, mode=mode, ordered=False)
 
 
 def build_cohort(spark: SparkSession, data_dir: str, cohort: DataFrame | None = None) -> DataFrame:
     adm, listed, pats = _tables(spark, data_dir, "admissions", "notes_all_adms", "patients")
-    return ex.extract_cohort(adm, cohort if cohort is not None else listed, pats)
+    return ex.extract_cohort(adm, cohort if cohort is not None else listed, pats, ordered=False)
 
 
 def extract_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,14 +51,19 @@ def hot_keys(events: DataFrame, key: str, share: float = HOT_SHARE,
 def period_join(periods: DataFrame, events: DataFrame, key: str = "hadm_id",
                 time: str = "charttime", start: str = "admittime", end: str = "intime",
                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                hot_share: float = HOT_SHARE, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+                hot_share: float = HOT_SHARE, hot_min_rows: int = HOT_MIN_ROWS,
+                broadcast: bool | None = None) -> DataFrame:
     """Pairs of a period and an event of the same ``key`` with ``start <= time <= end``.
 
     Both ends are included and a NULL time never matches.  Column names other
-    than ``key`` must differ between the two inputs.
+    than ``key`` must differ between the two inputs.  ``broadcast`` skips the
+    size check when the caller already knows the answer (for instance because
+    the periods are a subset of periods that were checked).
     """
     in_period = F.col(time).between(F.col(start), F.col(end))
-    if fits_broadcast(periods, max_broadcast_rows):
+    if broadcast is None:
+        broadcast = fits_broadcast(periods, max_broadcast_rows)
+    if broadcast:
         return events.join(F.broadcast(periods), key).where(in_period)
     hot = hot_keys(events.select(key), key, hot_share, hot_min_rows)
     hot_events = events.join(F.broadcast(hot), key, "left_semi")

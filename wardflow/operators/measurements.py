@@ -15,7 +15,7 @@ from wardflow.functions import dictionary as d
 
 def classify_items(events: DataFrame, rules=d.RULES) -> DataFrame:
     """Adds ``var_code``: the variable of the item code, by code alone (no range check)."""
-    return events.withColumn("var_code", d.var_code(F.col("itemid"), rules))
+    return events.withColumn("var_code", d.var_code("itemid", rules))
 
 
 def apply_valid_ranges(events: DataFrame, rules=d.RULES) -> DataFrame:
@@ -23,7 +23,7 @@ def apply_valid_ranges(events: DataFrame, rules=d.RULES) -> DataFrame:
 
     A rejected event keeps its row with a NULL ``var_id``.
     """
-    return events.withColumn("var_id", d.var_id(F.col("itemid"), F.col("valuenum"), rules))
+    return events.withColumn("var_id", d.var_id("itemid", "valuenum", rules))
 
 
 def normalize_temperature(events: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def normalize_fraction(events: DataFrame, var_ids: tuple[int, ...] = (11, 13, 14
 def widen_sparse(events: DataFrame, keep: list[str], rules=d.RULES,
                  var_col: str = "var_id", value_col: str = "valuenum") -> DataFrame:
     """The ``keep`` columns followed by 32 variable columns, at most one filled per row."""
-    return events.select(*keep, *d.wide_columns(F.col(var_col), F.col(value_col), rules))
+    return events.select(*keep, *d.wide_columns(var_col, value_col, rules))
 
 
 def classify_by_lookup(events: DataFrame, rules=d.RULES) -> DataFrame:

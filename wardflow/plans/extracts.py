@@ -51,7 +51,12 @@ from wardflow.operators.filters import (
     valid_chart_events,
     valid_notes,
 )
-from wardflow.operators.joins import join_cohort, period_join
+from wardflow.operators.joins import (
+    DEFAULT_BROADCAST_ROWS,
+    fits_broadcast,
+    join_cohort,
+    period_join,
+)
 
 AS_WRITTEN = "as_written"
 DOCUMENTED = "documented"
@@ -108,12 +113,24 @@ def _nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull(), F.col(c)]
 
 
+def periods_fit_broadcast(icustays: DataFrame,
+                          max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether observation periods can be broadcast to every event task.
+
+    A period is one ICU stay paired with its admission, and admission and
+    patient ids are unique, so there are never more periods than stays: a
+    bounded count of the stay table (no joins) decides for every period
+    set derived from it.
+    """
+    return fits_broadcast(icustays.select("hadm_id"), max_rows)
+
+
 def _as_written_rows(periods: DataFrame, events: DataFrame, event_fields: tuple[str, ...],
                      nullable_fields: tuple[str, ...], min_age: float,
-                     min_gap_days: float) -> DataFrame:
+                     min_gap_days: float, small: bool) -> DataFrame:
     """Kept candidate rows (hadm_id, admittime, intime, charttime, *event_fields), as written."""
     period_rows = periods.select("hadm_id", "admittime", "intime")
-    candidates = period_join(period_rows, events)
+    candidates = period_join(period_rows, events, broadcast=small)
     order_key = []
     for c in ("intime", "charttime", *event_fields):
         order_key.extend(_nulls_last(c) if c in nullable_fields else [F.col(c)])
@@ -136,7 +153,7 @@ def _as_written_rows(periods: DataFrame, events: DataFrame, event_fields: tuple[
     first_periods = (period_rows.join(first_admissions, "hadm_id")
                      .where(F.col("intime") == F.col("first_intime"))
                      .drop("first_intime"))
-    whole = period_join(first_periods, events).select(
+    whole = period_join(first_periods, events, broadcast=small).select(
         "hadm_id", "admittime", "intime", "charttime", *event_fields)
     readmissions = (admissions
                     .where(~F.col("first_adm") & (F.col("gap_days") >= F.lit(min_gap_days)))
@@ -163,14 +180,15 @@ def measurement_rows(admissions: DataFrame, icustays: DataFrame, chartevents: Da
                      allowlist=d.ALLOWLIST) -> DataFrame:
     """Kept (admission, stay, event) rows: hadm_id, admittime, intime, charttime, itemid, valuenum."""
     events = measurement_events(chartevents, allowlist)
+    small = periods_fit_broadcast(icustays)
     if mode == DOCUMENTED:
         periods = eligible_periods(admissions, icustays, patients, min_age, min_gap_days)
-        return period_join(periods, events).select(
+        return period_join(periods, events, broadcast=small).select(
             "hadm_id", "admittime", "intime", "charttime", "itemid", "valuenum")
     if mode == AS_WRITTEN:
         periods = candidate_periods(admissions, icustays, patients)
         return _as_written_rows(periods, events, ("itemid", "valuenum"), ("valuenum",),
-                                min_age, min_gap_days)
+                                min_age, min_gap_days, small)
     raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
 
 
@@ -188,9 +206,9 @@ def extract_measurements(admissions: DataFrame, icustays: DataFrame, chartevents
                             min_gap_days, allowlist)
     # Classify once in its own projection; each wide column then reads var_id.
     classified = rows.select("hadm_id", "charttime", "valuenum",
-                             d.var_id(F.col("itemid"), F.col("valuenum"), rules).alias("var_id"))
+                             d.var_id("itemid", "valuenum", rules).alias("var_id"))
     wide = classified.select("hadm_id", F.col("charttime").alias("ce_charttime"),
-                             *d.wide_columns(F.col("var_id"), F.col("valuenum"), rules))
+                             *d.wide_columns("var_id", "valuenum", rules))
     return order_by_admission(wide, "ce_charttime") if ordered else wide
 
 
@@ -204,12 +222,13 @@ def extract_notes(admissions: DataFrame, icustays: DataFrame, noteevents: DataFr
     """
     events = note_events(noteevents)
     fields = ("category", "description", "text")
+    small = periods_fit_broadcast(icustays)
     if mode == DOCUMENTED:
         periods = eligible_periods(admissions, icustays, patients, min_age, min_gap_days)
-        rows = period_join(periods, events)
+        rows = period_join(periods, events, broadcast=small)
     elif mode == AS_WRITTEN:
         periods = candidate_periods(admissions, icustays, patients)
-        rows = _as_written_rows(periods, events, fields, (), min_age, min_gap_days)
+        rows = _as_written_rows(periods, events, fields, (), min_age, min_gap_days, small)
     else:
         raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
     out = rows.select("hadm_id", "intime", "admittime", F.col("charttime").alias("ne_charttime"),

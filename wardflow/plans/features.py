@@ -3,8 +3,9 @@
 All of them start from the kept (admission, stay, event) rows of the
 documented reading.  The long form classifies each row with a broadcast
 lookup in the fixed item-code dictionary, so nothing is widened to 32
-columns only to be unpivoted again.  Aggregations are partial before their shuffle, so the one
-very long admission is pre-aggregated in every task that holds its rows.
+columns only to be unpivoted again.  Aggregations are partial before their
+shuffle, so the one very long admission is pre-aggregated in every task that
+holds its rows.
 """
 
 from __future__ import annotations
@@ -108,8 +109,8 @@ def forward_filled_hourly_grid(rows: DataFrame, rules=d.RULES) -> DataFrame:
 def rejected_value_audit(rows: DataFrame, rules=d.RULES) -> DataFrame:
     """Per vital-sign item code: kept rows, rows rejected by the ranges, rejected NULL values."""
     vitals = [r for r in rules if r.checked]
-    code = d.var_code(F.col("itemid"), tuple(vitals))
-    vid = d.var_id(F.col("itemid"), F.col("valuenum"), rules)
+    code = d.var_code("itemid", tuple(vitals))
+    vid = d.var_id("itemid", "valuenum", rules)
     tagged = (rows.select("itemid", "valuenum", code.alias("var_code"), vid.alias("var_id"))
               .where(F.col("var_code").isNotNull()))
     rejected = F.col("var_id").isNull()
@@ -118,14 +119,14 @@ def rejected_value_audit(rows: DataFrame, rules=d.RULES) -> DataFrame:
                  F.count(F.when(rejected, 1)).alias("rejected_rows"),
                  F.count(F.when(rejected & F.col("valuenum").isNull(), 1))
                  .alias("null_value_rows"))
-            .select(d.variable_name(F.col("var_code"), rules).alias("variable"), "itemid",
+            .select(d.variable_name("var_code", rules).alias("variable"), "itemid",
                     "total_rows", "rejected_rows", "null_value_rows"))
 
 
 def temperature_unit_audit(chartevents: DataFrame, rules=d.RULES) -> DataFrame:
     """Per temperature item code over all events: accepted as Celsius, converted from F, rejected."""
     codes = sorted({c for r in rules if r.column == "temp" for c in r.codes})
-    vid = d.var_id(F.col("itemid"), F.col("valuenum"), rules)
+    vid = d.var_id("itemid", "valuenum", rules)
     temp_id = next(r.var_id for r in rules if r.column == "temp")
     accepted = F.col("var_id") == temp_id
     return (chartevents.where(F.col("itemid").isin(codes))
@@ -145,7 +146,8 @@ def late_event_report(admissions: DataFrame, icustays: DataFrame, chartevents: D
     periods = ex.eligible_periods(admissions, icustays, patients)
     events = item_allowlist(chartevents).select("hadm_id", "row_id", "itemid", "charttime",
                                                 "storetime")
-    return (period_join(periods, events)
+    small = ex.periods_fit_broadcast(icustays)
+    return (period_join(periods, events, broadcast=small)
             .where(F.col("storetime") > F.col("intime"))
             .select("hadm_id", "row_id", "itemid", "charttime", "storetime", "intime",
                     hours_between("intime", "storetime").alias("hours_late"))

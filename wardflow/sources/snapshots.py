@@ -71,10 +71,12 @@ def rebuild_snapshot(spark: SparkSession, df: DataFrame, name: str,
                      sort_by: list[str] | None = None) -> DataFrame:
     """Rebuild the snapshot ``name`` from ``df`` and return it as stored.
 
-    ``sort_by`` orders the returned rows; the stored files are written from
-    the same order, so each file covers a contiguous key range.
+    ``sort_by`` orders the returned rows.  Each stored file is sorted by the
+    same keys within itself (no extra shuffle, and tight Parquet min/max
+    statistics for filters on those keys); the global order is applied when
+    the snapshot is read back, since Parquet files carry no order between them.
     """
     path = snapshot_path(spark, name)
-    write_snapshot(df, path)
+    write_snapshot(df.sortWithinPartitions(*sort_by) if sort_by else df, path)
     stored = read_snapshot(spark, path, like=df)
     return stored.orderBy(*sort_by) if sort_by else stored

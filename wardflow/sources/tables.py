@@ -1,10 +1,10 @@
 """Reading the raw tables with their declared types.
 
 ``read_table`` checks the file's own schema (a footer read on the driver,
-no data scan) against the declared one before it builds the scan, so a file
+no data scan) against the declared one before any row is read, so a file
 that lost a column or changed a type fails the job instead of quietly
-yielding NULLs.  The scan itself uses the declared schema, which lets
-Catalyst prune columns and push filters into the Parquet reader.
+yielding NULLs.  The scan then projects the declared columns in declared
+order; Catalyst still prunes columns and pushes filters into the reader.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.sources.schemas import TABLE_SCHEMAS
@@ -49,9 +50,9 @@ def read_table(spark: SparkSession, name: str, location: str,
     ``name`` selects the declared schema unless ``schema`` is given.
     """
     declared = schema if schema is not None else TABLE_SCHEMAS[name]
-    found = spark.read.parquet(location).schema
-    check_schema(found, declared, f"{name} at {location}")
-    return spark.read.schema(declared).parquet(location)
+    stored = spark.read.parquet(location)
+    check_schema(stored.schema, declared, f"{name} at {location}")
+    return stored.select(*[F.col(f.name) for f in declared.fields])
 
 
 @dataclass(frozen=True)
