@@ -241,7 +241,9 @@ def lookup_accepts(value: Column) -> Column:
     high_ok = (F.col("dict_high").isNull()
                | F.when(F.col("dict_high_inclusive"), value <= F.col("dict_high"))
                .otherwise(value < F.col("dict_high")))
-    return ~F.col("dict_checked") | (value.isNotNull() & low_ok & high_ok)
+    # Codes outside the dictionary have no row to join and are never accepted.
+    matched = F.col("dict_var_id").isNotNull()
+    return matched & (~F.col("dict_checked") | (value.isNotNull() & low_ok & high_ok))
 
 
 def lookup_value(value: Column) -> Column:

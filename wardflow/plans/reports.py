@@ -24,7 +24,7 @@ from wardflow.operators.eligibility import admission_age
 
 def clean_gender(gender: Column) -> Column:
     """Gender code trimmed and upper-cased; NULL or blank becomes NULL."""
-    cleaned = F.upper(F.trim(gender))
+    cleaned = F.upper(F.regexp_replace(gender, r"^\s+|\s+$", ""))
     return F.when(cleaned == F.lit(""), F.lit(None).cast("string")).otherwise(cleaned)
 
 
