@@ -56,3 +56,29 @@ def test_allowlist_reaches_the_scan(spark, sf001):
     assert "ReadSchema: struct<hadm_id:bigint,itemid:int,charttime:timestamp_ntz," in plan \
         or "ReadSchema: struct<hadm_id:bigint,itemid:int" in plan
     assert F is not None
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from wardflow import jobs
+    before = spark.conf.get("spark.sql.session.timeZone")
+    baseline = {n: _bag(getattr(jobs, n)(spark, sf001))
+                for n in ("admission_age", "readmission_gap", "elapsed_days",
+                          "hourly_variable_means", "icu_stays_per_admission")}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        for name, want in baseline.items():
+            assert _bag(getattr(jobs, name)(spark, sf001)) == want, name
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_dst_day_is_measured_in_wall_clock(spark):
+    from wardflow.functions.timecalc import micros_between
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.sql("SELECT timestamp_ntz'2024-03-10 00:00:00' AS a, "
+                       "timestamp_ntz'2024-03-10 02:30:00' AS b")
+        assert df.select(micros_between("a", "b")).first()[0] == 9_000_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

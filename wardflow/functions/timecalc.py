@@ -1,8 +1,8 @@
 """Exact time arithmetic as Column expressions.
 
-Intervals are measured in whole microseconds (``timestamp_diff``), and the
-two-decimal day and year figures the eligibility rules compare against are
-rounded with integer arithmetic, halves away from zero.  That keeps a gap of
+Intervals are measured in whole microseconds, independent of the session
+time zone, and the two-decimal day and year figures the eligibility rules
+compare against are rounded with integer arithmetic, halves away from zero.  That keeps a gap of
 29.995 days at 30.00 and an age of 14.995 years at 15.00 exactly, with no
 floating-point drift at the rounding boundary, across spans of 300 years.
 """
@@ -26,8 +26,15 @@ def _col(c: str | Column) -> Column:
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    """Microseconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Microseconds from ``start`` to ``end`` (negative when ``end`` is earlier).
+
+    Subtracting two zone-less timestamps gives a day-time interval without
+    passing through the session time zone (``timestamp_diff`` would convert
+    both ends to instants first and gain or lose an hour across a daylight
+    saving change); the interval is then read out as exact seconds.
+    """
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(38,6)")
+    return (seconds * F.lit(MICROS_PER_SECOND)).cast("long")
 
 
 def rounded_ratio(micros: Column, unit_hundredths: int) -> Column:

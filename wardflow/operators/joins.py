@@ -5,7 +5,7 @@ The central join places chart events and notes into observation periods
 table by far and is skewed (one long admission can hold a large share of all
 rows); the period side has only a few rows per admission.  So the join:
 
-* broadcasts the periods when a bounded count shows they fit, which leaves
+* broadcasts the periods when a count shows they fit, which leaves
   the events where they are and makes skew irrelevant;
 * otherwise splits off the hot admissions, whose few periods are broadcast
   against their events, and hash-joins the rest by admission, so no single
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Periods are broadcast only when at most this many rows exist (checked with a
-# bounded count); a period row is a key and two timestamps plus a few flags.
+# count); a period row is a key and two timestamps, so 2M rows stay near 100 MB.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 # An admission is hot when it holds at least this share of the event rows, or
 # at least HOT_MIN_ROWS rows; there can be at most 1 / HOT_SHARE hot admissions.
@@ -31,8 +31,13 @@ HOT_MIN_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    A plain count: each task counts its own rows and only the partial counts
+    move.  (A ``limit`` would instead pull up to ``max_rows`` rows from every
+    partition into a single task.)
+    """
+    return df.count() <= max_rows
 
 
 def hot_keys(events: DataFrame, key: str, share: float = HOT_SHARE,
@@ -42,9 +47,9 @@ def hot_keys(events: DataFrame, key: str, share: float = HOT_SHARE,
     The per-key counts are partial aggregates, so a hot key is pre-counted in
     every task before the shuffle.  The result has at most ``1 / share`` rows.
     """
-    counts = events.groupBy(key).count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
+    total = events.count()
     limit = max(total * share, float(min_rows))
+    counts = events.groupBy(key).count()
     return counts.where(F.col("count") >= F.lit(limit)).select(key)
 
 

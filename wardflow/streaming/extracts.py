@@ -138,3 +138,77 @@ def replace_table_each_batch(rows: DataFrame, path: str, checkpoint: str,
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+SUBJECT_BUCKET = "subject_bucket"
+BATCH_ID = "batch_id"
+DEFAULT_SUBJECT_BUCKETS = 64
+
+
+def _bucket_of(subject: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(subject)), F.lit(buckets)).cast("int")
+
+
+def as_written_measurements_stream(events: DataFrame, admissions: DataFrame,
+                                   icustays: DataFrame, patients: DataFrame, events_path: str,
+                                   snapshot_path: str, checkpoint: str,
+                                   buckets: int = DEFAULT_SUBJECT_BUCKETS,
+                                   available_now: bool = True) -> StreamingQuery:
+    """Keep the as-written measurement extract current over a chart-event stream.
+
+    Under the as-written reading, "first stay" and "previous admission" are
+    judged over the events that have arrived, so a new event can change a
+    patient's earlier rows.  A patient's rows depend only on that patient's
+    events, so each micro-batch
+
+    1. stores its events, partitioned by patient bucket and batch id (a
+       replayed batch overwrites its own partitions, so it is never stored
+       twice);
+    2. recomputes the extract for the patient buckets the batch touched,
+       reading only those buckets' events (partition pruning); and
+    3. replaces those buckets of the snapshot.
+
+    A touched bucket whose patients no longer have rows keeps one marker row
+    with a NULL ``hadm_id`` so that its old rows are replaced; readers use
+    ``read_as_written_snapshot``, which drops it.
+    """
+    spark = events.sparkSession
+    owners = admissions.select("hadm_id", F.col("subject_id").alias("owner"))
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        tagged = (batch.join(owners, "hadm_id")
+                  .withColumn(SUBJECT_BUCKET, _bucket_of("owner", buckets))
+                  .drop("owner").withColumn(BATCH_ID, F.lit(batch_id)))
+        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(SUBJECT_BUCKET, BATCH_ID).parquet(events_path))
+        # At most ``buckets`` values come back to the driver.
+        touched = [r[0] for r in tagged.select(SUBJECT_BUCKET).distinct().collect()]
+        if not touched:
+            return
+        stored = (spark.read.schema(tagged.schema).parquet(events_path)
+                  .where(F.col(SUBJECT_BUCKET).isin(touched))
+                  .drop(SUBJECT_BUCKET, BATCH_ID))
+        adm = admissions.where(_bucket_of("subject_id", buckets).isin(touched))
+        rows = ex.extract_measurements(adm, icustays, stored, patients, mode=ex.AS_WRITTEN,
+                                       ordered=False)
+        bucket_of_admission = adm.select(
+            "hadm_id", _bucket_of("subject_id", buckets).alias(SUBJECT_BUCKET))
+        rows = rows.join(bucket_of_admission, "hadm_id")
+        markers = spark.createDataFrame([(b,) for b in touched], f"{SUBJECT_BUCKET} int")
+        for field in rows.schema.fields:
+            if field.name != SUBJECT_BUCKET:
+                markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
+        out = rows.unionByName(markers)
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(SUBJECT_BUCKET).parquet(snapshot_path))
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_as_written_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
+    """The streamed as-written extract, without bucket markers or the bucket column."""
+    return (spark.read.parquet(snapshot_path).where(F.col("hadm_id").isNotNull())
+            .drop(SUBJECT_BUCKET))
