@@ -34,7 +34,7 @@ def build_measurements(spark: SparkSession, data_dir: str, mode: str = ex.AS_WRI
     adm, stays, events, pats = _tables(spark, data_dir, "admissions", "icustays",
                                        "chartevents", "patients")
     if deduplicate:
-        events = dedupe.dedupe_chartevents(events)
+        events = dedupe.dedupe_by_id(ex.measurement_events(events, keep=("row_id", "error")))
     return ex.extract_measurements(adm, stays, events, pats, mode=mode, ordered=False)
 
 
@@ -43,7 +43,7 @@ def build_notes(spark: SparkSession, data_dir: str, mode: str = ex.AS_WRITTEN,
     adm, stays, notes, pats = _tables(spark, data_dir, "admissions", "icustays",
                                       "noteevents", "patients")
     if deduplicate:
-        notes = dedupe.dedupe_noteevents(notes)
+        notes = dedupe.dedupe_by_id(ex.note_events(notes, keep=("row_id", "iserror")))
     return ex.extract_notes(adm, stays, notes, pats, mode=mode, ordered=False)
 
 
@@ -268,7 +268,7 @@ def _documented_rows(spark: SparkSession, data_dir: str, deduplicate: bool = Fal
     adm, stays, events, pats = _tables(spark, data_dir, "admissions", "icustays",
                                        "chartevents", "patients")
     if deduplicate:
-        events = dedupe.dedupe_chartevents(events)
+        events = dedupe.dedupe_by_id(ex.measurement_events(events, keep=("row_id", "error")))
     return ex.measurement_rows(adm, stays, events, pats, mode=ex.DOCUMENTED)
 
 
@@ -337,7 +337,7 @@ def _documented_notes(spark: SparkSession, data_dir: str, deduplicate: bool = Fa
     adm, stays, notes, pats = _tables(spark, data_dir, "admissions", "icustays",
                                       "noteevents", "patients")
     if deduplicate:
-        notes = dedupe.dedupe_noteevents(notes)
+        notes = dedupe.dedupe_by_id(ex.note_events(notes, keep=("row_id", "iserror")))
     return ex.extract_notes(adm, stays, notes, pats, mode=ex.DOCUMENTED, ordered=False)
 
 

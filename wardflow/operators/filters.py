@@ -31,4 +31,5 @@ def valid_notes(noteevents: DataFrame) -> DataFrame:
 
 def item_allowlist(chartevents: DataFrame, codes: Iterable[int] = ALLOWLIST) -> DataFrame:
     """Chart events whose item code is on the allowlist of vital-sign and lab codes."""
-    return chartevents.where(F.col("itemid").isin(list(codes)))
+    listed = ", ".join(str(int(c)) for c in codes)
+    return chartevents.where(F.expr(f"itemid IN ({listed})"))

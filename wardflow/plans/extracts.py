@@ -162,16 +162,21 @@ def _as_written_rows(periods: DataFrame, events: DataFrame, event_fields: tuple[
     return whole.unionByName(readmissions)
 
 
-def measurement_events(chartevents: DataFrame, allowlist=d.ALLOWLIST) -> DataFrame:
-    """Allowlisted, non-error chart events, pruned to the columns the extract uses."""
+def measurement_events(chartevents: DataFrame, allowlist=d.ALLOWLIST,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """Allowlisted, non-error chart events, pruned to the columns the extract uses.
+
+    ``keep`` names further columns to carry along, such as the event id for
+    deduplicating the (much smaller) filtered events instead of the table.
+    """
     valid = item_allowlist(valid_chart_events(chartevents), allowlist)
-    return valid.select("hadm_id", "charttime", "itemid", "valuenum")
+    return valid.select(*keep, "hadm_id", "charttime", "itemid", "valuenum")
 
 
-def note_events(noteevents: DataFrame) -> DataFrame:
+def note_events(noteevents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Notes without an error mark, pruned to the columns the extract uses."""
-    return valid_notes(noteevents).select("hadm_id", "charttime", "category", "description",
-                                          "text")
+    return valid_notes(noteevents).select(*keep, "hadm_id", "charttime", "category",
+                                          "description", "text")
 
 
 def measurement_rows(admissions: DataFrame, icustays: DataFrame, chartevents: DataFrame,

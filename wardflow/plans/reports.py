@@ -18,7 +18,7 @@ from wardflow.functions.timecalc import (
     minutes_between,
     whole_hours,
 )
-from wardflow.operators.dedupe import dedupe_chartevents, dedupe_noteevents
+from wardflow.operators.dedupe import dedupe_by_id
 from wardflow.operators.eligibility import admission_age
 
 
@@ -28,6 +28,18 @@ def clean_gender(gender: Column) -> Column:
     return F.when(cleaned == F.lit(""), F.lit(None).cast("string")).otherwise(cleaned)
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A 64-bit hash of a whole row, with NULLs marked by position.
+
+    Distinct rows are counted as distinct (first column, row hash) pairs, so
+    the shuffle carries 16 bytes per row instead of the row itself (note
+    texts included).  Two different rows sharing their first column would
+    have to collide in 64 bits to be miscounted.
+    """
+    return F.xxhash64(*[F.col(c) for c in df.columns],
+                      *[F.col(c).isNull() for c in df.columns])
+
+
 def input_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count, distinct ids, exact duplicate rows and orphan references per input table.
 
@@ -46,7 +58,8 @@ def input_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
         first = df.columns[0]
         counts = df.agg(F.count(F.lit(1)).alias("row_count"),
                         F.countDistinct(first).alias("distinct_ids"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        distinct_rows = (df.select(F.col(first), row_hash(df).alias("row_hash")).distinct()
+                         .agg(F.count(F.lit(1)).alias("distinct_rows")))
         if name in parents:
             col, parent, parent_col = parents[name]
             keys = tables[parent].select(F.col(parent_col).alias(col)).distinct()
@@ -138,8 +151,10 @@ def cohort_list_check(cohort: DataFrame, admissions: DataFrame) -> DataFrame:
 
 def storage_delay_profile(chartevents: DataFrame, late_minutes: float = 60.0) -> DataFrame:
     """Per item code: rows, rows stored over an hour late, largest and negative delays."""
-    rows = (dedupe_chartevents(chartevents)
-            .where(F.col("charttime").isNotNull() & F.col("storetime").isNotNull())
+    # Copies are identical, so deduplicating only the needed columns is the same.
+    timed = chartevents.select("row_id", "itemid", "charttime", "storetime") \
+        .where(F.col("charttime").isNotNull() & F.col("storetime").isNotNull())
+    rows = (dedupe_by_id(timed)
             .select("itemid", minutes_between("charttime", "storetime").alias("delay")))
     return rows.groupBy("itemid").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -150,10 +165,15 @@ def storage_delay_profile(chartevents: DataFrame, late_minutes: float = 60.0) ->
 
 def caregiver_activity(chartevents: DataFrame, noteevents: DataFrame) -> DataFrame:
     """Per caregiver: chart events and notes recorded, and admissions touched."""
-    charts = (dedupe_chartevents(chartevents).where(F.col("cgid").isNotNull())
-              .select("cgid", "hadm_id", F.lit(1).alias("is_chart"), F.lit(0).alias("is_note")))
-    notes = (dedupe_noteevents(noteevents).where(F.col("cgid").isNotNull())
-             .select("cgid", "hadm_id", F.lit(0).alias("is_chart"), F.lit(1).alias("is_note")))
+    # Copies are identical, so deduplicating only the needed columns is the same.
+    def recorded(df: DataFrame) -> DataFrame:
+        return dedupe_by_id(df.select("row_id", "cgid", "hadm_id")
+                            .where(F.col("cgid").isNotNull()))
+
+    charts = recorded(chartevents).select("cgid", "hadm_id", F.lit(1).alias("is_chart"),
+                                          F.lit(0).alias("is_note"))
+    notes = recorded(noteevents).select("cgid", "hadm_id", F.lit(0).alias("is_chart"),
+                                        F.lit(1).alias("is_note"))
     rows = charts.unionByName(notes)
     counts = rows.groupBy("cgid").agg(F.sum("is_chart").cast("bigint").alias("chart_events"),
                                       F.sum("is_note").cast("bigint").alias("notes"))
