@@ -7,8 +7,8 @@ Spark parses once on the JVM side, so classification, range checks and
 conversions run inside whole-stage codegen next to the scan, with no Python
 in the hot path.
 
-Some choices here are deliberate and kept as the established extract defines
-them: glucose code 1529 is classified but not on the allowlist, so it never
+Some choices here look odd but are deliberate parts of the extract's
+definition: glucose code 1529 is classified but not on the allowlist, so it never
 reaches an extract, while code 152 is allowlisted but unclassified and so
 yields all-empty rows; 22561 is the only five-digit code; paco2 (a pressure)
 is scaled like a percentage; spo2 stays on 0-100 while sao2 becomes 0-1.

@@ -11,8 +11,8 @@ Measurements and notes come in two eligibility readings:
     An admission is kept with all its events or dropped entirely.
 
 ``as_written``
-    The flags are judged over the matched event rows only, the way the
-    established extract evaluates its window functions after the joins.  An
+    The flags are judged over the matched event rows only, as a SQL query
+    does when its window functions run after its joins and filters.  An
     admission with no matched event is invisible to "first" and "previous";
     the earliest stay is the earliest one that has matched events; and a
     readmission keeps only the first of its rows in the order admittime,
