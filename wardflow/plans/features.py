@@ -90,20 +90,32 @@ def hourly_variable_means(rows: DataFrame, rules=d.RULES) -> DataFrame:
 
 
 def forward_filled_hourly_grid(rows: DataFrame, rules=d.RULES) -> DataFrame:
-    """Every hour from admission to first ICU entry, each variable's last hourly mean carried on."""
-    means = hourly_variable_means(rows, rules).select("hadm_id", "variable", "hour", "mean_value")
+    """Every hour from admission to first ICU entry, each variable's last hourly mean carried on.
+
+    The grid rows and the hourly means are stacked and ordered within one
+    window per admission and variable (a mean sorts before the grid row of
+    its hour), so carrying values forward costs a single exchange and no join.
+    """
+    means = (hourly_variable_means(rows, rules)
+             .select("hadm_id", "variable", "hour", "mean_value", F.lit(0).alias("grid")))
     spans = (rows.groupBy("hadm_id")
              .agg(F.min("admittime").alias("admittime"), F.min("intime").alias("first_intime"))
              .select("hadm_id", whole_hours("admittime", "first_intime").alias("last_hour")))
     names = F.array(*[F.lit(n) for n in d.VARIABLE_NAMES])
     grid = (spans.select("hadm_id", F.explode(F.sequence(F.lit(0), "last_hour")).alias("hour"))
-            .select("hadm_id", "hour", F.explode(names).alias("variable")))
-    carried = Window.partitionBy("hadm_id", "variable").orderBy("hour") \
+            .select("hadm_id", F.explode(names).alias("variable"), "hour",
+                    F.lit(None).cast("double").alias("mean_value"), F.lit(1).alias("grid")))
+    so_far = Window.partitionBy("hadm_id", "variable").orderBy("hour", "grid") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (grid.join(means, ["hadm_id", "variable", "hour"], "left")
-            .select("hadm_id", "hour", "variable",
-                    F.last("mean_value", ignorenulls=True).over(carried).alias("value"),
-                    F.col("mean_value").isNotNull().alias("observed")))
+    stacked = means.unionByName(grid)
+    carried = stacked.select(
+        "hadm_id", "hour", "variable", "grid",
+        F.last("mean_value", ignorenulls=True).over(so_far).alias("value"),
+        F.max(F.when(F.col("grid") == 0, F.col("hour"))).over(so_far).alias("seen_hour"))
+    return (carried.where(F.col("grid") == 1)
+            .select("hadm_id", "hour", "variable", "value",
+                    F.coalesce(F.col("seen_hour") == F.col("hour"), F.lit(False))
+                    .alias("observed")))
 
 
 def rejected_value_audit(rows: DataFrame, rules=d.RULES) -> DataFrame:
