@@ -7,6 +7,7 @@ from conftest import assert_same_rows, duck
 
 from wardflow import jobs
 from wardflow.operators import reference_sql as op
+from wardflow.plans import reference_sql as ref
 from wardflow.plans import report_sql as rep
 
 CASES = {
@@ -34,6 +35,12 @@ CASES = {
     "dedupe_noteevents": op.DEDUPE_NOTEEVENTS_SQL,
     "read_chartevents": op.READ_CHARTEVENTS_SQL,
     "read_noteevents": op.READ_NOTEEVENTS_SQL,
+    "read_table": op.READ_ADMISSIONS_SQL,
+    "eligible_rows": op.ELIGIBLE_ROWS_SQL,
+    "materialize": ref.COHORT_DEMOGRAPHICS_SQL,
+    "rebuild": ref.COHORT_DEMOGRAPHICS_SQL,
+    "project_output": ref.COHORT_DEMOGRAPHICS_SQL,
+    "order_by_admission": ref.PRE_ICU_NOTES_DOCUMENTED_SQL,
     "patient_gender_clean": rep.PATIENT_GENDER_CLEAN_SQL,
     "input_quality_report": rep.INPUT_QUALITY_REPORT_SQL,
     "measurements_long": rep.MEASUREMENTS_LONG_SQL,
@@ -73,3 +80,8 @@ def test_job_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), CASES[name])
+
+
+def test_order_by_admission_sorts(spark, sf001):
+    keys = [r.hadm_id for r in jobs.order_by_admission(spark, sf001).collect()]
+    assert keys == sorted(keys)

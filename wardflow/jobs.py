@@ -446,3 +446,45 @@ def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     from wardflow.plans import readmissions
     (adm,) = _tables(spark, data_dir, "admissions")
     return readmissions.readmission_chains(adm)
+
+
+# --- sources, sinks and output steps ------------------------------------------------------------
+
+def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The admissions table read with its declared schema (any input reads the same way)."""
+    (adm,) = _tables(spark, data_dir, "admissions")
+    return adm
+
+
+def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the cohort extract as a new snapshot and returns it as stored."""
+    from wardflow.sources.snapshots import new_run_folder, read_snapshot, write_snapshot
+    df = build_cohort(spark, data_dir)
+    path = new_run_folder(spark, "materialized-cohort")
+    write_snapshot(df, path)
+    return read_snapshot(spark, path, like=df)
+
+
+def rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilds the cohort snapshot twice; the second replaces the first, it does not append."""
+    rebuild_snapshot(spark, build_cohort(spark, data_dir), "rebuilt_cohort", ["hadm_id"])
+    return rebuild_snapshot(spark, build_cohort(spark, data_dir), "rebuilt_cohort", ["hadm_id"])
+
+
+def project_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort extract's output projection over the listed admissions joined to patients."""
+    return build_cohort(spark, data_dir)
+
+
+def eligible_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later ICU stays of charted admissions that pass all three inclusion tests."""
+    from wardflow.operators.projection import eligible_rows as keep_eligible
+    return keep_eligible(eligibility_audit(spark, data_dir))
+
+
+def order_by_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documented notes extract, sorted by admission (then by chart time within one)."""
+    adm, stays, notes, pats = _tables(spark, data_dir, "admissions", "icustays",
+                                      "noteevents", "patients")
+    rows = ex.extract_notes(adm, stays, notes, pats, mode=ex.DOCUMENTED, ordered=False)
+    return ex.order_by_admission(rows, "ne_charttime")

@@ -190,3 +190,7 @@ DEDUPE_NOTEEVENTS_SQL = "SELECT DISTINCT * FROM noteevents"
 READ_CHARTEVENTS_SQL = "SELECT * FROM chartevents"
 
 READ_NOTEEVENTS_SQL = "SELECT * FROM noteevents"
+
+ELIGIBLE_ROWS_SQL = f"SELECT * FROM ({ELIGIBILITY_AUDIT_SQL}) WHERE eligible"
+
+READ_ADMISSIONS_SQL = "SELECT * FROM admissions"

@@ -51,6 +51,7 @@ from wardflow.operators.filters import (
     valid_chart_events,
     valid_notes,
 )
+from wardflow.operators.projection import eligible_rows, project_output
 from wardflow.operators.joins import (
     DEFAULT_BROADCAST_ROWS,
     fits_broadcast,
@@ -90,12 +91,12 @@ def eligible_periods(admissions: DataFrame, icustays: DataFrame, patients: DataF
         admissions.select("hadm_id", "subject_id", "admittime", "has_chartevents_data"),
         min_gap_days)
     stays = flag_first_stay(icustays.select("hadm_id", "intime"))
-    return (adms.where((F.col("has_chartevents_data") == 1) & F.col("include_adm"))
-            .join(patients.select("subject_id", "dob"), "subject_id")
-            .where(age_years("dob", "admittime") >= F.lit(min_age))
-            .join(stays.where(F.col("include_icu")), "hadm_id")
-            .where(F.col("intime") > F.col("admittime"))
-            .select("hadm_id", "admittime", "intime"))
+    flagged = (adms.where(F.col("has_chartevents_data") == 1)
+               .join(patients.select("subject_id", "dob"), "subject_id")
+               .withColumn("admission_age", age_years("dob", "admittime"))
+               .join(stays, "hadm_id")
+               .where(F.col("intime") > F.col("admittime")))
+    return project_output(eligible_rows(flagged, min_age), ["hadm_id", "admittime", "intime"])
 
 
 def candidate_periods(admissions: DataFrame, icustays: DataFrame,
@@ -236,8 +237,8 @@ def extract_notes(admissions: DataFrame, icustays: DataFrame, noteevents: DataFr
         rows = _as_written_rows(periods, events, fields, (), min_age, min_gap_days, small)
     else:
         raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
-    out = rows.select("hadm_id", "intime", "admittime", F.col("charttime").alias("ne_charttime"),
-                      *fields)
+    out = project_output(rows, ["hadm_id", "intime", "admittime", ("ne_charttime", "charttime"),
+                                *fields])
     return order_by_admission(out, "ne_charttime") if ordered else out
 
 
@@ -249,9 +250,9 @@ def extract_cohort(admissions: DataFrame, cohort: DataFrame, patients: DataFrame
     """
     listed = join_cohort(admissions, cohort)
     pats = patients.select("subject_id", "dob", "gender", "expire_flag")
-    out = listed.join(pats, "subject_id").select(
-        "hadm_id", "subject_id", "admission_type", "ethnicity",
-        age_years("dob", "admittime").alias("admission_age"), "gender", "expire_flag")
+    joined = listed.join(pats, "subject_id") \
+        .withColumn("admission_age", age_years("dob", "admittime"))
+    out = project_output(joined, COHORT_COLUMNS)
     return order_by_admission(out) if ordered else out
 
 
