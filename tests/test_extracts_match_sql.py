@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 
 from wardflow import jobs
 from wardflow.plans import reference_sql as ref

@@ -11,9 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators import dedupe, eligibility, filters, joins, measurements
+from wardflow.functions import timecalc
+from wardflow.operators import dedupe, eligibility, filters, joins, measurements, projection
+from wardflow.plans import approx, features, readmissions, reports
 from wardflow.plans import extracts as ex
-from wardflow.sources.snapshots import rebuild_snapshot
+from wardflow.sources.snapshots import (
+    new_run_folder,
+    read_snapshot,
+    rebuild_snapshot,
+    write_snapshot,
+)
 from wardflow.sources.tables import read_named
 
 # Names of the stored snapshots.
@@ -190,11 +197,10 @@ def flag_index_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elapsed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.functions.timecalc import elapsed_days as days
     adm, stays = _tables(spark, data_dir, "admissions", "icustays")
     later = joins.join_later_stays(adm, stays)
     return later.select("icustay_id", "hadm_id",
-                        days("admittime", "intime").alias("pre_icu_days"))
+                        timecalc.elapsed_days("admittime", "intime").alias("pre_icu_days"))
 
 
 def admission_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,10 +261,9 @@ def dedupe_noteevents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_gender_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans.reports import clean_gender
     (pats,) = _tables(spark, data_dir, "patients")
     return pats.select("subject_id", F.col("gender").alias("gender_raw"),
-                       clean_gender(F.col("gender")).alias("gender"))
+                       reports.clean_gender(F.col("gender")).alias("gender"))
 
 
 
@@ -273,60 +278,49 @@ def _documented_rows(spark: SparkSession, data_dir: str, deduplicate: bool = Fal
 
 
 def measurements_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import features
     return features.measurements_long(_documented_rows(spark, data_dir))
 
 
 def pre_icu_window_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import features
     return features.pre_icu_window_length(_documented_rows(spark, data_dir))
 
 
 def variable_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import features
     return features.variable_coverage(_documented_rows(spark, data_dir))
 
 
 def admission_variable_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import features
     return features.admission_variable_summary(_documented_rows(spark, data_dir))
 
 
 def last_value_before_icu(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import features
     return features.last_value_before_icu(_documented_rows(spark, data_dir))
 
 
 def hourly_variable_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import features
     return features.hourly_variable_means(_documented_rows(spark, data_dir))
 
 
 def forward_filled_hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import features
     return features.forward_filled_hourly_grid(_documented_rows(spark, data_dir))
 
 
 def rejected_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import features
     return features.rejected_value_audit(_documented_rows(spark, data_dir))
 
 
 def temperature_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import features
     (events,) = _tables(spark, data_dir, "chartevents")
     return features.temperature_unit_audit(events)
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import features
     adm, stays, events, pats = _tables(spark, data_dir, "admissions", "icustays",
                                        "chartevents", "patients")
     return features.late_event_report(adm, stays, events, pats)
 
 
 def variable_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import approx, features
     return approx.variable_quantiles_approx(
         features.measurements_long(_documented_rows(spark, data_dir)))
 
@@ -342,108 +336,90 @@ def _documented_notes(spark: SparkSession, data_dir: str, deduplicate: bool = Fa
 
 
 def pre_icu_note_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import reports
     return reports.pre_icu_note_category_counts(_documented_notes(spark, data_dir))
 
 
 def note_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import reports
     return reports.note_text_stats(_documented_notes(spark, data_dir))
 
 
 def notes_before_icu_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import reports
     return reports.notes_before_icu_by_hour(_documented_notes(spark, data_dir))
 
 
 # --- input checks and cohort reports ------------------------------------------------------------
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import reports
     names = ("patients", "admissions", "icustays", "chartevents", "noteevents", "notes_all_adms")
     return reports.input_quality_report(dict(zip(names, _tables(spark, data_dir, *names))))
 
 
 def readmission_outcome_30d(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import reports
     (adm,) = _tables(spark, data_dir, "admissions")
     return reports.readmission_outcome_30d(adm)
 
 
 def readmission_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import reports
     (adm,) = _tables(spark, data_dir, "admissions")
     return reports.readmission_rate_by_type(adm)
 
 
 def mortality_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import reports
     adm, pats = _tables(spark, data_dir, "admissions", "patients")
     return reports.mortality_by_age_band(adm, pats)
 
 
 def cohort_demographics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import reports
     adm, listed, pats = _tables(spark, data_dir, "admissions", "notes_all_adms", "patients")
     return reports.cohort_demographics_summary(ex.extract_cohort(adm, listed, pats, ordered=False))
 
 
 def cohort_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import reports
     listed, adm = _tables(spark, data_dir, "notes_all_adms", "admissions")
     return reports.cohort_list_check(listed, adm)
 
 
 def storage_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import reports
     (events,) = _tables(spark, data_dir, "chartevents")
     return reports.storage_delay_profile(events)
 
 
 def caregiver_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import reports
     events, notes = _tables(spark, data_dir, "chartevents", "noteevents")
     return reports.caregiver_activity(events, notes)
 
 
 def admissions_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import reports
     pats, adm = _tables(spark, data_dir, "patients", "admissions")
     return reports.admissions_per_patient(pats, adm)
 
 
 def icu_stays_per_admission(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import reports
     adm, stays = _tables(spark, data_dir, "admissions", "icustays")
     return reports.icu_stays_per_admission(adm, stays)
 
 
 def distinct_admissions_per_item_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import approx
     (events,) = _tables(spark, data_dir, "chartevents")
     return approx.distinct_admissions_per_item_approx(events)
 
 
 def frequent_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import approx
     (events,) = _tables(spark, data_dir, "chartevents")
     return approx.frequent_items_approx(events)
 
 
 def median_age_by_admission_type_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import approx, reports
     adm, pats = _tables(spark, data_dir, "admissions", "patients")
     return approx.median_age_by_admission_type_approx(reports.admission_ages_by_type(adm, pats))
 
 
 def index_admissions_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import readmissions
     (adm,) = _tables(spark, data_dir, "admissions")
     return readmissions.index_admissions_anchored(adm)
 
 
 def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans import readmissions
     (adm,) = _tables(spark, data_dir, "admissions")
     return readmissions.readmission_chains(adm)
 
@@ -458,7 +434,6 @@ def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the cohort extract as a new snapshot and returns it as stored."""
-    from wardflow.sources.snapshots import new_run_folder, read_snapshot, write_snapshot
     df = build_cohort(spark, data_dir)
     path = new_run_folder(spark, "materialized-cohort")
     write_snapshot(df, path)
@@ -478,8 +453,7 @@ def project_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligible_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later ICU stays of charted admissions that pass all three inclusion tests."""
-    from wardflow.operators.projection import eligible_rows as keep_eligible
-    return keep_eligible(eligibility_audit(spark, data_dir))
+    return projection.eligible_rows(eligibility_audit(spark, data_dir))
 
 
 def order_by_admission(spark: SparkSession, data_dir: str) -> DataFrame:
