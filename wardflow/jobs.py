@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import timecalc
 from wardflow.operators import dedupe, eligibility, filters, joins, measurements, projection
-from wardflow.plans import approx, features, readmissions, reports
+from wardflow.plans import approx, features, models, readmissions, reports
 from wardflow.plans import extracts as ex
 from wardflow.sources.snapshots import (
     new_run_folder,
@@ -424,6 +424,31 @@ def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return readmissions.readmission_chains(adm)
 
 
+# --- models of imminent ICU admission -----------------------------------------------------------
+
+def icu_admission_note_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every pre-ICU note for ICU entry within 24 hours, fitted on 80% of admissions."""
+    adm, stays, notes, pats = _tables(spark, data_dir, "admissions", "icustays",
+                                      "noteevents", "patients")
+    periods = ex.eligible_periods(adm, stays, pats)
+    examples = models.note_examples(periods, ex.note_events(notes, keep=("row_id",)),
+                                    broadcast=ex.periods_fit_broadcast(stays))
+    return models.note_classifier(spark, examples)
+
+
+def icu_admission_structured_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every pre-ICU admission hour for ICU entry within 24 hours from vitals and labs."""
+    adm, stays, events, pats = _tables(spark, data_dir, "admissions", "icustays",
+                                       "chartevents", "patients")
+    periods = ex.eligible_periods(adm, stays, pats)
+    kept = joins.period_join(periods, ex.measurement_events(events, keep=("row_id",)),
+                             broadcast=ex.periods_fit_broadcast(stays))
+    # Repeated deliveries are removed after the join, so only pre-ICU events shuffle by id.
+    rows = dedupe.dedupe_by_id(kept.select("row_id", "hadm_id", "admittime", "charttime",
+                                           "itemid", "valuenum"))
+    return models.structured_model(spark, models.structured_examples(rows, periods))
+
+
 # --- sources, sinks and output steps ------------------------------------------------------------
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
