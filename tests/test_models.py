@@ -8,6 +8,7 @@ from datetime import timedelta
 
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from builders import T, Tables, admission, event, hours, note, patient, stay
@@ -101,6 +102,20 @@ def test_note_classifier_held_out_accuracy(spark):
     assert all(0.0 <= p <= 1.0 for p in probs)
 
 
+def test_saved_note_model_scores_as_fitted(spark, tmp_path):
+    examples = _made_up_notes(spark, admissions=60, seed=3)
+    path = str(tmp_path / "note-model")
+    scored = models.note_classifier(spark, examples, model_path=path)
+    loaded = PipelineModel.load(path)
+    again = models.score(loaded, models.note_inputs(examples.drop("label", "split")),
+                         ["row_id"])
+    assert again.columns == ["row_id", "probability", "prediction"]
+    fitted = {r.row_id: r.probability for r in scored.collect()}
+    reloaded = {r.row_id: r.probability for r in again.collect()}
+    assert fitted.keys() == reloaded.keys()
+    assert all(reloaded[k] == pytest.approx(fitted[k]) for k in fitted)
+
+
 def _measurement_tables(spark):
     return Tables(
         spark,

@@ -19,6 +19,7 @@ from wardflow.sources.snapshots import (
     new_run_folder,
     read_snapshot,
     rebuild_snapshot,
+    snapshot_path,
     write_snapshot,
 )
 from wardflow.sources.tables import read_named
@@ -28,6 +29,9 @@ MEASUREMENTS_SNAPSHOT = "str"
 NOTES_SNAPSHOT = "notes"
 COHORT_SNAPSHOT = "notes_all_co"
 COHORT_LIST_TABLE = "notes_all_adms"
+# Where the fitted models of imminent ICU admission are saved.
+NOTE_MODEL_SNAPSHOT = "icu_admission_note_model"
+STRUCTURED_MODEL_SNAPSHOT = "icu_admission_structured_model"
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -433,7 +437,8 @@ def icu_admission_note_classifier(spark: SparkSession, data_dir: str) -> DataFra
     periods = ex.eligible_periods(adm, stays, pats)
     examples = models.note_examples(periods, ex.note_events(notes, keep=("row_id",)),
                                     broadcast=ex.periods_fit_broadcast(stays))
-    return models.note_classifier(spark, examples)
+    return models.note_classifier(spark, examples,
+                                  model_path=snapshot_path(spark, NOTE_MODEL_SNAPSHOT))
 
 
 def icu_admission_structured_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,7 +451,8 @@ def icu_admission_structured_model(spark: SparkSession, data_dir: str) -> DataFr
     # Repeated deliveries are removed after the join, so only pre-ICU events shuffle by id.
     rows = dedupe.dedupe_by_id(kept.select("row_id", "hadm_id", "admittime", "charttime",
                                            "itemid", "valuenum"))
-    return models.structured_model(spark, models.structured_examples(rows, periods))
+    return models.structured_model(spark, models.structured_examples(rows, periods),
+                                   model_path=snapshot_path(spark, STRUCTURED_MODEL_SNAPSHOT))
 
 
 # --- sources, sinks and output steps ------------------------------------------------------------

@@ -23,7 +23,7 @@ lost executor only costs a reread of its files.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     HashingTF,
@@ -58,8 +58,6 @@ MIN_DOC_FREQ = 2
 PLACEHOLDER = r"\[\*\*.*?\*\*\]"
 WORD_SEPARATORS = r"[^\p{L}\p{N}]+"
 
-SCORE_COLUMNS = ("label", "split", "probability", "prediction")
-
 
 def admission_split(key: str = "hadm_id", train_share: float = TRAIN_SHARE,
                     seed: int = SPLIT_SEED) -> Column:
@@ -193,19 +191,28 @@ def structured_pipeline(names=d.VARIABLE_NAMES, reg_param: float = 0.01,
 
 
 def fit_and_score(spark: SparkSession, examples: DataFrame, prepare, pipeline: Pipeline,
-                  keep: list[str], purpose: str) -> DataFrame:
+                  keep: list[str], purpose: str, model_path: str | None = None) -> DataFrame:
     """Fit ``pipeline`` on the training examples and score every example.
 
     ``prepare`` adds the model's input columns; ``keep`` names the example
     columns to return besides label, split, probability of imminent ICU
-    admission and the 0/1 prediction.
+    admission and the 0/1 prediction.  With ``model_path`` the fitted
+    pipeline is saved there (replacing an earlier one), so new examples can
+    be scored later with ``PipelineModel.load`` and ``score``.
     """
     folder = new_run_folder(spark, purpose)
     write_snapshot(examples, folder)
     stored = prepare(read_snapshot(spark, folder, like=examples))
     model = pipeline.fit(stored.where(F.col("split") == TRAIN))
-    scored = model.transform(stored)
-    return scored.select(*keep, "label", "split",
+    if model_path:
+        model.write().overwrite().save(model_path)
+    return score(model, stored, keep)
+
+
+def score(model: PipelineModel, prepared: DataFrame, keep: list[str]) -> DataFrame:
+    """Applies a fitted pipeline to prepared examples: kept columns, probability, prediction."""
+    scored = model.transform(prepared)
+    return scored.select(*keep, *[c for c in ("label", "split") if c in prepared.columns],
                          vector_to_array("probability")[1].alias("probability"),
                          "prediction")
 
@@ -225,7 +232,7 @@ def held_out_summary(scored: DataFrame) -> DataFrame:
 
 
 def note_classifier(spark: SparkSession, examples: DataFrame,
-                    pipeline: Pipeline | None = None) -> DataFrame:
+                    pipeline: Pipeline | None = None, model_path: str | None = None) -> DataFrame:
     """Scores every note example with a classifier fitted on the training admissions.
 
     Columns: row_id, hadm_id, charttime, category, hours_to_icu, label,
@@ -233,14 +240,15 @@ def note_classifier(spark: SparkSession, examples: DataFrame,
     """
     return fit_and_score(spark, examples, note_inputs, pipeline or note_pipeline(),
                          ["row_id", "hadm_id", "charttime", "category", "hours_to_icu"],
-                         "note-examples")
+                         "note-examples", model_path)
 
 
 def structured_model(spark: SparkSession, examples: DataFrame,
-                     pipeline: Pipeline | None = None) -> DataFrame:
+                     pipeline: Pipeline | None = None, model_path: str | None = None) -> DataFrame:
     """Scores every admission-hour example with a model fitted on the training admissions.
 
     Columns: hadm_id, hour, hours_to_icu, label, split, probability, prediction.
     """
     return fit_and_score(spark, examples, structured_inputs, pipeline or structured_pipeline(),
-                         ["hadm_id", "hour", "hours_to_icu"], "structured-examples")
+                         ["hadm_id", "hour", "hours_to_icu"], "structured-examples",
+                         model_path)
