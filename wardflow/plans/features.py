@@ -94,10 +94,15 @@ def forward_filled_hourly_grid(rows: DataFrame, rules=d.RULES) -> DataFrame:
 
     The grid rows and the hourly means are stacked and ordered within one
     window per admission and variable (a mean sorts before the grid row of
-    its hour), so carrying values forward costs a single exchange and no join.
+    its hour), so carrying values forward needs no join.  Both inputs are
+    hash-partitioned by admission before they meet: the spans (one row per
+    admission) by their aggregation, the pre-aggregated means by a
+    repartition.  The grid (hours x 32 rows per admission) is then generated
+    after the exchange, inside the tasks that window it, and is never shuffled.
     """
     means = (hourly_variable_means(rows, rules)
-             .select("hadm_id", "variable", "hour", "mean_value", F.lit(0).alias("grid")))
+             .select("hadm_id", "variable", "hour", "mean_value", F.lit(0).alias("grid"))
+             .repartition("hadm_id"))
     spans = (rows.groupBy("hadm_id")
              .agg(F.min("admittime").alias("admittime"), F.min("intime").alias("first_intime"))
              .select("hadm_id", whole_hours("admittime", "first_intime").alias("last_hour")))

@@ -108,7 +108,10 @@ def hourly_state(rows: DataFrame, periods: DataFrame, rules=d.RULES) -> DataFram
     prediction time are seen.  Hourly means are aggregated per (admission,
     hour) with partial aggregation, so an admission with very many events
     arrives at the window as one row per hour; the grid rows and the means
-    are then stacked and ordered in one window per admission.
+    are then stacked and ordered in one window per admission.  Spans (one
+    row per admission) and means are both hash-partitioned by admission
+    before they meet, so the grid is generated after the exchange, in the
+    tasks that window it, and is never shuffled.
     Columns: hadm_id, hour, hours_to_icu, one column per variable.
     """
     names = list(d.VARIABLE_NAMES)
@@ -117,10 +120,13 @@ def hourly_state(rows: DataFrame, periods: DataFrame, rules=d.RULES) -> DataFram
     means = (long.groupBy("hadm_id", "hour")
              .agg(*[F.avg(F.when(F.col("variable") == n, F.col("value"))).alias(n)
                     for n in names])
-             .withColumn("grid", F.lit(0)))
-    spans = periods.select("hadm_id", "admittime", "intime").distinct().select(
-        "hadm_id", hours_between("admittime", "intime").alias("window_hours"),
-        whole_hours("admittime", "intime").alias("whole"))
+             .withColumn("grid", F.lit(0))
+             .repartition("hadm_id"))
+    # Tied first stays repeat an admission's period with the same times.
+    spans = (periods.groupBy("hadm_id")
+             .agg(F.min("admittime").alias("admittime"), F.min("intime").alias("intime"))
+             .select("hadm_id", hours_between("admittime", "intime").alias("window_hours"),
+                     whole_hours("admittime", "intime").alias("whole")))
     grid = (spans.where(F.col("whole") >= 1)
             .select("hadm_id", "window_hours",
                     F.explode(F.sequence(F.lit(0), F.col("whole") - 1)).alias("hour"))
