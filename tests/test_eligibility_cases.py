@@ -137,3 +137,20 @@ def test_null_charttime_never_matches(spark):
 def test_simultaneous_events_stay_separate(spark):
     t = single(spark, [event(1, 1, T + hours(1)), event(2, 1, T + hours(1), itemid=51)])
     assert counts(t, "as_written") == {1: 2} and counts(t, "documented") == {1: 2}
+
+
+def test_deduplicated_extracts_keep_one_row_per_tied_first_stay(spark):
+    # Two first stays tie on entry time; event 1 and note 1 are each delivered twice.
+    tied = [stay(1, 1, T + hours(10)), stay(2, 1, T + hours(10))]
+    t = Tables(spark, [patient()], [admission(1)], tied,
+               [event(1, 1, T + hours(2)), event(1, 1, T + hours(2)), event(2, 1, T + hours(3))],
+               [note(1, 1, T + hours(2)), note(1, 1, T + hours(2)), note(2, 1, T + hours(4))])
+    rows = ex.extract_measurements(t.admissions, t.icustays, t.chartevents, t.patients,
+                                   mode=ex.DOCUMENTED, ordered=False, deduplicate=True)
+    assert Counter(r.ce_charttime for r in rows.collect()) == {T + hours(2): 2, T + hours(3): 2}
+    notes = ex.extract_notes(t.admissions, t.icustays, t.noteevents, t.patients,
+                             mode=ex.DOCUMENTED, ordered=False, deduplicate=True)
+    assert Counter(r.ne_charttime for r in notes.collect()) == {T + hours(2): 2, T + hours(4): 2}
+    plain = ex.extract_measurements(t.admissions, t.icustays, t.chartevents, t.patients,
+                                    mode=ex.DOCUMENTED, ordered=False)
+    assert plain.count() == 6

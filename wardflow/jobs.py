@@ -44,18 +44,16 @@ def build_measurements(spark: SparkSession, data_dir: str, mode: str = ex.AS_WRI
                        deduplicate: bool = False) -> DataFrame:
     adm, stays, events, pats = _tables(spark, data_dir, "admissions", "icustays",
                                        "chartevents", "patients")
-    if deduplicate:
-        events = dedupe.dedupe_by_id(ex.measurement_events(events, keep=("row_id", "error")))
-    return ex.extract_measurements(adm, stays, events, pats, mode=mode, ordered=False)
+    return ex.extract_measurements(adm, stays, events, pats, mode=mode, ordered=False,
+                                   deduplicate=deduplicate)
 
 
 def build_notes(spark: SparkSession, data_dir: str, mode: str = ex.AS_WRITTEN,
                 deduplicate: bool = False) -> DataFrame:
     adm, stays, notes, pats = _tables(spark, data_dir, "admissions", "icustays",
                                       "noteevents", "patients")
-    if deduplicate:
-        notes = dedupe.dedupe_by_id(ex.note_events(notes, keep=("row_id", "iserror")))
-    return ex.extract_notes(adm, stays, notes, pats, mode=mode, ordered=False)
+    return ex.extract_notes(adm, stays, notes, pats, mode=mode, ordered=False,
+                            deduplicate=deduplicate)
 
 
 def build_cohort(spark: SparkSession, data_dir: str, cohort: DataFrame | None = None) -> DataFrame:
@@ -276,9 +274,8 @@ def patient_gender_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def _documented_rows(spark: SparkSession, data_dir: str, deduplicate: bool = False) -> DataFrame:
     adm, stays, events, pats = _tables(spark, data_dir, "admissions", "icustays",
                                        "chartevents", "patients")
-    if deduplicate:
-        events = dedupe.dedupe_by_id(ex.measurement_events(events, keep=("row_id", "error")))
-    return ex.measurement_rows(adm, stays, events, pats, mode=ex.DOCUMENTED)
+    return ex.measurement_rows(adm, stays, events, pats, mode=ex.DOCUMENTED,
+                               deduplicate=deduplicate)
 
 
 def measurements_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,9 +331,8 @@ def variable_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def _documented_notes(spark: SparkSession, data_dir: str, deduplicate: bool = False) -> DataFrame:
     adm, stays, notes, pats = _tables(spark, data_dir, "admissions", "icustays",
                                       "noteevents", "patients")
-    if deduplicate:
-        notes = dedupe.dedupe_by_id(ex.note_events(notes, keep=("row_id", "iserror")))
-    return ex.extract_notes(adm, stays, notes, pats, mode=ex.DOCUMENTED, ordered=False)
+    return ex.extract_notes(adm, stays, notes, pats, mode=ex.DOCUMENTED, ordered=False,
+                            deduplicate=deduplicate)
 
 
 def pre_icu_note_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

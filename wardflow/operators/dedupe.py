@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def dedupe_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per combination of ``keys``; valid when rows sharing them are copies."""
+    return df.dropDuplicates(keys)
+
+
 def dedupe_by_id(df: DataFrame, key: str = "row_id") -> DataFrame:
     """One row per ``key``; valid when rows sharing a key are copies."""
     return df.dropDuplicates([key])

@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import dictionary as d
 from wardflow.functions.timecalc import age_years, elapsed_days
+from wardflow.operators.dedupe import dedupe_by_id, dedupe_by_keys
 from wardflow.operators.eligibility import (
     MIN_AGE_YEARS,
     MIN_GAP_DAYS,
@@ -81,22 +82,43 @@ def order_by_admission(df: DataFrame, *within: str) -> DataFrame:
 
 def eligible_periods(admissions: DataFrame, icustays: DataFrame, patients: DataFrame,
                      min_age: float = MIN_AGE_YEARS,
-                     min_gap_days: float = MIN_GAP_DAYS) -> DataFrame:
+                     min_gap_days: float = MIN_GAP_DAYS, with_stay: bool = False) -> DataFrame:
     """Observation periods (hadm_id, admittime, intime) of eligible admissions, documented reading.
 
     One row per first stay (tied first stays give one row each) of a charted
     index admission of an adult, where the stay begins after admission.
+    ``with_stay`` adds the stay's ``icustay_id`` in front, which tells tied
+    first stays apart.
     """
     adms = flag_index_admission(
         admissions.select("hadm_id", "subject_id", "admittime", "has_chartevents_data"),
         min_gap_days)
-    stays = flag_first_stay(icustays.select("hadm_id", "intime"))
+    stay_id = ["icustay_id"] if with_stay else []
+    stays = flag_first_stay(icustays.select(*stay_id, "hadm_id", "intime"))
     flagged = (adms.where(F.col("has_chartevents_data") == 1)
                .join(patients.select("subject_id", "dob"), "subject_id")
                .withColumn("admission_age", age_years("dob", "admittime"))
                .join(stays, "hadm_id")
                .where(F.col("intime") > F.col("admittime")))
-    return project_output(eligible_rows(flagged, min_age), ["hadm_id", "admittime", "intime"])
+    return project_output(eligible_rows(flagged, min_age),
+                          [*stay_id, "hadm_id", "admittime", "intime"])
+
+
+def deduplicated_period_rows(admissions: DataFrame, icustays: DataFrame, events: DataFrame,
+                             patients: DataFrame, min_age: float = MIN_AGE_YEARS,
+                             min_gap_days: float = MIN_GAP_DAYS) -> DataFrame:
+    """Events in the eligible periods with repeated deliveries removed, documented reading.
+
+    ``events`` carry ``row_id``; copies share it and are identical, so they
+    fall into the same periods.  Removing them after the period join, one row
+    per (event, stay), gives the same rows as removing them first, but only
+    the pre-ICU events of eligible admissions are shuffled by id rather than
+    the whole filtered table, and an event keeps one row per tied first stay.
+    """
+    periods = eligible_periods(admissions, icustays, patients, min_age, min_gap_days,
+                               with_stay=True)
+    joined = period_join(periods, events, broadcast=periods_fit_broadcast(icustays))
+    return dedupe_by_keys(joined, ["row_id", "icustay_id"]).drop("icustay_id")
 
 
 def candidate_periods(admissions: DataFrame, icustays: DataFrame,
@@ -183,10 +205,22 @@ def note_events(noteevents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def measurement_rows(admissions: DataFrame, icustays: DataFrame, chartevents: DataFrame,
                      patients: DataFrame, mode: str = AS_WRITTEN,
                      min_age: float = MIN_AGE_YEARS, min_gap_days: float = MIN_GAP_DAYS,
-                     allowlist=d.ALLOWLIST) -> DataFrame:
-    """Kept (admission, stay, event) rows: hadm_id, admittime, intime, charttime, itemid, valuenum."""
-    events = measurement_events(chartevents, allowlist)
+                     allowlist=d.ALLOWLIST, deduplicate: bool = False) -> DataFrame:
+    """Kept (admission, stay, event) rows: hadm_id, admittime, intime, charttime, itemid, valuenum.
+
+    ``deduplicate`` removes repeated deliveries of events (copies sharing
+    ``row_id``); in the documented reading after the period join.
+    """
     small = periods_fit_broadcast(icustays)
+    if mode == DOCUMENTED and deduplicate:
+        events = measurement_events(chartevents, allowlist, keep=("row_id",))
+        return deduplicated_period_rows(admissions, icustays, events, patients, min_age,
+                                        min_gap_days).select(
+            "hadm_id", "admittime", "intime", "charttime", "itemid", "valuenum")
+    if deduplicate:
+        events = dedupe_by_id(measurement_events(chartevents, allowlist, keep=("row_id",)))
+    else:
+        events = measurement_events(chartevents, allowlist)
     if mode == DOCUMENTED:
         periods = eligible_periods(admissions, icustays, patients, min_age, min_gap_days)
         return period_join(periods, events, broadcast=small).select(
@@ -201,15 +235,17 @@ def measurement_rows(admissions: DataFrame, icustays: DataFrame, chartevents: Da
 def extract_measurements(admissions: DataFrame, icustays: DataFrame, chartevents: DataFrame,
                          patients: DataFrame, mode: str = AS_WRITTEN,
                          min_age: float = MIN_AGE_YEARS, min_gap_days: float = MIN_GAP_DAYS,
-                         allowlist=d.ALLOWLIST, rules=d.RULES, ordered: bool = True) -> DataFrame:
+                         allowlist=d.ALLOWLIST, rules=d.RULES, ordered: bool = True,
+                         deduplicate: bool = False) -> DataFrame:
     """Pre-ICU vitals and labs of eligible adult admissions in wide form.
 
     One row per kept event and first stay: hadm_id, ce_charttime and the 32
     variable columns, at most one filled.  Rejected values and allowlisted
     codes without a variable leave rows with every variable empty.
+    ``deduplicate`` first removes repeated deliveries of events.
     """
     rows = measurement_rows(admissions, icustays, chartevents, patients, mode, min_age,
-                            min_gap_days, allowlist)
+                            min_gap_days, allowlist, deduplicate)
     # Classify once in its own projection; each wide column then reads var_id.
     classified = rows.select("hadm_id", "charttime", "valuenum",
                              d.var_id("itemid", "valuenum", rules).alias("var_id"))
@@ -221,15 +257,23 @@ def extract_measurements(admissions: DataFrame, icustays: DataFrame, chartevents
 def extract_notes(admissions: DataFrame, icustays: DataFrame, noteevents: DataFrame,
                   patients: DataFrame, mode: str = AS_WRITTEN,
                   min_age: float = MIN_AGE_YEARS, min_gap_days: float = MIN_GAP_DAYS,
-                  ordered: bool = True) -> DataFrame:
+                  ordered: bool = True, deduplicate: bool = False) -> DataFrame:
     """Clinical notes charted between admission and first ICU entry of eligible admissions.
 
-    Note text passes through unchanged.
+    Note text passes through unchanged.  ``deduplicate`` removes repeated
+    deliveries of notes (copies sharing ``row_id``); in the documented
+    reading after the period join, so only pre-ICU note texts are shuffled.
     """
-    events = note_events(noteevents)
     fields = ("category", "description", "text")
     small = periods_fit_broadcast(icustays)
-    if mode == DOCUMENTED:
+    if deduplicate and mode != DOCUMENTED:
+        events = dedupe_by_id(note_events(noteevents, keep=("row_id",)))
+    else:
+        events = note_events(noteevents, keep=("row_id",) if deduplicate else ())
+    if mode == DOCUMENTED and deduplicate:
+        rows = deduplicated_period_rows(admissions, icustays, events, patients, min_age,
+                                        min_gap_days)
+    elif mode == DOCUMENTED:
         periods = eligible_periods(admissions, icustays, patients, min_age, min_gap_days)
         rows = period_join(periods, events, broadcast=small)
     elif mode == AS_WRITTEN:

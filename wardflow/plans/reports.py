@@ -152,10 +152,10 @@ def cohort_list_check(cohort: DataFrame, admissions: DataFrame) -> DataFrame:
 def storage_delay_profile(chartevents: DataFrame, late_minutes: float = 60.0) -> DataFrame:
     """Per item code: rows, rows stored over an hour late, largest and negative delays."""
     # Copies are identical, so deduplicating only the needed columns is the same.
-    timed = chartevents.select("row_id", "itemid", "charttime", "storetime") \
-        .where(F.col("charttime").isNotNull() & F.col("storetime").isNotNull())
-    rows = (dedupe_by_id(timed)
-            .select("itemid", minutes_between("charttime", "storetime").alias("delay")))
+    # The delay is computed before the shuffle, so each row moves as id, code and delay.
+    timed = chartevents.where(F.col("charttime").isNotNull() & F.col("storetime").isNotNull()) \
+        .select("row_id", "itemid", minutes_between("charttime", "storetime").alias("delay"))
+    rows = dedupe_by_id(timed).select("itemid", "delay")
     return rows.groupBy("itemid").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("delay") > late_minutes, 1)).alias("late_rows"),
