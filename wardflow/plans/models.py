@@ -47,7 +47,7 @@ from wardflow.sources.snapshots import new_run_folder, read_snapshot, write_snap
 IMMINENT_HOURS = 24.0
 # Share of admissions whose examples train the model; the rest are held out.
 TRAIN_SHARE = 0.8
-SPLIT_SEED = 20160335
+SPLIT_SEED = 7919
 SPLIT_BUCKETS = 10_000
 TRAIN, TEST = "train", "test"
 
