@@ -94,25 +94,34 @@ def forward_filled_hourly_grid(rows: DataFrame, rules=d.RULES) -> DataFrame:
 
     The grid rows and the hourly means are stacked and ordered within one
     window per admission and variable (a mean sorts before the grid row of
-    its hour), so carrying values forward needs no join.  Both inputs are
-    hash-partitioned by admission before they meet: the spans (one row per
-    admission) by their aggregation, the pre-aggregated means by a
-    repartition.  The grid (hours x 32 rows per admission) is then generated
-    after the exchange, inside the tasks that window it, and is never shuffled.
+    its hour), so carrying values forward needs no join.  The pre-aggregated
+    means and one span row per admission go through a single exchange by
+    admission; the grid (hours x 32 rows per admission) is generated from the
+    span rows after it, inside the tasks that window it, and is never
+    shuffled.  One shared exchange also keeps adaptive partition coalescing
+    from splitting the two inputs differently.
     """
     means = (hourly_variable_means(rows, rules)
-             .select("hadm_id", "variable", "hour", "mean_value", F.lit(0).alias("grid"))
-             .repartition("hadm_id"))
+             .select("hadm_id", "variable", "hour", "mean_value",
+                     F.lit(None).cast("int").alias("last_hour")))
     spans = (rows.groupBy("hadm_id")
              .agg(F.min("admittime").alias("admittime"), F.min("intime").alias("first_intime"))
-             .select("hadm_id", whole_hours("admittime", "first_intime").alias("last_hour")))
+             .select("hadm_id", F.lit(None).cast("string").alias("variable"),
+                     F.lit(None).cast("int").alias("hour"),
+                     F.lit(None).cast("double").alias("mean_value"),
+                     whole_hours("admittime", "first_intime").alias("last_hour")))
+    together = means.unionByName(spans).repartition("hadm_id")
+    is_span = F.col("last_hour").isNotNull()
     names = F.array(*[F.lit(n) for n in d.VARIABLE_NAMES])
-    grid = (spans.select("hadm_id", F.explode(F.sequence(F.lit(0), "last_hour")).alias("hour"))
-            .select("hadm_id", F.explode(names).alias("variable"), "hour",
-                    F.lit(None).cast("double").alias("mean_value"), F.lit(1).alias("grid")))
+    stacked = (together
+               .select("hadm_id", "variable", "mean_value", "last_hour",
+                       F.explode(F.when(is_span, F.sequence(F.lit(0), F.col("last_hour")))
+                                 .otherwise(F.array(F.col("hour")))).alias("hour"))
+               .select("hadm_id", "hour", "mean_value", is_span.cast("int").alias("grid"),
+                       F.explode(F.when(is_span, names).otherwise(F.array(F.col("variable"))))
+                       .alias("variable")))
     so_far = Window.partitionBy("hadm_id", "variable").orderBy("hour", "grid") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stacked = means.unionByName(grid)
     carried = stacked.select(
         "hadm_id", "hour", "variable", "grid",
         F.last("mean_value", ignorenulls=True).over(so_far).alias("value"),

@@ -108,10 +108,10 @@ def hourly_state(rows: DataFrame, periods: DataFrame, rules=d.RULES) -> DataFram
     prediction time are seen.  Hourly means are aggregated per (admission,
     hour) with partial aggregation, so an admission with very many events
     arrives at the window as one row per hour; the grid rows and the means
-    are then stacked and ordered in one window per admission.  Spans (one
-    row per admission) and means are both hash-partitioned by admission
-    before they meet, so the grid is generated after the exchange, in the
-    tasks that window it, and is never shuffled.
+    are then stacked and ordered in one window per admission.  Means and one
+    span row per admission share a single exchange by admission; the grid is
+    generated from the span rows after it, in the tasks that window it, and
+    is never shuffled.
     Columns: hadm_id, hour, hours_to_icu, one column per variable.
     """
     names = list(d.VARIABLE_NAMES)
@@ -120,27 +120,30 @@ def hourly_state(rows: DataFrame, periods: DataFrame, rules=d.RULES) -> DataFram
     means = (long.groupBy("hadm_id", "hour")
              .agg(*[F.avg(F.when(F.col("variable") == n, F.col("value"))).alias(n)
                     for n in names])
-             .withColumn("grid", F.lit(0))
-             .repartition("hadm_id"))
+             .select("hadm_id", "hour", *names,
+                     F.lit(None).cast("double").alias("window_hours"),
+                     F.lit(None).cast("int").alias("whole")))
     # Tied first stays repeat an admission's period with the same times.
     spans = (periods.groupBy("hadm_id")
              .agg(F.min("admittime").alias("admittime"), F.min("intime").alias("intime"))
-             .select("hadm_id", hours_between("admittime", "intime").alias("window_hours"),
+             .where(whole_hours("admittime", "intime") >= 1)
+             .select("hadm_id", F.lit(None).cast("int").alias("hour"),
+                     *[F.lit(None).cast("double").alias(n) for n in names],
+                     hours_between("admittime", "intime").alias("window_hours"),
                      whole_hours("admittime", "intime").alias("whole")))
-    grid = (spans.where(F.col("whole") >= 1)
-            .select("hadm_id", "window_hours",
-                    F.explode(F.sequence(F.lit(0), F.col("whole") - 1)).alias("hour"))
-            .select("hadm_id", "hour",
-                    (F.col("window_hours") - (F.col("hour") + 1)).alias("hours_to_icu"),
-                    *[F.lit(None).cast("double").alias(n) for n in names],
-                    F.lit(1).alias("grid")))
-    stacked = grid.unionByName(means.withColumn("hours_to_icu", F.lit(None).cast("double")))
+    together = means.unionByName(spans).repartition("hadm_id")
+    is_span = F.col("whole").isNotNull()
+    stacked = together.select(
+        "hadm_id", *names, "window_hours", is_span.cast("int").alias("grid"),
+        F.explode(F.when(is_span, F.sequence(F.lit(0), F.col("whole") - 1))
+                  .otherwise(F.array(F.col("hour")))).alias("hour"))
     so_far = (Window.partitionBy("hadm_id").orderBy("hour", "grid")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = stacked.select(
-        "hadm_id", "hour", "hours_to_icu", "grid",
+        "hadm_id", "hour", "grid",
+        (F.col("window_hours") - (F.col("hour") + 1)).alias("hours_to_icu"),
         *[F.last(n, ignorenulls=True).over(so_far).alias(n) for n in names])
-    return carried.where(F.col("grid") == 1).drop("grid")
+    return carried.where(F.col("grid") == 1).select("hadm_id", "hour", "hours_to_icu", *names)
 
 
 def structured_examples(rows: DataFrame, periods: DataFrame,
