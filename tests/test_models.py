@@ -116,6 +116,12 @@ def test_saved_note_model_scores_as_fitted(spark, tmp_path):
     assert all(reloaded[k] == pytest.approx(fitted[k]) for k in fitted)
 
 
+def test_model_without_training_examples_says_so(spark):
+    examples = _made_up_notes(spark, admissions=5).withColumn("split", F.lit(models.TEST))
+    with pytest.raises(ValueError, match="no training examples"):
+        models.note_classifier(spark, examples)
+
+
 def _measurement_tables(spark):
     return Tables(
         spark,

@@ -212,7 +212,11 @@ def fit_and_score(spark: SparkSession, examples: DataFrame, prepare, pipeline: P
     folder = new_run_folder(spark, purpose)
     write_snapshot(examples, folder)
     stored = prepare(read_snapshot(spark, folder, like=examples))
-    model = pipeline.fit(stored.where(F.col("split") == TRAIN))
+    training = stored.where(F.col("split") == TRAIN)
+    if training.isEmpty():
+        raise ValueError(f"no training examples for {purpose}: no eligible admission "
+                         "falls in the training split")
+    model = pipeline.fit(training)
     if model_path:
         model.write().overwrite().save(model_path)
     return score(model, stored, keep)
