@@ -174,14 +174,14 @@ def caregiver_activity(chartevents: DataFrame, noteevents: DataFrame) -> DataFra
                                           F.lit(0).alias("is_note"))
     notes = recorded(noteevents).select("cgid", "hadm_id", F.lit(0).alias("is_chart"),
                                         F.lit(1).alias("is_note"))
-    rows = charts.unionByName(notes)
-    counts = rows.groupBy("cgid").agg(F.sum("is_chart").cast("bigint").alias("chart_events"),
-                                      F.sum("is_note").cast("bigint").alias("notes"))
-    adms = (rows.where(F.col("hadm_id").isNotNull()).select("cgid", "hadm_id").distinct()
-            .groupBy("cgid").agg(F.count(F.lit(1)).alias("admissions")))
-    return (counts.join(adms, "cgid", "left")
-            .select("cgid", "chart_events", "notes",
-                    F.coalesce(F.col("admissions"), F.lit(0)).cast("bigint").alias("admissions")))
+    # One partial aggregation per (caregiver, admission), then one per caregiver: the
+    # admission count is the number of non-NULL admission groups.
+    pairs = (charts.unionByName(notes).groupBy("cgid", "hadm_id")
+             .agg(F.sum("is_chart").alias("charts"), F.sum("is_note").alias("notes")))
+    return pairs.groupBy("cgid").agg(
+        F.sum("charts").cast("bigint").alias("chart_events"),
+        F.sum("notes").cast("bigint").alias("notes"),
+        F.count("hadm_id").cast("bigint").alias("admissions"))
 
 
 def admissions_per_patient(patients: DataFrame, admissions: DataFrame) -> DataFrame:
