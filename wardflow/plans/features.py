@@ -89,37 +89,41 @@ def hourly_variable_means(rows: DataFrame, rules=d.RULES) -> DataFrame:
             .agg(F.avg("value").alias("mean_value"), F.count(F.lit(1)).alias("n")))
 
 
+def grid_partitions(df: DataFrame) -> int:
+    """Tasks for generating a grid after its exchange: the session's shuffle partitions."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def forward_filled_hourly_grid(rows: DataFrame, rules=d.RULES) -> DataFrame:
     """Every hour from admission to first ICU entry, each variable's last hourly mean carried on.
 
     The grid rows and the hourly means are stacked and ordered within one
     window per admission and variable (a mean sorts before the grid row of
     its hour), so carrying values forward needs no join.  The pre-aggregated
-    means and one span row per admission go through a single exchange by
-    admission; the grid (hours x 32 rows per admission) is generated from the
-    span rows after it, inside the tasks that window it, and is never
-    shuffled.  One shared exchange also keeps adaptive partition coalescing
-    from splitting the two inputs differently.
+    means and one span row per admission and variable go through a single
+    exchange by (admission, variable); the hours of the grid are generated
+    from the span rows after it, inside the tasks that window them, and are
+    never shuffled.  Partitioning by variable as well spreads a long
+    admission's grid over many tasks.  The exchange has the session's shuffle
+    partition count: adaptive coalescing would size the tasks by the few
+    bytes shuffled, not by the grid each task then generates.
     """
     means = (hourly_variable_means(rows, rules)
              .select("hadm_id", "variable", "hour", "mean_value",
                      F.lit(None).cast("int").alias("last_hour")))
+    names = F.array(*[F.lit(n) for n in d.VARIABLE_NAMES])
     spans = (rows.groupBy("hadm_id")
              .agg(F.min("admittime").alias("admittime"), F.min("intime").alias("first_intime"))
-             .select("hadm_id", F.lit(None).cast("string").alias("variable"),
+             .select("hadm_id", F.explode(names).alias("variable"),
                      F.lit(None).cast("int").alias("hour"),
                      F.lit(None).cast("double").alias("mean_value"),
                      whole_hours("admittime", "first_intime").alias("last_hour")))
-    together = means.unionByName(spans).repartition("hadm_id")
+    together = means.unionByName(spans).repartition(grid_partitions(rows), "hadm_id", "variable")
     is_span = F.col("last_hour").isNotNull()
-    names = F.array(*[F.lit(n) for n in d.VARIABLE_NAMES])
-    stacked = (together
-               .select("hadm_id", "variable", "mean_value", "last_hour",
-                       F.explode(F.when(is_span, F.sequence(F.lit(0), F.col("last_hour")))
-                                 .otherwise(F.array(F.col("hour")))).alias("hour"))
-               .select("hadm_id", "hour", "mean_value", is_span.cast("int").alias("grid"),
-                       F.explode(F.when(is_span, names).otherwise(F.array(F.col("variable"))))
-                       .alias("variable")))
+    stacked = together.select(
+        "hadm_id", "variable", "mean_value", is_span.cast("int").alias("grid"),
+        F.explode(F.when(is_span, F.sequence(F.lit(0), F.col("last_hour")))
+                  .otherwise(F.array(F.col("hour")))).alias("hour"))
     so_far = Window.partitionBy("hadm_id", "variable").orderBy("hour", "grid") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = stacked.select(

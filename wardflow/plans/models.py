@@ -41,6 +41,7 @@ from wardflow.functions.timecalc import hours_between, whole_hours
 from wardflow.operators.dedupe import dedupe_by_id
 from wardflow.operators.joins import period_join
 from wardflow.operators.measurements import long_values
+from wardflow.plans.features import grid_partitions
 from wardflow.sources.snapshots import new_run_folder, read_snapshot, write_snapshot
 
 # ICU entry within this many hours of the prediction time counts as imminent.
@@ -111,7 +112,8 @@ def hourly_state(rows: DataFrame, periods: DataFrame, rules=d.RULES) -> DataFram
     are then stacked and ordered in one window per admission.  Means and one
     span row per admission share a single exchange by admission; the grid is
     generated from the span rows after it, in the tasks that window it, and
-    is never shuffled.
+    is never shuffled.  The exchange has the session's shuffle partition
+    count, since the few bytes shuffled understate the work after it.
     Columns: hadm_id, hour, hours_to_icu, one column per variable.
     """
     names = list(d.VARIABLE_NAMES)
@@ -131,7 +133,7 @@ def hourly_state(rows: DataFrame, periods: DataFrame, rules=d.RULES) -> DataFram
                      *[F.lit(None).cast("double").alias(n) for n in names],
                      hours_between("admittime", "intime").alias("window_hours"),
                      whole_hours("admittime", "intime").alias("whole")))
-    together = means.unionByName(spans).repartition("hadm_id")
+    together = means.unionByName(spans).repartition(grid_partitions(rows), "hadm_id")
     is_span = F.col("whole").isNotNull()
     stacked = together.select(
         "hadm_id", *names, "window_hours", is_span.cast("int").alias("grid"),
