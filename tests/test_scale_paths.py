@@ -82,3 +82,27 @@ def test_dst_day_is_measured_in_wall_clock(spark):
         assert df.select(micros_between("a", "b")).first()[0] == 9_000_000_000
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _between_window_and_exchange(df) -> list[str]:
+    """Plan lines from the top window down to the first exchange below it."""
+    lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    top = next(i for i, line in enumerate(lines) if "Window [" in line)
+    below = lines[top + 1:]
+    end = next(i for i, line in enumerate(below) if "Exchange" in line)
+    return below[:end + 1]
+
+
+def test_hourly_grids_are_generated_after_their_exchange(spark, sf001):
+    from wardflow.plans import features, models
+
+    adm, stays, events, pats = read_named(spark, sf001, "admissions", "icustays",
+                                          "chartevents", "patients")
+    rows = ex.measurement_rows(adm, stays, events, pats, mode=ex.DOCUMENTED)
+    periods = ex.eligible_periods(adm, stays, pats)
+    for grid in (features.forward_filled_hourly_grid(rows), models.hourly_state(rows, periods)):
+        segment = _between_window_and_exchange(grid)
+        assert any("Generate explode" in line and "sequence(" in line for line in segment)
+        # The exchange feeding the window has a fixed partition count, so adaptive
+        # coalescing cannot shrink it to the few bytes shuffled before the grid grows.
+        assert "REPARTITION_BY_NUM" in segment[-1]
