@@ -442,11 +442,8 @@ def icu_admission_structured_model(spark: SparkSession, data_dir: str) -> DataFr
     adm, stays, events, pats = _tables(spark, data_dir, "admissions", "icustays",
                                        "chartevents", "patients")
     periods = ex.eligible_periods(adm, stays, pats)
-    kept = joins.period_join(periods, ex.measurement_events(events, keep=("row_id",)),
-                             broadcast=ex.periods_fit_broadcast(stays))
-    # Repeated deliveries are removed after the join, so only pre-ICU events shuffle by id.
-    rows = dedupe.dedupe_by_id(kept.select("row_id", "hadm_id", "admittime", "charttime",
-                                           "itemid", "valuenum"))
+    # Tied first stays repeat all of an admission's events alike, so hourly means hold.
+    rows = ex.measurement_rows(adm, stays, events, pats, mode=ex.DOCUMENTED, deduplicate=True)
     return models.structured_model(spark, models.structured_examples(rows, periods),
                                    model_path=snapshot_path(spark, STRUCTURED_MODEL_SNAPSHOT))
 
