@@ -148,6 +148,27 @@ def periods_fit_broadcast(icustays: DataFrame,
     return fits_broadcast(icustays.select("hadm_id"), max_rows)
 
 
+def _as_written_admissions(per_admission: DataFrame, periods: DataFrame,
+                           min_age: float) -> DataFrame:
+    """Admission-level flags of the as-written reading, over admissions with matched rows.
+
+    ``per_admission`` has one row per admission with matched rows (hadm_id,
+    first_intime, ...).  Adds subject_id, admittime, admission_age,
+    ``first_adm`` (the patient's earliest such admission) and ``gap_days``
+    (since the patient's previous such admission); the age filter applies
+    after the windows, as it does in a SQL query whose windows run first.
+    """
+    info = periods.select("hadm_id", "subject_id", "admittime", "admission_age") \
+        .dropDuplicates(["hadm_id"])
+    by_patient = Window.partitionBy("subject_id")
+    in_order = by_patient.orderBy("admittime", "hadm_id")
+    return (per_admission.join(info, "hadm_id")
+            .withColumn("first_adm", F.col("admittime") == F.min("admittime").over(by_patient))
+            .withColumn("gap_days",
+                        elapsed_days(F.lag("admittime").over(in_order), F.col("admittime")))
+            .where(F.col("admission_age") >= F.lit(min_age)))
+
+
 def _as_written_rows(periods: DataFrame, events: DataFrame, event_fields: tuple[str, ...],
                      nullable_fields: tuple[str, ...], min_age: float,
                      min_gap_days: float, small: bool) -> DataFrame:
@@ -162,16 +183,7 @@ def _as_written_rows(periods: DataFrame, events: DataFrame, event_fields: tuple[
         F.min("intime").alias("first_intime"),
         F.min(F.struct(*order_key, *[F.col(c).alias(f"k_{c}") for c in first_fields]))
         .alias("first_row"))
-    info = periods.select("hadm_id", "subject_id", "admittime", "admission_age") \
-        .dropDuplicates(["hadm_id"])
-    by_patient = Window.partitionBy("subject_id")
-    in_order = by_patient.orderBy("admittime", "hadm_id")
-    admissions = (per_admission.join(info, "hadm_id")
-                  .withColumn("first_adm",
-                              F.col("admittime") == F.min("admittime").over(by_patient))
-                  .withColumn("gap_days",
-                              elapsed_days(F.lag("admittime").over(in_order), F.col("admittime")))
-                  .where(F.col("admission_age") >= F.lit(min_age)))
+    admissions = _as_written_admissions(per_admission, periods, min_age)
     first_admissions = admissions.where(F.col("first_adm")).select("hadm_id", "first_intime")
     first_periods = (period_rows.join(first_admissions, "hadm_id")
                      .where(F.col("intime") == F.col("first_intime"))
@@ -301,18 +313,42 @@ def extract_cohort(admissions: DataFrame, cohort: DataFrame, patients: DataFrame
 
 
 def compare_extract_modes(admissions: DataFrame, icustays: DataFrame, chartevents: DataFrame,
-                          patients: DataFrame) -> DataFrame:
-    """Admissions whose measurement row count differs between the two readings."""
-    def counts(mode: str, name: str) -> DataFrame:
-        rows = measurement_rows(admissions, icustays, chartevents, patients, mode)
-        return rows.groupBy("hadm_id").agg(F.count(F.lit(1)).alias(name))
-
-    both = counts(AS_WRITTEN, "rows_as_written").join(
-        counts(DOCUMENTED, "rows_documented"), "hadm_id", "full_outer")
-    a = F.coalesce(F.col("rows_as_written"), F.lit(0)).cast("bigint")
-    dd = F.coalesce(F.col("rows_documented"), F.lit(0)).cast("bigint")
-    return both.select("hadm_id", a.alias("rows_as_written"), dd.alias("rows_documented")) \
-        .where(F.col("rows_as_written") != F.col("rows_documented"))
+                          patients: DataFrame, min_age: float = MIN_AGE_YEARS,
+                          min_gap_days: float = MIN_GAP_DAYS) -> DataFrame:
+    """Admissions whose measurement row count differs between the two readings.
+
+    Both readings count rows of one join: every later ICU stay of a charted
+    admission paired with its events in ``[admittime, intime]``.  The
+    documented periods are among those stays (the first stay over all stays,
+    when it begins after admission, with its tied stays).  So the events are
+    scanned once and counted per (admission, stay entry time), and each
+    reading's count per admission is read off those few counts: the rows at
+    the first matched entry time for a first admission as written (one row
+    for a qualifying readmission), the rows at the first entry time over all
+    stays for a documented one.
+    """
+    periods = candidate_periods(admissions, icustays, patients)
+    small = periods_fit_broadcast(icustays)
+    pairs = (period_join(periods.select("hadm_id", "admittime", "intime"),
+                         measurement_events(chartevents), broadcast=small)
+             .groupBy("hadm_id", "intime").agg(F.count(F.lit(1)).alias("n")))
+    # At most one first entry time per admission, so no more rows than stays.
+    firsts = (eligible_periods(admissions, icustays, patients, min_age, min_gap_days)
+              .select("hadm_id", F.col("intime").alias("documented_intime")).distinct())
+    counted = pairs.join(F.broadcast(firsts) if small else firsts, "hadm_id", "left")
+    per_admission = counted.groupBy("hadm_id").agg(
+        F.min("intime").alias("first_intime"),
+        F.min(F.struct("intime", "n"))["n"].alias("first_rows"),
+        F.sum(F.when(F.col("intime") == F.col("documented_intime"), F.col("n")))
+        .alias("documented_rows"))
+    # An admission the age filter drops is not documented-eligible either.
+    flagged = _as_written_admissions(per_admission, periods, min_age)
+    a = (F.when(F.col("first_adm"), F.col("first_rows"))
+         .when(F.col("gap_days") >= F.lit(min_gap_days), F.lit(1))
+         .otherwise(F.lit(0)).cast("bigint"))
+    dd = F.coalesce(F.col("documented_rows"), F.lit(0)).cast("bigint")
+    return (flagged.select("hadm_id", a.alias("rows_as_written"), dd.alias("rows_documented"))
+            .where(F.col("rows_as_written") != F.col("rows_documented")))
 
 
 def cohort_list_from_notes(notes_extract: DataFrame) -> DataFrame:
