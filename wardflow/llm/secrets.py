@@ -85,13 +85,16 @@ def _automaton():
 
 
 def _hex_runs(data: str) -> Iterator[Span]:
+    end = 0
     for hint in HEX_HINT.finditer(data[::HEX_STEP]):
-        start = hint.start() * HEX_STEP
-        while start and data[start - 1] in "0123456789abcdef":
-            start -= 1
-        end = HEX_RUN.match(data, start).end()
-        if end - start >= HEX_LENGTH:
-            yield Span("hex", start, end)
+        for start in range(hint.start() * HEX_STEP, hint.end() * HEX_STEP, HEX_STEP):
+            if start < end:
+                continue  # within the run before
+            end = HEX_RUN.match(data, start).end()
+            while start and data[start - 1] in "0123456789abcdef":
+                start -= 1
+            if end - start >= HEX_LENGTH:
+                yield Span("hex", start, end)
 
 
 def find_spans(text: str | None) -> list[Span]:
