@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 from tokenizers import Tokenizer
 
+from wardflow.llm import packing
 from wardflow.llm.packing import WordTokenizer, closest_fill, pack_documents
 from wardflow.llm.tables import read_corpus_table
 
@@ -33,8 +34,17 @@ def test_ids_by_word_equal_ids_of_the_whole_text(spark, sf001):
     texts = [r.text or "" for r in read_corpus_table(spark, sf001, "documents").collect()]
     texts += ["a b\x1cc ̈x é \t\n İX <|endoftext|> don't ΟΔΟΣ 日本 語", " ", "\n\n"]
     whole, by_word = Tokenizer.from_file(PATH), WordTokenizer(PATH)
-    for text in texts:
-        assert by_word.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+    for text, ids in zip(texts, by_word.encode(texts)):
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_ids_stay_right_when_no_more_words_are_remembered(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 3)
+    whole, by_word = Tokenizer.from_file(PATH), WordTokenizer(PATH)
+    rng = random.Random(8)
+    for _ in range(200):
+        text = "".join(rng.choices("aBé_1'sıİßÅ×÷ \n.,<|>!ǰ\u0301\u00a0µªΣ中١", k=rng.randint(0, 40)))
+        assert by_word.encode([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
 def test_every_token_lands_once(spark, sf001):

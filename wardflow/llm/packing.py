@@ -11,9 +11,11 @@ own partition, so neither tokens nor lengths are shuffled.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +31,8 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 1
 #: Tokens that wait in the pool of a task before packing starts.
 POOL_TOKENS = 1 << 22
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+#: Words, and parts of words, whose ids a process remembers: the first ones, so mostly common ones.
+REMEMBERED_WORDS = 700_000
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()),
@@ -43,25 +45,61 @@ PIECES_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_toke
 class WordTokenizer:
     """A tokenizer that drops white space, run once per distinct word.
 
-    Only for vocabularies whose pieces never span white space; then the ids of
-    a text are those of its words in turn.
+    Only for BPE vocabularies that mark word ends and split text into letters,
+    single digits and other signs; then the ids of a text are those of its words
+    in turn, and the ids of a word those of its parts.
     """
 
+    #: Words without combining marks or special tokens, split alike by any Unicode version.
+    PLAIN = re.compile("[!-;=-~\u00c0-\u024f]*")
+    PART = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self._tokenizer, self._ids = Tokenizer.from_file(path), {}
-
-    def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        unknown = list({w for w in words if w not in self._ids})
-        if unknown:
-            if len(self._ids) + len(unknown) > REMEMBERED_WORDS:
-                self._ids, unknown = {}, list(set(words))
-            for word, found in zip(unknown, self._tokenizer.encode_batch_fast(
-                    unknown, add_special_tokens=False)):
-                self._ids[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self._ids.__getitem__, words)), "<u4")
+        self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+        self._words: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        encoded = [list(map(self._words.get, words)) for words in split]
+        new = {word for words, ids in zip(split, encoded) if None in ids
+               for word, known in zip(words, ids) if known is None}
+        if new:
+            found = self._encode_words(new)
+            if len(self._words) < REMEMBERED_WORDS:
+                self._words.update(found)
+            encoded = [[found[word] if known is None else known for word, known in zip(words, ids)]
+                       if None in ids else ids for words, ids in zip(split, encoded)]
+        return [np.frombuffer(b"".join(ids), "<u4") for ids in encoded]
+
+    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
+        parts = {w: self.PART.findall(w.lower()) for w in words if self.PLAIN.fullmatch(w)}
+        known = self._parts
+        new = list({part for found in parts.values() for part in found if part not in known})
+        ids = np.array(self._ids(" ".join(new)), "<u4")
+        split = np.split(ids, np.flatnonzero(self._ends[ids]) + 1)[:-1]  # nothing follows the last end
+        encoded = dict(zip(new, (part.tobytes() for part in split), strict=True))
+        if len(known) < REMEMBERED_WORDS:
+            known.update(encoded)
+            encoded = {}
+        look = lambda part: known[part] if part in known else encoded[part]
+        return {w: b"".join(map(look, parts[w])) if w in parts else np.array(self._ids(w), "<u4").tobytes()
+                for w in words}
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per process, so that tasks share the words it remembers."""
+    return WordTokenizer(path)
 
 
 class Piece(NamedTuple):
@@ -189,15 +227,17 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CA
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         packer = Packer(capacity, TaskContext.get().partitionId() << 33, with_ids)
         end = np.array([END_OF_DOCUMENT], "<u4")
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                packer.add(doc_id.as_py(), np.concatenate([tokenizer.encode(text.as_py()), end]))
+            for start in range(0, batch.num_rows, 100):
+                ids, texts = (c.to_pylist() for c in batch.slice(start, 100).columns)
+                for doc_id, tokens in zip(ids, tokenizer.encode(texts)):
+                    packer.add(doc_id, np.concatenate([tokens, end]))
                 if packer.waiting >= POOL_TOKENS:
                     packer.pack(POOL_TOKENS // 2)
-                    yield packer.written()
+                yield packer.written()
         packer.finish()
         yield packer.written()
 
