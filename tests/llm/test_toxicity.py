@@ -29,7 +29,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     labels = train.select("doc_id", "toxic").union(spark.createDataFrame(
         [(None, 1), (100_000, None), (9, 1)], "doc_id long, toxic int"))
     model = fit_toxicity(train, labels)
-    assert set(RUDE) <= model.lexicon
+    assert {word[:6] for word in RUDE} <= model.lexicon
     scored = model.score(test, "likely").select("toxic", "likely", "score").collect()
     right = sum((r.likely >= 0.5) == r.toxic for r in scored)
     assert right / len(scored) > 0.97 and all(0 <= r.likely <= 1 for r in scored)

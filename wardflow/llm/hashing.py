@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 #: A random 64-bit number for each byte value.
@@ -44,3 +46,25 @@ def combine_windows(values: np.ndarray, length: int) -> np.ndarray:
         values = values[:-size] * np.uint64(power) + values[size:]
         power = power * power % (1 << 64)
         size *= 2
+
+
+_SPACE = np.zeros(256, bool)
+_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_INVERSE = pow(MULTIPLIER, -1, 1 << 64)
+
+
+@lru_cache(maxsize=8)
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.r_[np.uint64(1), np.cumprod(np.full(count, base, np.uint64))]
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of each word of a text, in turn; words are runs of other than ASCII white space."""
+    data = np.frombuffer(text, np.uint8)
+    blank = np.r_[True, _SPACE[data], True]
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    # The polynomial up to each place; a word's part of it, moved back to the start.
+    room = 1 << max(16, len(data).bit_length())
+    upto = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[data] * _powers(MULTIPLIER, room)[:len(data)])]
+    return mixed((upto[ends] - upto[starts]) * _powers(_INVERSE, room)[starts])

@@ -12,6 +12,7 @@ most ``TRAINING_ROWS`` of them; every document is then scored on its whole text.
 from __future__ import annotations
 
 import re
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,12 +25,14 @@ from pyspark.sql.types import ArrayType, StringType
 
 from wardflow.llm.tables import read_corpus_table, stored
 
-#: The most labelled documents that a model is fitted on, and the most words in its lexicon.
+#: The most labelled documents that a model is fitted on, and the most entries of its lexicon.
 TRAINING_ROWS = 20_000
-LEXICON_WORDS = 2_000
-#: A word enters the lexicon if it is this many times as frequent in toxic documents
-#: as in others, with a log-likelihood ratio that chance hardly reaches.
-LEAST_LIFT, LEAST_RATIO = 4.0, 20.0
+LEXICON_SIZE = 2_000
+#: The lexicon holds word beginnings of these lengths, so that it covers inflected words.
+SHORTEST, LONGEST = 4, 6
+#: An entry is this many times as frequent in toxic documents as in others, with a
+#: log-likelihood ratio that chance hardly reaches and that is not far below the best one.
+LEAST_LIFT, LEAST_RATIO, LEAST_SHARE = 10.0, 20.0, 0.05
 THRESHOLD = 0.7
 #: Words around a lexicon word that are searched for the second person.
 NEAR_WORDS = 5
@@ -50,15 +53,27 @@ FEATURES = ("lexicon_hits", "lexicon_density", "lexicon_variety", "disguised_hit
             "second_person_density", "capitals", "shouted", "marks", "loud_marks", "disguised", "words")
 
 
+def beginnings(word: str) -> set[str]:
+    """The parts of a word that may stand in a lexicon."""
+    return {word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
+
+
+@cache
+def _starts(lexicon: frozenset[str]) -> frozenset[str]:
+    return frozenset(entry[:SHORTEST] for entry in lexicon)
+
+
 def measures(text: str | None, lexicon: frozenset[str]) -> list[float]:
     """The values of ``FEATURES`` for one text; all are 0 without text."""
     if not text:
         return [0.0] * len(FEATURES)
     words = WORD.findall(text.lower())
     n, characters = len(words) or 1, len(text)
-    hits = [i for i, word in enumerate(words) if word in lexicon]
+    known = lambda word: not lexicon.isdisjoint(beginnings(word))
+    starts = _starts(lexicon)
+    hits = [i for i, word in enumerate(words) if word[:SHORTEST] in starts and known(word)]
     disguised = DISGUISED.findall(text)
-    hidden = sum(w.lower().translate(LOOKALIKES) in lexicon for w in disguised)
+    hidden = sum(known(word.lower().translate(LOOKALIKES)) for word in disguised)
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR_WORDS):i + NEAR_WORDS + 1])
                for i in hits)
     return [float(len(hits)), len(hits) / n, float(len({words[i] for i in hits})), float(hidden),
@@ -77,15 +92,15 @@ def _measured(text: Column, lexicon: frozenset[str]) -> Column:
 
 
 @F.arrow_udf(ArrayType(StringType()))
-def _distinct_words(texts: pa.Array) -> pa.Array:
-    return pa.array([sorted(set(WORD.findall((t.as_py() or "").lower()))) for t in texts],
-                    pa.list_(pa.string()))
+def _entries(texts: pa.Array) -> pa.Array:
+    return pa.array([sorted({part for word in WORD.findall((text.as_py() or "").lower())
+                             for part in beginnings(word)}) for text in texts], pa.list_(pa.string()))
 
 
 def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
-    """The words that mark toxic documents, from rows with ``text`` and ``toxic``."""
+    """The word beginnings that mark toxic documents, from rows with ``text`` and ``toxic``."""
     n, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
-    counts = (labelled.select("toxic", F.explode(_distinct_words("text")).alias("word"))
+    counts = (labelled.select("toxic", F.explode(_entries("text")).alias("word"))
               .groupBy("word").agg(F.sum("toxic").alias("t"), F.count("*").alias("c")))
     cell = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
     t, clean = F.col("t"), F.col("c") - F.col("t")
@@ -94,8 +109,8 @@ def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
                  + cell((n - toxic) - clean, (n - F.col("c")) * (n - toxic) / n))
     lift = (t / toxic) / ((clean + 0.5) / (n - toxic))
     chosen = (counts.withColumn("ratio", ratio).filter((lift >= LEAST_LIFT) & (F.col("ratio") >= LEAST_RATIO))
-              .orderBy(F.desc("ratio"), "word").limit(LEXICON_WORDS))
-    return frozenset(row["word"] for row in chosen.collect())
+              .orderBy(F.desc("ratio"), "word").limit(LEXICON_SIZE)).collect()
+    return frozenset(row["word"] for row in chosen if row["ratio"] >= LEAST_SHARE * chosen[0]["ratio"])
 
 
 class ToxicityModel(NamedTuple):
