@@ -58,13 +58,31 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.r_[np.uint64(1), np.cumprod(np.full(count, base, np.uint64))]
 
 
+class PartHashes:
+    """Hashes of any parts of a sequence of bytes, from one pass over it.
+
+    Keeps the polynomial up to each place; a part's share of it, moved back to
+    the start, depends on the part's bytes alone.
+    """
+
+    def __init__(self, data: np.ndarray):
+        room = 1 << max(16, len(data).bit_length())
+        self._upto = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[data] * _powers(MULTIPLIER, room)[:len(data)])]
+        self._back = _powers(_INVERSE, room)
+
+    def part(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of each part from a start to an end (exclusive)."""
+        return mixed((self._upto[ends] - self._upto[starts]) * self._back[starts])
+
+    def every(self, length: int) -> np.ndarray:
+        """The hash of every ``length`` neighbouring bytes."""
+        count = max(0, len(self._upto) - length)
+        return mixed((self._upto[length:] - self._upto[:count]) * self._back[:count])
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A hash of each word of a text, in turn; words are runs of other than ASCII white space."""
     data = np.frombuffer(text, np.uint8)
     blank = np.r_[True, _SPACE[data], True]
     edges = np.flatnonzero(blank[1:] != blank[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    # The polynomial up to each place; a word's part of it, moved back to the start.
-    room = 1 << max(16, len(data).bit_length())
-    upto = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[data] * _powers(MULTIPLIER, room)[:len(data)])]
-    return mixed((upto[ends] - upto[starts]) * _powers(_INVERSE, room)[starts])
+    return PartHashes(data).part(edges[::2], edges[1::2])
