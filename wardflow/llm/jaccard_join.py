@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.components import connected_components
 from wardflow.llm.hashing import combine_windows, mixed, word_hashes
-from wardflow.llm.tables import read_corpus_table, stored
+from wardflow.llm.tables import id_filter, read_corpus_table, stored
 
 WORDS = 5
 #: Links need 100 * intersection >= SIMILARITY * union.
@@ -33,8 +33,8 @@ SIMILARITY = 75
 BANDS, BAND_ROWS = 64, 5
 #: Bands that two classes of a group must share, with each other or along a chain.
 COMMON_BANDS = 2
-#: N-grams that one task joins at once; larger groups are joined part by part.
-PART_NGRAMS = 4_000_000
+#: N-grams and sets of a part; groups of several parts are joined two parts at a time.
+PART_NGRAMS, PART_SETS = 1_000_000, 2_000
 
 _PERMUTATIONS = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 32, BANDS * BAND_ROWS, np.uint32) | 1
 _SALTS = np.random.Generator(np.random.PCG64(8)).integers(0, 1 << 64, (2, BANDS), np.uint64)
@@ -86,11 +86,11 @@ def join_sets(sets: list[np.ndarray], percent: int = SIMILARITY) -> np.ndarray:
     ends = np.r_[starts[1:], len(gram)]
     # The global order: items of many sets first, so that similar sets begin alike.
     first, weight = (c[np.argsort(starts[first] - ends[first], kind="stable")] for c in (first, weight))
-    holds = np.zeros((len(first), n), bool)
+    holds = np.zeros((len(first), n // 8 + 1), np.uint8)  # a bit for each set
     items: list[list[int]] = [[] for _ in range(n)]
     for item, at in enumerate(first):
         members = owner[starts[at]:ends[at]]
-        holds[item, members] = True
+        np.bitwise_or.at(holds[item], members >> 3, 1 << (members & 7).astype(np.uint8))
         for member in members.tolist():
             items[member].append(item)
     root = _tree(items, weight, sizes)
@@ -98,7 +98,7 @@ def join_sets(sets: list[np.ndarray], percent: int = SIMILARITY) -> np.ndarray:
     while stack:
         node, probes, overlap = stack.pop()
         for item, child in node.children.items():
-            most = overlap + weight[item] * holds[item, probes]
+            most = overlap + weight[item] * (holds[item][probes >> 3] >> (probes & 7) & 1)
             reachable = most + child.longest_rest
             alive = similar(np.minimum(reachable, sizes[probes]), sizes[probes], child.smallest, percent)
             if alive.any():
@@ -164,7 +164,7 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs of ``set_id`` that connect all linked classes."""
     candidates = stored(_candidate_groups(classes).join(classes.drop("bands"), "set_id"), "candidates")
     parts = candidates.groupBy("group").agg(
-        F.ceil(F.sum("n_shingles") / PART_NGRAMS).cast("int").alias("parts"))
+        F.ceil(F.greatest(F.sum("n_shingles") / PART_NGRAMS, F.count("*") / PART_SETS)).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     # A set goes to all pairs of parts that include its own, so every two sets meet.
     others = F.sequence(F.lit(0), F.col("parts") - 1)
@@ -175,7 +175,7 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
               .select("doc_id", "set_id", "hash_a", "hash_b",
                       F.xxhash64("group", "place.low", "place.high").alias("place")))
     # One row per text however many places it goes to, so texts are cut into n-grams once.
-    texts = documents.select("doc_id", "text").join(
+    texts = documents.select("doc_id", "text").filter(id_filter(candidates, "doc_id")).join(
         placed.groupBy("doc_id", "set_id", "hash_a", "hash_b").agg(F.collect_list("place").alias("places")),
         "doc_id")
 
@@ -246,11 +246,15 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     Texts without words all stay, as do rows without an id.  Of rows that repeat
     that id, one stays.
     """
-    names = documents.columns
-    first = link_texts(documents).filter("doc_id = component_id").select("doc_id").distinct()
-    row = documents.select("doc_id", F.struct(*names).alias("row"))
-    once = row.join(first, "doc_id").groupBy("doc_id").agg(F.first("row").alias("row"))
-    return once.select("row.*").union(documents.filter("doc_id is null"))
+    linked = stored(link_texts(documents).filter("doc_id is not null"), "text-links")
+    per_id = linked.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
+    judged = stored(per_id.filter("doc_id != first or rows > 1"), "judged-texts")
+    doubtful = id_filter(judged, "doc_id")
+    row = documents.select("doc_id", F.struct(*documents.columns).alias("row"))
+    others = row.filter(doubtful).join(judged, "doc_id", "left").filter("first is null or doc_id = first")
+    alone = others.filter("first is null")
+    once = others.filter("first is not null").groupBy("doc_id").agg(F.first("row").alias("row"))
+    return row.filter(~doubtful).select("row.*").union(alone.select("row.*")).union(once.select("row.*"))
 
 
 def text_links(spark: SparkSession, data_dir: str) -> DataFrame:
