@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from wardflow.llm.toxicity import FEATURES, fit_toxicity, held_out, measures, reject_toxic
+from wardflow.llm.toxicity import FEATURES, Lexicon, fit_toxicity, held_out, measures, reject_toxic
 
 RUDE = "blockhead nitwit dunderhead numskull".split()
 
@@ -29,7 +29,8 @@ def test_held_out_accuracy_and_odd_rows(spark):
     labels = train.select("doc_id", "toxic").union(spark.createDataFrame(
         [(None, 1), (100_000, None), (9, 1)], "doc_id long, toxic int"))
     model = fit_toxicity(train, labels)
-    assert {word[:6] for word in RUDE} <= model.lexicon
+    assert all(model.lexicon.weight(word) > 0 for word in RUDE)
+    assert model.lexicon.weight("stone") == 0
     scored = model.score(test, "likely").select("toxic", "likely", "score").collect()
     right = sum((r.likely >= 0.5) == r.toxic for r in scored)
     assert right / len(scored) > 0.97 and all(0 <= r.likely <= 1 for r in scored)
@@ -49,9 +50,10 @@ def test_without_labels_of_both_kinds(spark):
 
 
 def test_measures():
-    values = dict(zip(FEATURES, measures("YOU n1twit, a nitwit!", frozenset({"nitwit"}))))
-    assert values["lexicon_hits"] == values["disguised_hits"] == values["near_second_person"] == 1
-    assert measures(None, frozenset()) == measures("", frozenset()) == [0.0] * len(FEATURES)
+    values = dict(zip(FEATURES, measures("YOU n1twit, two nitwits!", Lexicon({"nitwit": 2.5}))))
+    assert values["lexicon_hits"] == values["near_second_person"] == 1
+    assert values["lexicon_weight"] == values["disguised_weight"] == 2.5
+    assert measures(None, Lexicon({})) == measures("", Lexicon({})) == [0.0] * len(FEATURES)
 
 
 def test_held_out_is_a_third_of_the_ids(spark):

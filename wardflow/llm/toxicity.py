@@ -12,7 +12,7 @@ most ``TRAINING_ROWS`` of them; every document is then scored on its whole text.
 from __future__ import annotations
 
 import re
-from functools import cache
+from math import log
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,10 +29,10 @@ from wardflow.llm.tables import read_corpus_table, stored
 TRAINING_ROWS = 20_000
 LEXICON_SIZE = 2_000
 #: The lexicon holds word beginnings of these lengths, so that it covers inflected words.
-SHORTEST, LONGEST = 4, 6
+SHORTEST, LONGEST = 3, 8
 #: An entry is this many times as frequent in toxic documents as in others, with a
 #: log-likelihood ratio that chance hardly reaches and that is not far below the best one.
-LEAST_LIFT, LEAST_RATIO, LEAST_SHARE = 10.0, 20.0, 0.05
+LEAST_LIFT, LEAST_RATIO, LEAST_SHARE = 5.0, 20.0, 0.03
 THRESHOLD = 0.7
 #: Words around a lexicon word that are searched for the second person.
 NEAR_WORDS = 5
@@ -49,7 +49,7 @@ SHOUTED = re.compile(r"\b[A-Z]{3,}\b")
 MARKS = re.compile(r"[^\w\s]")
 LOUD = re.compile(r"[!?]")
 
-FEATURES = ("lexicon_hits", "lexicon_density", "lexicon_variety", "disguised_hits", "near_second_person",
+FEATURES = ("lexicon_weight", "lexicon_density", "lexicon_hits", "heaviest_hit", "disguised_weight", "near_second_person",
             "second_person_density", "capitals", "shouted", "marks", "loud_marks", "disguised", "words")
 
 
@@ -58,32 +58,40 @@ def beginnings(word: str) -> set[str]:
     return {word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
 
 
-@cache
-def _starts(lexicon: frozenset[str]) -> frozenset[str]:
-    return frozenset(entry[:SHORTEST] for entry in lexicon)
+class Lexicon:
+    """Word beginnings, each with a weight: the logarithm of its lift in toxic documents."""
 
+    def __init__(self, weights: dict[str, float]):
+        self.weights = weights
+        self._starts = {entry[:SHORTEST] for entry in weights}
 
-def measures(text: str | None, lexicon: frozenset[str]) -> list[float]:
+    def weight(self, word: str) -> float:
+        """The weight of a word in lower case; 0 if it is not in the lexicon."""
+        if word[:SHORTEST] not in self._starts:
+            return 0.0
+        return max(self.weights.get(part, 0.0) for part in beginnings(word))
+
+
+def measures(text: str | None, lexicon: Lexicon) -> list[float]:
     """The values of ``FEATURES`` for one text; all are 0 without text."""
     if not text:
         return [0.0] * len(FEATURES)
     words = WORD.findall(text.lower())
     n, characters = len(words) or 1, len(text)
-    known = lambda word: not lexicon.isdisjoint(beginnings(word))
-    starts = _starts(lexicon)
-    hits = [i for i, word in enumerate(words) if word[:SHORTEST] in starts and known(word)]
+    hits = {i: weight for i, word in enumerate(words) if (weight := lexicon.weight(word))}
+    total = sum(hits.values())
     disguised = DISGUISED.findall(text)
-    hidden = sum(known(word.lower().translate(LOOKALIKES)) for word in disguised)
+    hidden = sum(lexicon.weight(word.lower().translate(LOOKALIKES)) for word in disguised)
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR_WORDS):i + NEAR_WORDS + 1])
                for i in hits)
-    return [float(len(hits)), len(hits) / n, float(len({words[i] for i in hits})), float(hidden),
+    return [total, total / n, float(len(hits)), max(hits.values(), default=0.0), hidden,
             near / (len(hits) or 1), sum(w in SECOND_PERSON for w in words) / n,
             len(CAPITALS.findall(text)) / characters, len(SHOUTED.findall(text)) / n,
             len(MARKS.findall(text)) / characters, len(LOUD.findall(text)) / characters,
             len(disguised) / n, float(len(words))]
 
 
-def _measured(text: Column, lexicon: frozenset[str]) -> Column:
+def _measured(text: Column, lexicon: Lexicon) -> Column:
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array([measures(t.as_py(), lexicon) for t in texts], pa.list_(pa.float64()))
@@ -97,7 +105,7 @@ def _entries(texts: pa.Array) -> pa.Array:
                              for part in beginnings(word)}) for text in texts], pa.list_(pa.string()))
 
 
-def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
+def learn_lexicon(labelled: DataFrame) -> Lexicon:
     """The word beginnings that mark toxic documents, from rows with ``text`` and ``toxic``."""
     n, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
     counts = (labelled.select("toxic", F.explode(_entries("text")).alias("word"))
@@ -108,15 +116,16 @@ def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
                  + cell(toxic - t, (n - F.col("c")) * toxic / n)
                  + cell((n - toxic) - clean, (n - F.col("c")) * (n - toxic) / n))
     lift = (t / toxic) / ((clean + 0.5) / (n - toxic))
-    chosen = (counts.withColumn("ratio", ratio).filter((lift >= LEAST_LIFT) & (F.col("ratio") >= LEAST_RATIO))
+    chosen = (counts.withColumn("ratio", ratio).withColumn("lift", lift).filter((lift >= LEAST_LIFT) & (F.col("ratio") >= LEAST_RATIO))
               .orderBy(F.desc("ratio"), "word").limit(LEXICON_SIZE)).collect()
-    return frozenset(row["word"] for row in chosen if row["ratio"] >= LEAST_SHARE * chosen[0]["ratio"])
+    return Lexicon({row["word"]: log(row["lift"]) for row in chosen
+                    if row["ratio"] >= LEAST_SHARE * chosen[0]["ratio"]})
 
 
 class ToxicityModel(NamedTuple):
     """A fitted model; without trees, as when labels of one kind are missing, all scores are 0."""
 
-    lexicon: frozenset[str]
+    lexicon: Lexicon
     trees: GBTClassificationModel | None
     calibration: IsotonicRegressionModel | None
 
@@ -154,7 +163,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
                       "labelled-documents")
     share = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(3)) == 0
     if labelled.agg(F.count_distinct("toxic")).first()[0] < 2:
-        return ToxicityModel(frozenset(), None, None)
+        return ToxicityModel(Lexicon({}), None, None)
     lexicon = learn_lexicon(labelled)
     rows = stored(labelled.select("toxic", share.alias("calibrates"),
                                   _measured(F.col("text"), lexicon).alias("features")).coalesce(8),
