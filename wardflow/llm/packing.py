@@ -245,9 +245,12 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CA
             .mapInArrow(pack, PIECES_SCHEMA))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str,
-                     tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents packed into sequences; ``tokenizer_dir`` defaults to $TOKENIZER_DIR."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read_corpus_table(spark, data_dir, "documents"), path,
+def default_tokenizer(folder: str | None = None) -> str:
+    """The path of the vocabulary that documents are packed with; ``folder`` defaults to $TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences."""
+    return pack_documents(read_corpus_table(spark, data_dir, "documents"), default_tokenizer(),
                           with_ids=False).drop("ids")
