@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import pytest
 from compare import assert_same_rows, duck
 
 from wardflow import jobs
 from wardflow.operators import reference_sql as op
-from wardflow.plans import reference_sql as ref
 from wardflow.plans import report_sql as rep
 
 CASES = {
@@ -37,10 +38,6 @@ CASES = {
     "read_noteevents": op.READ_NOTEEVENTS_SQL,
     "read_table": op.READ_ADMISSIONS_SQL,
     "eligible_rows": op.ELIGIBLE_ROWS_SQL,
-    "materialize": ref.COHORT_DEMOGRAPHICS_SQL,
-    "rebuild": ref.COHORT_DEMOGRAPHICS_SQL,
-    "project_output": ref.COHORT_DEMOGRAPHICS_SQL,
-    "order_by_admission": ref.PRE_ICU_NOTES_DOCUMENTED_SQL,
     "patient_gender_clean": rep.PATIENT_GENDER_CLEAN_SQL,
     "input_quality_report": rep.INPUT_QUALITY_REPORT_SQL,
     "measurements_long": rep.MEASUREMENTS_LONG_SQL,
@@ -72,14 +69,38 @@ CASES = {
 }
 
 
+# Extracts that some of the queries read; test_extracts_match_walk.py checks these themselves.
+EXTRACTS = ("extract_measurements", "extract_measurements_documented", "extract_notes",
+            "extract_notes_documented")
+
+
+@pytest.fixture(scope="module")
+def extracts(spark):
+    @cache
+    def of(folder: str) -> dict:
+        return {name: getattr(jobs, name)(spark, folder).toArrow() for name in EXTRACTS}
+
+    return of
+
+
+def connected(folder: str, extracts, sql: str):
+    con = duck(folder)
+    if "extract_" in sql:
+        for name, table in extracts(folder).items():
+            con.register(name, table)
+    return con
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf001, name):
-    assert_same_rows(getattr(jobs, name)(spark, sf001), duck(sf001), CASES[name])
+def test_job_matches_reference_sql(spark, sf001, extracts, name):
+    assert_same_rows(getattr(jobs, name)(spark, sf001),
+                     connected(sf001, extracts, CASES[name]), CASES[name])
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
-    assert_same_rows(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), CASES[name])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, extracts, name):
+    assert_same_rows(getattr(jobs, name)(spark, odd_dir),
+                     connected(odd_dir, extracts, CASES[name]), CASES[name])
 
 
 def test_order_by_admission_sorts(spark, sf001):

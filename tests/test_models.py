@@ -15,7 +15,7 @@ from builders import T, Tables, admission, event, hours, note, patient, stay
 from wardflow import jobs
 from wardflow.functions import dictionary as d
 from wardflow.functions.timecalc import hours_between, whole_hours
-from wardflow.operators.dedupe import dedupe_by_id
+from wardflow.operators.dedupe import drop_copies
 from wardflow.operators.joins import period_join
 from wardflow.operators.measurements import classify_by_lookup
 from wardflow.plans import extracts as ex
@@ -141,7 +141,7 @@ def _measurement_tables(spark):
 def _kept_rows(t):
     periods = ex.eligible_periods(t.admissions, t.icustays, t.patients)
     kept = period_join(periods, ex.measurement_events(t.chartevents, keep=("row_id",)))
-    rows = dedupe_by_id(kept.select("row_id", "hadm_id", "admittime", "charttime", "itemid",
+    rows = drop_copies(kept.select("row_id", "hadm_id", "admittime", "charttime", "itemid",
                                     "valuenum"))
     return rows, periods
 
@@ -180,7 +180,7 @@ def test_hourly_state_matches_brute_force(spark, sf001):
                                             "chartevents", "patients")
     periods = ex.eligible_periods(adm, stays, pats)
     kept = period_join(periods, ex.measurement_events(events, keep=("row_id",)))
-    rows = dedupe_by_id(kept.select("row_id", "hadm_id", "admittime", "charttime", "itemid",
+    rows = drop_copies(kept.select("row_id", "hadm_id", "admittime", "charttime", "itemid",
                                     "valuenum"))
     # Limit the comparison to admissions with short windows so the direct loop stays small.
     short = periods.where(hours_between("admittime", "intime") < 72)

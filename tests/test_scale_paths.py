@@ -11,21 +11,31 @@ from wardflow.plans import extracts as ex
 from wardflow.sources.tables import read_named
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _bag(df):
     return Counter(map(tuple, df.collect()))
 
 
-def test_hot_key_split_join_equals_broadcast_join(spark, sf001):
+def test_dealt_out_join_equals_broadcast_join(spark, sf001):
     adm, stays, events = read_named(spark, sf001, "admissions", "icustays", "chartevents")
     periods = joins.join_later_stays(adm, stays).select("hadm_id", "admittime", "intime")
     ev = events.select("hadm_id", "row_id", "charttime")
     broadcast = joins.period_join(periods, ev, broadcast=True)
-    # A tiny hot threshold sends the busiest admissions through the broadcast branch
-    # and the rest through the shuffle join.
-    split = joins.period_join(periods, ev, broadcast=False, hot_share=0.01, hot_min_rows=1)
-    hot = joins.hot_keys(ev, "hadm_id", 0.01, 1)
-    assert hot.count() > 0
-    assert _bag(split.select(*broadcast.columns)) == _bag(broadcast)
+    dealt = joins.period_join(periods, ev, broadcast=False, salts=5)
+    assert _bag(dealt.select(*broadcast.columns)) == _bag(broadcast)
+    assert _plan(dealt).count("Scan parquet") == 3  # the events, the admissions and the stays
+
+
+def test_as_written_extract_reads_events_once(spark, sf001, monkeypatch):
+    adm, stays, notes, pats = read_named(spark, sf001, "admissions", "icustays", "noteevents", "patients")
+    written = []
+    monkeypatch.setattr(ex, "write_snapshot", lambda df, path: (written.append(_plan(df)), df.write.parquet(path)))
+    plan = _plan(ex.extract_notes(adm, stays, notes, pats))
+    assert len(written) == 1 and written[0].count("noteevents.parquet") == 1
+    assert "noteevents.parquet" not in plan
 
 
 def test_extract_ignores_partitioning(spark, sf001):

@@ -45,8 +45,8 @@ def test_rerun_replaces_a_snapshot_left_by_a_stopped_write(spark, sf0001):
     with pytest.raises(Exception):
         failing.write.mode("overwrite").parquet(path)
     jobs.build_cohort(spark, sf0001).limit(5).write.mode("append").parquet(path)
-    assert _rows(jobs.restart_cohort_extract(spark, sf0001)) == clean
-    assert _rows(jobs.restart_cohort_extract(spark, sf0001)) == clean
+    assert _rows(jobs.extract_cohort(spark, sf0001)) == clean
+    assert _rows(jobs.extract_cohort(spark, sf0001)) == clean
 
 
 def test_snapshot_is_returned_sorted(spark, sf0001):

@@ -13,6 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+PLACEHOLDER = r"\[\*\*(?s:.*?)\*\*\]"
+
+
 def line_count(text: Column) -> Column:
     """Number of newline characters (U+000A) plus one."""
     return (F.length(text) - F.length(F.regexp_replace(text, "\n", "")) + 1).cast("int")
@@ -25,4 +28,4 @@ def word_count(text: Column) -> Column:
 
 def placeholder_count(text: Column) -> Column:
     """Number of ``[** ... **]`` placeholders, each closing at the next ``**]``."""
-    return F.size(F.regexp_extract_all(text, F.lit(r"\[\*\*(?s:.*?)\*\*\]"), 0)).cast("int")
+    return F.size(F.regexp_extract_all(text, F.lit(PLACEHOLDER), 0)).cast("int")

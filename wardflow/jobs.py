@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import timecalc
 from wardflow.operators import dedupe, eligibility, filters, joins, measurements, projection
-from wardflow.plans import approx, features, models, readmissions, reports
+from wardflow.plans import approx, features, models, readmissions, reports, studies
 from wardflow.plans import extracts as ex
 from wardflow.sources.snapshots import (
     new_run_folder,
@@ -103,21 +103,6 @@ def extract_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_snapshot(spark, df, COHORT_SNAPSHOT, ["hadm_id"])
 
 
-def restart_measurements_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rerun the measurement extract from the start; the snapshot holds one clean run."""
-    return extract_measurements(spark, data_dir)
-
-
-def restart_notes_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rerun the notes extract from the start; the snapshot holds one clean run."""
-    return extract_notes(spark, data_dir)
-
-
-def restart_cohort_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rerun the cohort extract from the start; the snapshot holds one clean run."""
-    return extract_cohort(spark, data_dir)
-
-
 def compare_extract_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions whose measurement row count differs between the two eligibility readings."""
     adm, stays, events, pats = _tables(spark, data_dir, "admissions", "icustays",
@@ -131,6 +116,34 @@ def cohort_list_from_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_snapshot(spark, listed, COHORT_LIST_TABLE, ["hadm_id"])
 
 
+def cohort_extract_from_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demographics of the admissions in the notes extract, by a stored list of them."""
+    listed = cohort_list_from_notes(spark, data_dir)
+    rows = rebuild_snapshot(spark, build_cohort(spark, data_dir, listed), "notes_all_co_from_notes", ["hadm_id"])
+    both = listed.select("hadm_id").exceptAll(rows.select("hadm_id")).union(
+        rows.select("hadm_id").exceptAll(listed.select("hadm_id")))
+    if not both.isEmpty():
+        raise ValueError("the cohort extract and the notes extract hold different admissions")
+    return rows
+
+
+def cohort_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions and patients that each eligibility rule leaves."""
+    return studies.cohort_flow(*_tables(spark, data_dir, "admissions", "icustays", "chartevents",
+                                        "noteevents", "patients"))
+
+
+def time_to_icu_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of adult admissions still outside the ICU by hours since admission."""
+    return studies.time_to_icu_entry(*_tables(spark, data_dir, "admissions", "icustays", "patients"))
+
+
+def icu_prediction_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-ICU notes with the latest measurements at that time and the hours left."""
+    return studies.icu_prediction_examples(*_tables(spark, data_dir, "admissions", "icustays",
+                                                    "chartevents", "noteevents", "patients"))
+
+
 # --- operators over the raw tables ------------------------------------------------------------
 
 def charted_admissions(spark: SparkSession, data_dir: str) -> DataFrame:

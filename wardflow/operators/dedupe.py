@@ -1,9 +1,9 @@
 """Removing repeated deliveries of events and notes.
 
-Rows that share an event id are exact copies, so keeping one row per id is
-the same as keeping the distinct rows, but hashes only the id.  The
-aggregation is partial: copies collapse inside each task before the shuffle,
-and ids are spread evenly, so no key is hot.
+A repeated delivery is an exact copy, event id included, so the distinct rows
+are the events delivered.  Spark plans this as a hash aggregation: copies
+collapse inside each task before the shuffle, no row is sorted, and rows are
+spread evenly, so no key is hot.
 """
 
 from __future__ import annotations
@@ -11,21 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def dedupe_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per combination of ``keys``; valid when rows sharing them are copies."""
-    return df.dropDuplicates(keys)
-
-
-def dedupe_by_id(df: DataFrame, key: str = "row_id") -> DataFrame:
-    """One row per ``key``; valid when rows sharing a key are copies."""
-    return df.dropDuplicates([key])
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Each row once."""
+    return df.distinct()
 
 
 def dedupe_chartevents(chartevents: DataFrame) -> DataFrame:
     """Chart events with repeated deliveries removed, one row per ``row_id``."""
-    return dedupe_by_id(chartevents, "row_id")
+    return drop_copies(chartevents)
 
 
 def dedupe_noteevents(noteevents: DataFrame) -> DataFrame:
     """Notes with repeated deliveries removed, one row per ``row_id``."""
-    return dedupe_by_id(noteevents, "row_id")
+    return drop_copies(noteevents)

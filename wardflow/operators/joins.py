@@ -7,10 +7,9 @@ rows); the period side has only a few rows per admission.  So the join:
 
 * broadcasts the periods when a count shows they fit, which leaves
   the events where they are and makes skew irrelevant;
-* otherwise splits off the hot admissions, whose few periods are broadcast
-  against their events, and hash-joins the rest by admission, so no single
-  task receives a hot admission's rows (adaptive skew-join handling stays on
-  as a further guard).
+* otherwise deals each admission's events out to several tasks and repeats
+  its few periods in each, so one pass joins all events and no single task
+  receives a hot admission's rows.
 
 Both sides carry the residual time predicate, an equi-join plus a range
 filter, never a nested loop.
@@ -24,10 +23,8 @@ from pyspark.sql import functions as F
 # Periods are broadcast only when at most this many rows exist (checked with a
 # count); a period row is a key and two timestamps, so 2M rows stay near 100 MB.
 DEFAULT_BROADCAST_ROWS = 2_000_000
-# An admission is hot when it holds at least this share of the event rows, or
-# at least HOT_MIN_ROWS rows; there can be at most 1 / HOT_SHARE hot admissions.
-HOT_SHARE = 1e-4
-HOT_MIN_ROWS = 1_000_000
+# Tasks that the events of one admission are dealt out to when periods are not broadcast.
+SALTS = 32
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
@@ -40,24 +37,10 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.count() <= max_rows
 
 
-def hot_keys(events: DataFrame, key: str, share: float = HOT_SHARE,
-             min_rows: int = HOT_MIN_ROWS) -> DataFrame:
-    """Keys holding at least ``max(share * rows, min_rows)`` events.
-
-    The per-key counts are partial aggregates, so a hot key is pre-counted in
-    every task before the shuffle.  The result has at most ``1 / share`` rows.
-    """
-    total = events.count()
-    limit = max(total * share, float(min_rows))
-    counts = events.groupBy(key).count()
-    return counts.where(F.col("count") >= F.lit(limit)).select(key)
-
-
 def period_join(periods: DataFrame, events: DataFrame, key: str = "hadm_id",
                 time: str = "charttime", start: str = "admittime", end: str = "intime",
                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                hot_share: float = HOT_SHARE, hot_min_rows: int = HOT_MIN_ROWS,
-                broadcast: bool | None = None) -> DataFrame:
+                broadcast: bool | None = None, salts: int = SALTS) -> DataFrame:
     """Pairs of a period and an event of the same ``key`` with ``start <= time <= end``.
 
     Both ends are included and a NULL time never matches.  Column names other
@@ -70,13 +53,9 @@ def period_join(periods: DataFrame, events: DataFrame, key: str = "hadm_id",
         broadcast = fits_broadcast(periods, max_broadcast_rows)
     if broadcast:
         return events.join(F.broadcast(periods), key).where(in_period)
-    hot = hot_keys(events.select(key), key, hot_share, hot_min_rows)
-    hot_events = events.join(F.broadcast(hot), key, "left_semi")
-    hot_periods = periods.join(F.broadcast(hot), key, "left_semi")
-    cold_events = events.join(F.broadcast(hot), key, "left_anti")
-    hot_part = hot_events.join(F.broadcast(hot_periods), key).where(in_period)
-    cold_part = cold_events.join(periods, key).where(in_period)
-    return hot_part.unionByName(cold_part)
+    dealt = events.withColumn("salt", F.pmod(F.xxhash64(time), F.lit(salts)))
+    repeated = periods.withColumn("salt", F.explode(F.expr(f"sequence(0L, {salts - 1}L)")))
+    return dealt.join(repeated, [key, "salt"]).where(in_period).drop("salt")
 
 
 def join_later_stays(admissions: DataFrame, icustays: DataFrame) -> DataFrame:

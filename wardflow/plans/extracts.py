@@ -20,12 +20,12 @@ Measurements and notes come in two eligibility readings:
     because every later row of it sees a gap of 0 days to its own admission.
 
     Instead of windowing the large joined event rows by patient, the
-    as-written reading aggregates them per admission (earliest stay and
-    first row, as partial aggregates), applies the patient-level windows to
-    that one-row-per-admission table, and joins events a second time only
-    into the periods of first admissions.  Readmissions contribute exactly
-    their first row, taken from the aggregate.  The events are scanned twice
-    but never shuffled by patient.
+    as-written reading stores them once, takes each admission's earliest
+    matched stay by a plain aggregate, and applies the patient-level windows
+    to that one-row-per-admission table.  First admissions then keep their
+    stored rows of that stay, and a first row is looked for only in
+    qualifying readmissions.  The events are scanned once and never shuffled
+    by patient.
 
 The age threshold and the 30-day rule compare two-decimal rounded values,
 and the age filter applies after the flags, so an excluded child admission
@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import dictionary as d
 from wardflow.functions.timecalc import age_years, elapsed_days
-from wardflow.operators.dedupe import dedupe_by_id, dedupe_by_keys
+from wardflow.operators.dedupe import drop_copies
 from wardflow.operators.eligibility import (
     MIN_AGE_YEARS,
     MIN_GAP_DAYS,
@@ -59,6 +59,7 @@ from wardflow.operators.joins import (
     join_cohort,
     period_join,
 )
+from wardflow.sources.snapshots import new_run_folder, read_snapshot, write_snapshot
 
 AS_WRITTEN = "as_written"
 DOCUMENTED = "documented"
@@ -82,26 +83,23 @@ def order_by_admission(df: DataFrame, *within: str) -> DataFrame:
 
 def eligible_periods(admissions: DataFrame, icustays: DataFrame, patients: DataFrame,
                      min_age: float = MIN_AGE_YEARS,
-                     min_gap_days: float = MIN_GAP_DAYS, with_stay: bool = False) -> DataFrame:
+                     min_gap_days: float = MIN_GAP_DAYS) -> DataFrame:
     """Observation periods (hadm_id, admittime, intime) of eligible admissions, documented reading.
 
     One row per first stay (tied first stays give one row each) of a charted
     index admission of an adult, where the stay begins after admission.
-    ``with_stay`` adds the stay's ``icustay_id`` in front, which tells tied
-    first stays apart.
     """
     adms = flag_index_admission(
         admissions.select("hadm_id", "subject_id", "admittime", "has_chartevents_data"),
         min_gap_days)
-    stay_id = ["icustay_id"] if with_stay else []
-    stays = flag_first_stay(icustays.select(*stay_id, "hadm_id", "intime"))
+    stays = flag_first_stay(icustays.select("hadm_id", "intime"))
     flagged = (adms.where(F.col("has_chartevents_data") == 1)
                .join(patients.select("subject_id", "dob"), "subject_id")
                .withColumn("admission_age", age_years("dob", "admittime"))
                .join(stays, "hadm_id")
                .where(F.col("intime") > F.col("admittime")))
     return project_output(eligible_rows(flagged, min_age),
-                          [*stay_id, "hadm_id", "admittime", "intime"])
+                          ["hadm_id", "admittime", "intime"])
 
 
 def deduplicated_period_rows(admissions: DataFrame, icustays: DataFrame, events: DataFrame,
@@ -109,16 +107,15 @@ def deduplicated_period_rows(admissions: DataFrame, icustays: DataFrame, events:
                              min_gap_days: float = MIN_GAP_DAYS) -> DataFrame:
     """Events in the eligible periods with repeated deliveries removed, documented reading.
 
-    ``events`` carry ``row_id``; copies share it and are identical, so they
-    fall into the same periods.  Removing them after the period join, one row
-    per (event, stay), gives the same rows as removing them first, but only
-    the pre-ICU events of eligible admissions are shuffled by id rather than
-    the whole filtered table, and an event keeps one row per tied first stay.
+    ``events`` carry ``row_id``, which copies share.  Events of other
+    admissions go first, so that only the rest is shuffled by id; then the
+    copies go, and what is left is joined with the periods.
     """
-    periods = eligible_periods(admissions, icustays, patients, min_age, min_gap_days,
-                               with_stay=True)
-    joined = period_join(periods, events, broadcast=periods_fit_broadcast(icustays))
-    return dedupe_by_keys(joined, ["row_id", "icustay_id"]).drop("icustay_id")
+    periods = eligible_periods(admissions, icustays, patients, min_age, min_gap_days)
+    small = periods_fit_broadcast(icustays)
+    eligible = periods.select("hadm_id").distinct()
+    unique = drop_copies(events.join(F.broadcast(eligible) if small else eligible, "hadm_id", "left_semi"))
+    return period_join(periods, unique, broadcast=small)
 
 
 def candidate_periods(admissions: DataFrame, icustays: DataFrame,
@@ -172,29 +169,30 @@ def _as_written_admissions(per_admission: DataFrame, periods: DataFrame,
 def _as_written_rows(periods: DataFrame, events: DataFrame, event_fields: tuple[str, ...],
                      nullable_fields: tuple[str, ...], min_age: float,
                      min_gap_days: float, small: bool) -> DataFrame:
-    """Kept candidate rows (hadm_id, admittime, intime, charttime, *event_fields), as written."""
-    period_rows = periods.select("hadm_id", "admittime", "intime")
-    candidates = period_join(period_rows, events, broadcast=small)
-    order_key = []
-    for c in ("intime", "charttime", *event_fields):
-        order_key.extend(_nulls_last(c) if c in nullable_fields else [F.col(c)])
-    first_fields = ["intime", "charttime", *event_fields]
-    per_admission = candidates.groupBy("hadm_id").agg(
-        F.min("intime").alias("first_intime"),
-        F.min(F.struct(*order_key, *[F.col(c).alias(f"k_{c}") for c in first_fields]))
-        .alias("first_row"))
+    """Kept candidate rows (hadm_id, admittime, intime, charttime, *event_fields), as written.
+
+    The candidate rows are written under the checkpoint folder, so that the
+    events are read and joined once for the two looks that follow.
+    """
+    spark = events.sparkSession
+    columns = ["hadm_id", "admittime", "intime", "charttime", *event_fields]
+    joined = period_join(periods.select("hadm_id", "admittime", "intime"), events, broadcast=small)
+    folder = new_run_folder(spark, "period-rows")
+    write_snapshot(joined.select(*columns), folder)
+    candidates = read_snapshot(spark, folder, like=joined.select(*columns))
+    per_admission = candidates.groupBy("hadm_id").agg(F.min("intime").alias("first_intime"))
     admissions = _as_written_admissions(per_admission, periods, min_age)
-    first_admissions = admissions.where(F.col("first_adm")).select("hadm_id", "first_intime")
-    first_periods = (period_rows.join(first_admissions, "hadm_id")
-                     .where(F.col("intime") == F.col("first_intime"))
-                     .drop("first_intime"))
-    whole = period_join(first_periods, events, broadcast=small).select(
-        "hadm_id", "admittime", "intime", "charttime", *event_fields)
-    readmissions = (admissions
-                    .where(~F.col("first_adm") & (F.col("gap_days") >= F.lit(min_gap_days)))
-                    .select("hadm_id", "admittime",
-                            *[F.col(f"first_row.k_{c}").alias(c) for c in first_fields]))
-    return whole.unionByName(readmissions)
+    kept = admissions.where(F.col("first_adm") | (F.col("gap_days") >= F.lit(min_gap_days))) \
+        .select("hadm_id", "first_intime", "first_adm")
+    rows = candidates.join(F.broadcast(kept) if small else kept, "hadm_id") \
+        .where(F.col("intime") == F.col("first_intime"))
+    order = []
+    for c in ("charttime", *event_fields):
+        order.extend(_nulls_last(c) if c in nullable_fields else [F.col(c)])
+    first_rows = (rows.where(~F.col("first_adm")).groupBy("hadm_id")
+                  .agg(F.min(F.struct(*order, F.struct(*columns).alias("row"))).alias("first"))
+                  .select("first.row.*"))
+    return rows.where("first_adm").select(*columns).unionByName(first_rows)
 
 
 def measurement_events(chartevents: DataFrame, allowlist=d.ALLOWLIST,
@@ -221,7 +219,7 @@ def measurement_rows(admissions: DataFrame, icustays: DataFrame, chartevents: Da
     """Kept (admission, stay, event) rows: hadm_id, admittime, intime, charttime, itemid, valuenum.
 
     ``deduplicate`` removes repeated deliveries of events (copies sharing
-    ``row_id``); in the documented reading after the period join.
+    ``row_id``) before the period join.
     """
     small = periods_fit_broadcast(icustays)
     if mode == DOCUMENTED and deduplicate:
@@ -230,7 +228,7 @@ def measurement_rows(admissions: DataFrame, icustays: DataFrame, chartevents: Da
                                         min_gap_days).select(
             "hadm_id", "admittime", "intime", "charttime", "itemid", "valuenum")
     if deduplicate:
-        events = dedupe_by_id(measurement_events(chartevents, allowlist, keep=("row_id",)))
+        events = drop_copies(measurement_events(chartevents, allowlist, keep=("row_id",)))
     else:
         events = measurement_events(chartevents, allowlist)
     if mode == DOCUMENTED:
@@ -273,13 +271,12 @@ def extract_notes(admissions: DataFrame, icustays: DataFrame, noteevents: DataFr
     """Clinical notes charted between admission and first ICU entry of eligible admissions.
 
     Note text passes through unchanged.  ``deduplicate`` removes repeated
-    deliveries of notes (copies sharing ``row_id``); in the documented
-    reading after the period join, so only pre-ICU note texts are shuffled.
+    deliveries of notes (copies sharing ``row_id``) before the period join.
     """
     fields = ("category", "description", "text")
     small = periods_fit_broadcast(icustays)
     if deduplicate and mode != DOCUMENTED:
-        events = dedupe_by_id(note_events(noteevents, keep=("row_id",)))
+        events = drop_copies(note_events(noteevents, keep=("row_id",)))
     else:
         events = note_events(noteevents, keep=("row_id",) if deduplicate else ())
     if mode == DOCUMENTED and deduplicate:
@@ -290,7 +287,7 @@ def extract_notes(admissions: DataFrame, icustays: DataFrame, noteevents: DataFr
         rows = period_join(periods, events, broadcast=small)
     elif mode == AS_WRITTEN:
         periods = candidate_periods(admissions, icustays, patients)
-        rows = _as_written_rows(periods, events, fields, (), min_age, min_gap_days, small)
+        rows = _as_written_rows(periods, events, fields, fields, min_age, min_gap_days, small)
     else:
         raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
     out = project_output(rows, ["hadm_id", "intime", "admittime", ("ne_charttime", "charttime"),

@@ -37,8 +37,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions import dictionary as d
+from wardflow.functions.text import PLACEHOLDER
 from wardflow.functions.timecalc import hours_between, whole_hours
-from wardflow.operators.dedupe import dedupe_by_id
+from wardflow.operators.dedupe import drop_copies
 from wardflow.operators.joins import period_join
 from wardflow.operators.measurements import long_values
 from wardflow.plans.features import grid_partitions
@@ -54,9 +55,6 @@ TRAIN, TEST = "train", "test"
 
 # Text features: hashed word counts weighted by inverse document frequency.
 TEXT_FEATURES = 1 << 18
-MIN_DOC_FREQ = 2
-# De-identification placeholders such as "[**Name 1**]" carry no content.
-PLACEHOLDER = r"\[\*\*.*?\*\*\]"
 WORD_SEPARATORS = r"[^\p{L}\p{N}]+"
 
 
@@ -90,7 +88,7 @@ def note_examples(periods: DataFrame, notes: DataFrame,
     rows = period_join(periods.select("hadm_id", "admittime", "intime"),
                        notes.select("row_id", "hadm_id", "charttime", "category", "text"),
                        broadcast=broadcast)
-    rows = dedupe_by_id(rows.select("row_id", "hadm_id", "charttime", "intime", "category",
+    rows = drop_copies(rows.select("row_id", "hadm_id", "charttime", "intime", "category",
                                     "text"))
     to_icu = hours_between("charttime", "intime")
     return rows.select("row_id", "hadm_id", "charttime", "category", "text",
@@ -164,17 +162,20 @@ def note_pipeline(num_features: int = TEXT_FEATURES, reg_param: float = 0.01,
     """Words of the whole text, hashed term counts, IDF weights, logistic regression."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="clean_text", outputCol="tokens", pattern=WORD_SEPARATORS,
-                       minTokenLength=2, toLowercase=True),
+                       toLowercase=True),
         StopWordsRemover(inputCol="tokens", outputCol="words", locale="en_US"),
         HashingTF(inputCol="words", outputCol="counts", numFeatures=num_features),
-        IDF(inputCol="counts", outputCol="features", minDocFreq=MIN_DOC_FREQ),
+        IDF(inputCol="counts", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                            regParam=reg_param),
     ])
 
 
 def note_inputs(examples: DataFrame) -> DataFrame:
-    """Adds ``clean_text``: the note text without de-identification placeholders."""
+    """Adds ``clean_text``: the note text without de-identification placeholders.
+
+    Placeholders such as "[**Name 1**]" carry no content.
+    """
     return examples.withColumn("clean_text", F.regexp_replace("text", PLACEHOLDER, " "))
 
 

@@ -14,9 +14,9 @@ partition overwrite, which replaces only the partitions a write touches:
     For extracts whose rows each depend on one input row and fixed tables
     (the documented measurement extract, the cohort extract), the rows of a
     new input batch are stored as their own partition, named by the batch.
-    Re-applying a batch replaces its partition with the same rows, so it
-    changes nothing; the snapshot is the union of its batch partitions and
-    equals a full rebuild.
+    The names of applied batches are kept beside the snapshot, and a batch
+    that comes again is skipped; the snapshot is the union of its batch
+    partitions and equals a full rebuild.
 
 The merge reads the partitions it is about to replace, so the new contents
 are first checkpointed to the session's checkpoint folder, cutting the
@@ -36,7 +36,12 @@ BATCH_COLUMN = "batch"
 DEFAULT_KEY_RANGE = 1 << 20
 
 
+# Batch names are stored in a folder that readers of the snapshot skip.
+APPLIED_FOLDER = "_applied_batches"
+
+
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None while no write to it was completed with rows."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -58,27 +63,53 @@ def merge_by_key(batch: DataFrame, path: str, key: str = "row_id",
     incoming = batch.dropDuplicates([key]).withColumn(
         KEY_RANGE_COLUMN, F.floor(F.col(key) / F.lit(key_range)).cast("long"))
     stored = _stored(spark, path)
-    if stored is None:
-        incoming.write.partitionBy(KEY_RANGE_COLUMN).parquet(path)
-        return
-    touched = incoming.select(KEY_RANGE_COLUMN).distinct()
-    kept = (stored.join(touched, KEY_RANGE_COLUMN, "left_semi")
-            .join(incoming.select(key), key, "left_anti"))
-    checkpoint_root(spark)
-    merged = kept.unionByName(incoming.select(*stored.columns)).checkpoint(eager=True)
-    _overwrite_partitions(merged, path, KEY_RANGE_COLUMN)
+    if stored is not None:
+        # A batch touches few ranges; as literals, they prune the partitions to read.
+        touched = [r[0] for r in incoming.select(KEY_RANGE_COLUMN).distinct().collect()]
+        kept = (stored.where(F.col(KEY_RANGE_COLUMN).isin(touched))
+                .join(incoming.select(key), key, "left_anti"))
+        checkpoint_root(spark)
+        incoming = kept.unionByName(incoming.select(*stored.columns)).checkpoint(eager=True)
+    _overwrite_partitions(incoming, path, KEY_RANGE_COLUMN)
+
+
+def _read(spark: SparkSession, path: str, extra: str, like: DataFrame | None) -> DataFrame:
+    stored = _stored(spark, path)
+    if stored is not None:
+        return stored.drop(extra)
+    if like is None:
+        raise ValueError(f"{path} holds no rows yet; pass a frame that has its columns")
+    return spark.createDataFrame([], like.schema)
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The merged table without its key-range partition column."""
-    return spark.read.parquet(path).drop(KEY_RANGE_COLUMN)
+def read_merged(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
+    """The merged table without its key-range partition column.
 
+    While the table has no rows, its columns are those of ``like``.
+    """
+    return _read(spark, path, KEY_RANGE_COLUMN, like)
 
-def refresh_by_batch(rows: DataFrame, path: str, batch_id: str) -> None:
-    """Store ``rows`` as the partition of batch ``batch_id``, replacing an earlier copy of it."""
+
+def refresh_by_batch(rows: DataFrame, path: str, batch_id: str) -> bool:
+    """Store ``rows`` as the partition of batch ``batch_id``, unless that batch was applied before.
+
+    Returns whether the batch was applied now.  The name is noted after the
+    rows are in place: a batch stopped in between is applied again and then
+    replaces its own partition.
+    """
+    spark = rows.sparkSession
+    names = f"{path}/{APPLIED_FOLDER}"
+    applied = _stored(spark, names)
+    if applied is not None and not applied.where(F.col(BATCH_COLUMN) == batch_id).isEmpty():
+        return False
     _overwrite_partitions(rows.withColumn(BATCH_COLUMN, F.lit(batch_id)), path, BATCH_COLUMN)
+    spark.range(1).select(F.lit(batch_id).alias(BATCH_COLUMN)).write.mode("append").parquet(names)
+    return True
 
 
-def read_refreshed(spark: SparkSession, path: str) -> DataFrame:
-    """The refreshed snapshot without its batch partition column."""
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+def read_refreshed(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
+    """The refreshed snapshot without its batch partition column.
+
+    While the snapshot has no rows, its columns are those of ``like``.
+    """
+    return _read(spark, path, BATCH_COLUMN, like)

@@ -1,26 +1,14 @@
 """Reference SQL of the reports, features and audits, for checking them on DuckDB.
 
 Each constant is one query over tables named like the inputs that returns
-what the job of the same name returns.  Queries over an extract embed that
-extract's reference query.  The test suite runs them; the library never does.
+what the job of the same name returns.  Queries over an extract read it as a
+table named like its job.  The test suite runs them; the library never does.
 """
 
 from wardflow.operators.reference_sql import ALLOWLIST_SQL, VAR_ID_CASE_SQL, days, years
-from wardflow.plans.reference_sql import (
-    PRE_ICU_MEASUREMENTS_AS_WRITTEN_SQL,
-    PRE_ICU_MEASUREMENTS_DOCUMENTED_SQL,
-    PRE_ICU_NOTES_AS_WRITTEN_SQL,
-    PRE_ICU_NOTES_DOCUMENTED_SQL,
-)
 
-
-def _unordered(sql: str) -> str:
-    """An extract's reference query without its final ORDER BY, for use as a subquery."""
-    return sql.rsplit("ORDER BY", 1)[0]
-
-
-MEASUREMENTS_DOC = _unordered(PRE_ICU_MEASUREMENTS_DOCUMENTED_SQL)
-NOTES_DOC = _unordered(PRE_ICU_NOTES_DOCUMENTED_SQL)
+MEASUREMENTS_DOC = "FROM extract_measurements_documented"
+NOTES_DOC = "FROM extract_notes_documented"
 
 # Candidate rows of the documented measurement extract before the range check.
 DOCUMENTED_ROWS_SQL = f"""
@@ -315,7 +303,7 @@ walk AS (
 SELECT hadm_id, subject_id, anchor AS anchor_hadm_id, is_index FROM walk"""
 
 COMPARE_EXTRACT_MODES_SQL = f"""
-WITH a AS (SELECT hadm_id, count(*) AS n FROM ({_unordered(PRE_ICU_MEASUREMENTS_AS_WRITTEN_SQL)})
+WITH a AS (SELECT hadm_id, count(*) AS n FROM extract_measurements
            GROUP BY hadm_id),
 d AS (SELECT hadm_id, count(*) AS n FROM ({MEASUREMENTS_DOC}) GROUP BY hadm_id)
 SELECT coalesce(a.hadm_id, d.hadm_id) AS hadm_id, coalesce(a.n, 0) AS rows_as_written,
@@ -324,7 +312,7 @@ FROM a FULL OUTER JOIN d ON a.hadm_id = d.hadm_id
 WHERE coalesce(a.n, 0) <> coalesce(d.n, 0)"""
 
 COHORT_LIST_FROM_NOTES_SQL = f"""
-SELECT DISTINCT hadm_id FROM ({_unordered(PRE_ICU_NOTES_AS_WRITTEN_SQL)})"""
+SELECT DISTINCT hadm_id FROM extract_notes"""
 
 PATIENT_GENDER_CLEAN_SQL = """
 SELECT subject_id, gender AS gender_raw,

@@ -18,7 +18,7 @@ from wardflow.functions.timecalc import (
     minutes_between,
     whole_hours,
 )
-from wardflow.operators.dedupe import dedupe_by_id
+from wardflow.operators.dedupe import drop_copies
 from wardflow.operators.eligibility import admission_age
 
 
@@ -63,9 +63,10 @@ def input_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
         if name in parents:
             col, parent, parent_col = parents[name]
             keys = tables[parent].select(F.col(parent_col).alias(col)).distinct()
-            orphans = (df.select(col).where(F.col(col).isNotNull())
+            # Counted per id first, so an id with very many rows is one row in the join.
+            orphans = (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
                        .join(keys, col, "left_anti")
-                       .agg(F.count(F.lit(1)).alias("orphan_rows")))
+                       .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows")))
         else:
             orphans = df.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("orphan_rows"))
         parts.append(_one_row_report(name, counts, distinct_rows, orphans))
@@ -155,7 +156,7 @@ def storage_delay_profile(chartevents: DataFrame, late_minutes: float = 60.0) ->
     # The delay is computed before the shuffle, so each row moves as id, code and delay.
     timed = chartevents.where(F.col("charttime").isNotNull() & F.col("storetime").isNotNull()) \
         .select("row_id", "itemid", minutes_between("charttime", "storetime").alias("delay"))
-    rows = dedupe_by_id(timed).select("itemid", "delay")
+    rows = drop_copies(timed).select("itemid", "delay")
     return rows.groupBy("itemid").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("delay") > late_minutes, 1)).alias("late_rows"),
@@ -167,7 +168,7 @@ def caregiver_activity(chartevents: DataFrame, noteevents: DataFrame) -> DataFra
     """Per caregiver: chart events and notes recorded, and admissions touched."""
     # Copies are identical, so deduplicating only the needed columns is the same.
     def recorded(df: DataFrame) -> DataFrame:
-        return dedupe_by_id(df.select("row_id", "cgid", "hadm_id")
+        return drop_copies(df.select("row_id", "cgid", "hadm_id")
                             .where(F.col("cgid").isNotNull()))
 
     charts = recorded(chartevents).select("cgid", "hadm_id", F.lit(1).alias("is_chart"),

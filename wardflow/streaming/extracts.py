@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from wardflow.functions import dictionary as d
 from wardflow.operators.filters import item_allowlist, valid_chart_events, valid_notes
+from wardflow.operators.joins import period_join
 from wardflow.plans import extracts as ex
 from wardflow.sources.schemas import CHARTEVENTS, NOTEEVENTS
 
@@ -60,12 +61,9 @@ def measurement_rows_stream(events: DataFrame, admissions: DataFrame, icustays:
                             patients: DataFrame, rules=d.RULES) -> DataFrame:
     """Documented extract rows of a chart-event stream, in wide form."""
     periods = ex.eligible_periods(admissions, icustays, patients)
-    if not ex.periods_fit_broadcast(icustays):
-        raise ValueError("the observation periods are too large to hold fixed in every task")
     kept = item_allowlist(valid_chart_events(events)) \
         .select("hadm_id", "charttime", "itemid", "valuenum")
-    rows = kept.join(F.broadcast(periods), "hadm_id") \
-        .where(F.col("charttime").between(F.col("admittime"), F.col("intime")))
+    rows = period_join(periods, kept, broadcast=ex.periods_fit_broadcast(icustays))
     classified = rows.select("hadm_id", "charttime", "valuenum",
                              d.var_id("itemid", "valuenum", rules).alias("var_id"))
     return classified.select("hadm_id", F.col("charttime").alias("ce_charttime"),
@@ -76,11 +74,8 @@ def note_rows_stream(notes: DataFrame, admissions: DataFrame, icustays: DataFram
                      patients: DataFrame) -> DataFrame:
     """Documented extract rows of a note stream."""
     periods = ex.eligible_periods(admissions, icustays, patients)
-    if not ex.periods_fit_broadcast(icustays):
-        raise ValueError("the observation periods are too large to hold fixed in every task")
     kept = valid_notes(notes).select("hadm_id", "charttime", "category", "description", "text")
-    rows = kept.join(F.broadcast(periods), "hadm_id") \
-        .where(F.col("charttime").between(F.col("admittime"), F.col("intime")))
+    rows = period_join(periods, kept, broadcast=ex.periods_fit_broadcast(icustays))
     return rows.select("hadm_id", "intime", "admittime", F.col("charttime").alias("ne_charttime"),
                        "category", "description", "text")
 
