@@ -35,7 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of ids; direction, order and repeats don't matter,
     and links with a null end or from an id to itself are ignored.
     """
-    links = links.toDF("a", "b").filter("a != b").distinct()
+    # Stored first, as each round reads the links several times.
+    links = stored(links.toDF("a", "b").filter("a != b").distinct(), "links")
     state = None
     while True:
         links = stored(_small_star(_large_star(links).distinct()).distinct(), "components")
