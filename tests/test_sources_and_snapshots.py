@@ -60,3 +60,23 @@ def test_rebuild_overwrites_rather_than_appends(spark):
     df = spark.range(10).withColumnRenamed("id", "hadm_id")
     rebuild_snapshot(spark, df, "overwrite_check", ["hadm_id"])
     assert rebuild_snapshot(spark, df, "overwrite_check", ["hadm_id"]).count() == 10
+
+
+@pytest.mark.parametrize("bad", [lambda df: df.drop("valuenum"),
+                                 lambda df: df.withColumn("valuenum", F.col("valuenum").cast("string"))])
+@pytest.mark.parametrize("first", [True, False])
+def test_a_part_file_that_departs_from_the_schema_fails(spark, sf0001, tmp_path, bad, first):
+    events = spark.read.parquet(table_path(sf0001, "chartevents")).limit(50).coalesce(1)
+    for part, rows in (("a", bad(events) if first else events), ("b", events if first else bad(events))):
+        rows.write.parquet(f"{tmp_path}/{part}")
+        (written,) = (tmp_path / part).glob("part-*.parquet")
+        (tmp_path / "table").mkdir(exist_ok=True)
+        written.rename(tmp_path / "table" / f"part-{part}.parquet")
+    with pytest.raises(SchemaMismatch, match="valuenum"):
+        read_table(spark, "chartevents", str(tmp_path / "table"))
+
+
+def test_a_folder_of_good_parts_is_read_whole(spark, sf0001, tmp_path):
+    events = spark.read.parquet(table_path(sf0001, "chartevents"))
+    events.repartition(3).write.parquet(f"{tmp_path}/table")
+    assert read_table(spark, "chartevents", f"{tmp_path}/table").count() == events.count()

@@ -94,3 +94,38 @@ def test_merge_after_a_stopped_first_merge(spark):
     refresh.merge_by_key(rows.where("row_id < 5").withColumn("value", F.lit(-1)), path, key_range=1000)
     got = refresh.read_merged(spark, path)
     assert got.count() == 5000 and got.where("value = -1").count() == 5
+
+
+def _nearest_controls(spark, folder):
+    """The match of each case by comparing it with every control."""
+    adm, stays, pats = jobs._tables(spark, folder, "admissions", "icustays", "patients")
+    gender = {r.subject_id: (r.gender or "").strip().upper() for r in pats.collect()}
+    flags = {r.hadm_id: r.include_adm for r in jobs.flag_index_admission(spark, folder).collect()}
+    ages = {r.hadm_id: r.admission_age for r in jobs.admission_age(spark, folder).collect()}
+    stayed = {r.hadm_id for r in stays.collect()}
+    cases = {r.hadm_id for r in jobs.eligibility_audit(spark, folder).where("eligible").collect()}
+    rows = [r for r in adm.collect() if r.has_chartevents_data == 1 and flags[r.hadm_id] and ages.get(r.hadm_id, 0) >= 15]
+    want = set()
+    for case in (r for r in rows if r.hadm_id in cases):
+        near = [(round(abs(ages[r.hadm_id] - ages[case.hadm_id]), 2), r.hadm_id) for r in rows
+                if r.hadm_id not in stayed and r.subject_id != case.subject_id
+                and r.admission_type == case.admission_type and gender[r.subject_id] == gender[case.subject_id] != ""]
+        gap, control = min(near, default=(None, None))
+        want.add((case.hadm_id, control, gap))
+    return want
+
+
+def test_matched_controls_are_the_nearest(spark, sf001):
+    rows = jobs.match_non_icu_controls(spark, sf001).collect()
+    assert len(rows) == len({r.hadm_id for r in rows}) > 100
+    assert {tuple(r) for r in rows} == _nearest_controls(spark, sf001)
+
+
+def test_own_admissions_are_never_controls(spark):
+    """All but one control near in age belong to the case's own patient."""
+    day = timedelta(days=40)
+    adms = [admission(i, 1, T + i * day) for i in range(6)] + [admission(50, 2, T + 90 * day), admission(51, 3, T)]
+    stays = [stay(1, 3, T + 3 * day + hours(1))]
+    table = Tables(spark, [patient(1), patient(2), patient(3, gender="F")], adms, stays)
+    rows = studies.match_non_icu_controls(table.admissions, table.icustays, table.patients).collect()
+    assert [(r.hadm_id, r.control_hadm_id) for r in rows] == [(3, 50)]

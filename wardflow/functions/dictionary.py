@@ -45,18 +45,6 @@ class Rule:
     checked: bool = False
     transform: str = NO_CHANGE
 
-    def accepts(self, value: Column) -> Column:
-        if not self.checked:
-            return F.lit(True)
-        test = F.lit(True)
-        if self.low is not None:
-            test = test & (value > F.lit(self.low))
-        if self.high is not None:
-            test = test & ((value <= F.lit(self.high)) if self.high_inclusive
-                           else (value < F.lit(self.high)))
-        # A NULL value fails every checked rule.
-        return value.isNotNull() & test
-
 
 def _checked(var_id, column, codes, low, high, high_inclusive=False, transform=NO_CHANGE):
     return Rule(var_id, column, codes, low, high, high_inclusive, True, transform)

@@ -138,6 +138,11 @@ def time_to_icu_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.time_to_icu_entry(*_tables(spark, data_dir, "admissions", "icustays", "patients"))
 
 
+def match_non_icu_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each eligible ICU admission the most similar one that never reached the ICU."""
+    return studies.match_non_icu_controls(*_tables(spark, data_dir, "admissions", "icustays", "patients"))
+
+
 def icu_prediction_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-ICU notes with the latest measurements at that time and the hours left."""
     return studies.icu_prediction_examples(*_tables(spark, data_dir, "admissions", "icustays",

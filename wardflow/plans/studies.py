@@ -1,8 +1,8 @@
 """Working sets for studies on the extracts.
 
 A flow diagram of the eligibility rules, a survival table of time until ICU
-entry, note examples with the measurements known at the time, and the whole
-study rebuilt between named tables.
+entry, matched admissions that never reached the ICU, note examples with the
+measurements known at the time, and the whole study rebuilt between named tables.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from wardflow.operators.dedupe import drop_copies
 from wardflow.operators.eligibility import MIN_AGE_YEARS, flag_index_admission
 from wardflow.operators.joins import period_join
 from wardflow.plans import extracts as ex
+from wardflow.plans.reports import clean_gender
 from wardflow.sources.snapshots import new_run_folder
 
 RULES = ("all", "charted", "later_stay", "index_admission", "first_stay", "adult", "measurements",
@@ -145,3 +146,62 @@ def rebuild_study_tables(spark: SparkSession, source: str, target: str) -> DataF
     together = per_table[0].unionByName(per_table[1], True).unionByName(per_table[2], True)
     return together.groupBy("hadm_id").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def match_non_icu_controls(admissions: DataFrame, icustays: DataFrame, patients: DataFrame) -> DataFrame:
+    """For each eligible ICU admission the admission nearest in age that never reached the ICU.
+
+    Controls are charted index admissions of adults without any stay; a match
+    is of another patient, with the same admission type and cleaned gender.
+    Equal age gaps go to the smallest ``hadm_id``.  Columns: hadm_id,
+    control_hadm_id, age_gap; the last two are NULL without a match.
+
+    Ages have two decimal places, so each type and gender has a bounded number
+    of age levels however many admissions there are.  Controls are reduced to
+    these levels first, and only levels are put in order.
+    """
+    group = ["admission_type", "gender"]
+    people = patients.select("subject_id", "dob", clean_gender(F.col("gender")).alias("gender"))
+    judged = (flag_index_admission(admissions.select("hadm_id", "subject_id", "admittime", "admission_type",
+                                                     "has_chartevents_data"))
+              .where((F.col("has_chartevents_data") == 1) & F.col("include_adm"))
+              .join(people, "subject_id").withColumn("years", age_years("dob", "admittime"))
+              .where(F.col("years") >= MIN_AGE_YEARS)
+              .select("hadm_id", "subject_id", *group, F.round(F.col("years") * 100).cast("long").alias("age")))
+    cases = judged.join(ex.eligible_periods(admissions, icustays, patients).select("hadm_id").distinct(), "hadm_id")
+    controls = judged.join(icustays.select("hadm_id"), "hadm_id", "left_anti").dropna(subset=group)
+
+    # The best control of each level, and the best one of another patient.
+    per_patient = controls.groupBy(*group, "age", "subject_id").agg(F.min("hadm_id").alias("hadm_id"))
+    found = F.sort_array(F.collect_list(F.struct("hadm_id", "subject_id")))
+    place = F.row_number().over(Window.partitionBy(*group, "age").orderBy("hadm_id"))
+    levels = (per_patient.withColumn("place", place).where("place <= 2")
+              .groupBy(*group, "age").agg(found.alias("best")))
+    level = F.struct("age", "best")
+    wanted = cases.select(*group, "age").distinct()
+    together = levels.unionByName(wanted, allowMissingColumns=True)
+    # From a case's age, look both ways.  If the next level has nobody but the case's own
+    # patient, so may those behind it: then the next level of anybody else counts.
+    for name, direction in (("below", F.asc), ("above", F.desc)):
+        ordered = Window.partitionBy(*group).orderBy(direction("age"), F.col("best").isNull())
+        only = F.when(F.size("best") == 1, F.col("best")[0]["subject_id"])
+        levels_so_far = F.last(F.when(F.col("best").isNotNull(), level), ignorenulls=True)
+        before = levels_so_far.over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+        together = together.withColumn("before", before).withColumn("only", only)
+        other = F.when(F.col("best").isNotNull() & ~F.coalesce(
+            (F.size("before.best") == 1) & (F.col("before.best")[0]["subject_id"] == F.col("only")), F.lit(False)),
+            F.col("before"))
+        together = (together.withColumn(name, levels_so_far.over(ordered))
+                    .withColumn(f"{name}_other", F.last(other, ignorenulls=True).over(ordered)).drop("before", "only"))
+    sides = ["below", "below_other", "above", "above_other"]
+    looked_up = together.where("best is null").select(*group, "age", F.array(*sides).alias("near"))
+
+    def best_of(side):
+        other = F.filter(side["best"], lambda c: c["subject_id"] != F.col("subject_id"))
+        return F.when(F.size(other) > 0, F.struct(F.abs(side["age"] - F.col("age")).alias("gap"),
+                                                  F.get(other, F.lit(0))["hadm_id"].alias("control")))
+
+    match = F.array_min(F.filter(F.transform("near", best_of), lambda m: m.isNotNull()))
+    return (cases.join(looked_up, [*group, "age"], "left").withColumn("match", match)
+            .select("hadm_id", F.col("match.control").alias("control_hadm_id"),
+                    (F.col("match.gap") / 100).alias("age_gap")))

@@ -8,9 +8,9 @@ from wardflow.sources.snapshots import (
     snapshot_path,
     write_snapshot,
 )
-from wardflow.sources.tables import Inputs, SchemaMismatch, load_inputs, read_table, table_path
+from wardflow.sources.tables import SchemaMismatch, read_table, table_path
 
 __all__ = [
-    "TABLE_SCHEMAS", "Inputs", "SchemaMismatch", "load_inputs", "read_table", "table_path",
+    "TABLE_SCHEMAS", "SchemaMismatch", "read_table", "table_path",
     "checkpoint_root", "read_snapshot", "rebuild_snapshot", "snapshot_path", "write_snapshot",
 ]

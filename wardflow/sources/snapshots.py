@@ -37,13 +37,16 @@ def snapshot_path(spark: SparkSession, name: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one.  Only when it is
-    unset (a local session) is a folder under the warehouse chosen and set.
+    Uses ``spark.checkpoint.dir`` when the cluster names one.  Only a local
+    session may leave it unset; a folder under the warehouse is then chosen and
+    set.  On a cluster that folder might be on each machine's own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"{snapshot_root(spark)}/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -1,18 +1,23 @@
 """Reading the raw tables with their declared types.
 
-``read_table`` checks the file's own schema (a footer read on the driver,
-no data scan) against the declared one before any row is read, so a file
-that lost a column or changed a type fails the job instead of quietly
-yielding NULLs.  The scan then projects the declared columns in declared
-order; Catalyst still prunes columns and pushes filters into the reader.
+``read_table`` checks the footer of every part file against the declared
+schema before any row is read, so a part that lost a column or changed a type
+fails the job instead of quietly yielding NULLs.  A table in one file is checked
+on the driver, a folder of many in a distributed job.  The scan then uses the
+declared schema; Catalyst still prunes columns and pushes filters into the
+reader.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardflow.sources.schemas import TABLE_SCHEMAS
@@ -43,6 +48,34 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+def _footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's schema as JSON; null where only Spark can open the store."""
+    for batch in batches:
+        schemas = []
+        for path in batch.column(0).to_pylist():
+            try:
+                store, inner = fs.FileSystem.from_uri(path)
+            except pa.ArrowInvalid:
+                schemas.append(None)
+                continue
+            with store.open_input_file(inner) as file:
+                schemas.append(from_arrow_schema(parquet.read_schema(file), True).json())
+        yield pa.record_batch([batch.column(0), pa.array(schemas, pa.string())], ["path", "schema"])
+
+
+def part_schemas(stored: DataFrame) -> list[tuple[str, StructType]]:
+    """A file of each schema that occurs among the part files of a Parquet table."""
+    spark, files = stored.sparkSession, stored.inputFiles()
+    if len(files) < 2:
+        return [(path, stored.schema) for path in files]
+    found = (spark.createDataFrame([(path,) for path in files], "path string").repartition(len(files) // 50 + 1)
+             .mapInArrow(_footers, "path string, schema string"))
+    known = found.where("schema is not null").groupBy("schema").agg(F.min("path").alias("path")).collect()
+    unread = len(files) if not known else 0
+    return [(row["path"], StructType.fromJson(json.loads(row["schema"]))) for row in known] + [
+        (path, spark.read.parquet(path).schema) for path in files[:unread]]
+
+
 def read_table(spark: SparkSession, name: str, location: str,
                schema: StructType | None = None) -> DataFrame:
     """Read one input table at ``location`` with its declared schema.
@@ -52,26 +85,9 @@ def read_table(spark: SparkSession, name: str, location: str,
     declared = schema if schema is not None else TABLE_SCHEMAS[name]
     stored = spark.read.parquet(location)
     check_schema(stored.schema, declared, f"{name} at {location}")
-    return stored.select(*[F.col(f.name) for f in declared.fields])
-
-
-@dataclass(frozen=True)
-class Inputs:
-    """The six inputs of the extracts, each a lazily scanned DataFrame."""
-
-    patients: DataFrame
-    admissions: DataFrame
-    icustays: DataFrame
-    chartevents: DataFrame
-    noteevents: DataFrame
-    notes_all_adms: DataFrame
-
-
-def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """Open every input table stored under ``data_dir`` (nothing is scanned yet)."""
-    tables = {name: read_table(spark, name, table_path(data_dir, name))
-              for name in TABLE_SCHEMAS}
-    return Inputs(**tables)
+    for path, found in part_schemas(stored):
+        check_schema(found, declared, f"{name} at {path}")
+    return spark.read.schema(declared).parquet(location)
 
 
 def read_named(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
