@@ -190,8 +190,8 @@ def fit_on_corpus(spark: SparkSession, documents: DataFrame, data_dir: str) -> T
 
 def reject_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """``documents`` without the rows that score ``threshold`` or more."""
-    row = documents.select(F.struct(*documents.columns).alias("row"), F.col("text"))
-    return model.score(row).filter(F.col("score") < threshold).select("row.*")
+    column = "score_of_" + "_".join(documents.columns)  # no column has this name
+    return model.score(documents, column).filter(F.col(column) < threshold).drop(column)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
