@@ -44,14 +44,14 @@ def variable_coverage(rows: DataFrame, rules=d.RULES) -> DataFrame:
     """How often each of the 32 variables is filled, over rows and over admissions."""
     spark = rows.sparkSession
     long = measurements_long(rows, rules)
-    filled = long.groupBy("variable").agg(F.count(F.lit(1)).alias("filled_rows"))
-    adms = (long.select("variable", "hadm_id").distinct()
-            .groupBy("variable").agg(F.count(F.lit(1)).alias("admissions")))
+    # Counted per admission first, so one pass gives both the rows and the admissions.
+    filled = (long.groupBy("variable", "hadm_id").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("variable").agg(F.sum("n").alias("filled_rows"), F.count(F.lit(1)).alias("admissions")))
     total = rows.select("hadm_id").distinct().count()
     names = spark.createDataFrame([(n, i) for i, n in enumerate(d.VARIABLE_NAMES)],
                                   "variable string, position int")
     share = F.col("admissions") / F.lit(float(total)) if total else F.lit(0.0)
-    return (names.join(filled, "variable", "left").join(adms, "variable", "left")
+    return (names.join(filled, "variable", "left")
             .select("variable",
                     F.coalesce(F.col("filled_rows"), F.lit(0)).cast("bigint").alias("filled_rows"),
                     F.coalesce(F.col("admissions"), F.lit(0)).cast("bigint").alias("admissions"),

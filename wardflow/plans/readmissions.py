@@ -1,15 +1,9 @@
 """Readmission structure: outcome chains and index admissions with an anchored washout.
 
 ``readmission_chains`` needs only ordered windows.  The anchored washout is
-sequential by nature (whether an admission is an index admission depends on
-which earlier ones were), so it is solved as reachability along a pointer:
-every admission points to the first later admission of the patient at least
-30 days (after rounding) after it, found with a range-framed window, and
-the index admissions are exactly those reachable from each patient's first
-admission.  Reachability is computed by pointer doubling: each round joins
-the pointer table with itself, so a chain of L index admissions takes about
-log2(L) rounds of joins over the admission table, and no patient's
-admissions are ever gathered into one task.
+sequential by nature: whether an admission is an index admission depends on
+which earlier ones were.  So each patient's admissions, a few dozen at most, are
+brought into order and walked through once, patients in parallel.
 """
 
 from __future__ import annotations
@@ -19,7 +13,6 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.timecalc import MICROS_PER_HUNDREDTH_DAY, micros_between
 from wardflow.operators.eligibility import MIN_GAP_DAYS, readmission_gap
-from wardflow.sources.snapshots import checkpoint_root
 
 
 def min_gap_micros(min_gap_days: float = MIN_GAP_DAYS) -> int:
@@ -47,11 +40,6 @@ def readmission_chains(admissions: DataFrame, min_gap_days: float = MIN_GAP_DAYS
         F.count(F.lit(1)).over(in_chain).cast("int").alias("chain_length"))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def index_admissions_anchored(admissions: DataFrame,
                               min_gap_days: float = MIN_GAP_DAYS) -> DataFrame:
     """Index admissions when the washout runs from the last index admission.
@@ -59,33 +47,19 @@ def index_admissions_anchored(admissions: DataFrame,
     Returns hadm_id, subject_id, anchor_hadm_id (the index admission each one
     falls under, itself when index) and is_index.
     """
-    adm = admissions.select("hadm_id", "subject_id", "admittime",
-                            _epoch_micros("admittime").alias("t"))
-    later = Window.partitionBy("subject_id").orderBy("t") \
-        .rangeBetween(min_gap_micros(min_gap_days), Window.unboundedFollowing)
-    in_order = Window.partitionBy("subject_id").orderBy("admittime", "hadm_id")
-    pointers = adm.select(
-        "hadm_id", "subject_id", "admittime",
-        F.min(F.struct("t", "hadm_id")).over(later)["hadm_id"].alias("nxt"),
-        (F.row_number().over(in_order) == 1).alias("is_first"))
-    pointers = _checkpointed(pointers)
-
-    reached = pointers.where("is_first").select("hadm_id")
-    jump = pointers.select("hadm_id", "nxt").where(F.col("nxt").isNotNull())
-    while True:
-        step = (reached.join(jump, "hadm_id").select(F.col("nxt").alias("hadm_id")))
-        reached = _checkpointed(reached.unionByName(step).distinct())
-        doubled = (jump.alias("a").join(jump.alias("b"), F.col("a.nxt") == F.col("b.hadm_id"))
-                   .select(F.col("a.hadm_id").alias("hadm_id"), F.col("b.nxt").alias("nxt")))
-        jump = _checkpointed(doubled)
-        if jump.isEmpty():
-            break
-
-    flagged = (pointers.join(reached.withColumn("is_index", F.lit(True)), "hadm_id", "left")
-               .withColumn("is_index", F.coalesce(F.col("is_index"), F.lit(False))))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return flagged.select(
-        "hadm_id", "subject_id",
-        F.last(F.when(F.col("is_index"), F.col("hadm_id")), ignorenulls=True)
-        .over(so_far).alias("anchor_hadm_id"),
-        "is_index")
+    visits = (admissions.select("subject_id", F.struct(_epoch_micros("admittime").alias("t"), "hadm_id").alias("visit"))
+              .groupBy("subject_id").agg(F.sort_array(F.collect_list("visit")).alias("visits")))
+    none = F.lit(None).cast("long")
+    start = F.struct(none.alias("t"), none.alias("anchor"),
+                     F.array().cast("array<struct<hadm_id:bigint,anchor:bigint>>").alias("seen"))
+
+    def step(state, visit):
+        index = state["t"].isNull() | (visit["t"] - state["t"] >= min_gap_micros(min_gap_days))
+        anchor = F.when(index, visit["hadm_id"]).otherwise(state["anchor"])
+        seen = F.struct(visit["hadm_id"].alias("hadm_id"), anchor.alias("anchor"))
+        return F.struct(F.when(index, visit["t"]).otherwise(state["t"]).alias("t"), anchor.alias("anchor"),
+                        F.concat(state["seen"], F.array(seen)).alias("seen"))
+
+    walked = visits.select("subject_id", F.explode(F.aggregate("visits", start, step)["seen"]).alias("at"))
+    return walked.select("at.hadm_id", "subject_id", F.col("at.anchor").alias("anchor_hadm_id"),
+                         (F.col("at.hadm_id") == F.col("at.anchor")).alias("is_index"))

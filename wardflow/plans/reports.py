@@ -216,19 +216,17 @@ def notes_before_icu_by_hour(notes_extract: DataFrame) -> DataFrame:
     """Pre-ICU notes by whole hours before ICU entry: notes and admissions per hour."""
     rows = notes_extract.select("hadm_id",
                                 whole_hours("ne_charttime", "intime").alias("hours_before"))
-    adms = (rows.select("hours_before", "hadm_id").distinct()
-            .groupBy("hours_before").agg(F.count(F.lit(1)).alias("admissions")))
-    notes = rows.groupBy("hours_before").agg(F.count(F.lit(1)).alias("notes"))
-    return notes.join(adms, "hours_before").select("hours_before", "notes", "admissions")
+    return (rows.groupBy("hours_before", "hadm_id").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("hours_before").agg(F.sum("n").alias("notes"), F.count(F.lit(1)).alias("admissions")))
 
 
 def pre_icu_note_category_counts(notes_extract: DataFrame) -> DataFrame:
     """Per note category as spelled: notes, admissions and mean text length in characters."""
-    counts = notes_extract.groupBy("category").agg(
-        F.count(F.lit(1)).alias("notes"), F.avg(F.length("text")).alias("mean_chars"))
-    adms = (notes_extract.select("category", "hadm_id").distinct()
-            .groupBy("category").agg(F.count(F.lit(1)).alias("admissions")))
-    return counts.join(adms, "category").select("category", "notes", "admissions", "mean_chars")
+    per_admission = notes_extract.groupBy("category", "hadm_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("text").alias("texts"), F.sum(F.length("text")).alias("chars"))
+    return per_admission.groupBy("category").agg(
+        F.sum("n").alias("notes"), F.count(F.lit(1)).alias("admissions"),
+        (F.sum("chars") / F.sum("texts")).alias("mean_chars"))
 
 
 def note_text_stats(notes_extract: DataFrame) -> DataFrame:
