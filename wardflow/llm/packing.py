@@ -32,7 +32,7 @@ END_OF_DOCUMENT = 1
 #: Tokens that wait in the pool of a task before packing starts.
 POOL_TOKENS = 1 << 22
 #: Words, and parts of words, whose ids a process remembers: the first ones, so mostly common ones.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 200_000
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()),

@@ -12,6 +12,8 @@ most ``TRAINING_ROWS`` of them; every document is then scored on its whole text.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from math import log
 from typing import NamedTuple
 
@@ -21,7 +23,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from wardflow.llm.tables import read_corpus_table, stored
 
@@ -99,17 +100,26 @@ def _measured(text: Column, lexicon: Lexicon) -> Column:
     return array_to_vector(measure(text))
 
 
-@F.arrow_udf(ArrayType(StringType()))
-def _entries(texts: pa.Array) -> pa.Array:
-    return pa.array([sorted({part for word in WORD.findall((text.as_py() or "").lower())
-                             for part in beginnings(word)}) for text in texts], pa.list_(pa.string()))
+def _counted_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Possible entries with the toxic and all texts that they occur in, by small lots of texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 100):
+            toxic, seen = Counter(), Counter()
+            for label, text in zip(*batch.slice(start, 100).columns):
+                words = set(WORD.findall((text.as_py() or "").lower()))
+                parts = {part for word in words for part in beginnings(word)}
+                seen.update(parts)
+                if label.as_py():
+                    toxic.update(parts)
+            yield pa.record_batch([pa.array(seen, pa.string()), pa.array([toxic[part] for part in seen], pa.int64()),
+                                   pa.array(seen.values(), pa.int64())], ["word", "t", "c"])
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
     """The word beginnings that mark toxic documents, from rows with ``text`` and ``toxic``."""
     n, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
-    counts = (labelled.select("toxic", F.explode(_entries("text")).alias("word"))
-              .groupBy("word").agg(F.sum("toxic").alias("t"), F.count("*").alias("c")))
+    counts = (labelled.select("toxic", "text").mapInArrow(_counted_entries, "word string, t long, c long")
+              .groupBy("word").agg(F.sum("t").alias("t"), F.sum("c").alias("c")))
     cell = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
     t, clean = F.col("t"), F.col("c") - F.col("t")
     ratio = 2 * (cell(t, F.col("c") * toxic / n) + cell(clean, F.col("c") * (n - toxic) / n)
