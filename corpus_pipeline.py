@@ -43,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of documents with their token ids, by sequence and offset."""
-    return pack_documents(docs, default_tokenizer())
+    return pack_documents(docs, default_tokenizer(), share_words=False)  # workers also run other stages
 
 
 STAGES = [

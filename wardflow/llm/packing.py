@@ -216,18 +216,20 @@ class Packer:
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
-                   with_ids: bool = True) -> DataFrame:
+                   with_ids: bool = True, share_words: bool = True) -> DataFrame:
     """Pieces of documents by sequence and offset, covering every token exactly once.
 
     A document's tokens are those of its whole text and one end id, so a missing
     or empty text has just that id.  Sequences have ``capacity`` tokens, except
     those with what each task has left, whose lengths are powers of two.
     Sequence ids differ between tasks.  Repeated rows are packed separately.
-    ``ids`` is null unless ``with_ids``.
+    ``ids`` is null unless ``with_ids``.  With ``share_words``, the tasks of a
+    worker process share the words it remembers, which saves time but keeps their
+    memory for as long as the process lives.
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer = (word_tokenizer if share_words else WordTokenizer)(tokenizer_path)
         packer = Packer(capacity, TaskContext.get().partitionId() << 33, with_ids)
         end = np.array([END_OF_DOCUMENT], "<u4")
         for batch in batches:
