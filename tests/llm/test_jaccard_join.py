@@ -87,6 +87,16 @@ def test_repeated_ids_with_other_texts(spark):
         map(str, [(1, 2, 1), (1, 2, 1), (2, 2, 1), (None, 2, None), (3, 2, 1)]))
 
 
+def test_pairs_among_thousands_of_texts_made_of_frequent_lines(spark):
+    rng, rows = random.Random(3), []
+    lines = [" ".join(f"line{i}word{j}" for j in range(12)) for i in range(60)]
+    for doc_id in range(0, 6000, 2):
+        chosen = [lines[i] for i in sorted(rng.sample(range(60), 30))]
+        rows += [(doc_id, "\n".join(chosen)), (doc_id + 1, "\n".join(chosen[7:]))]  # similarity 0.76
+    found = link_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {doc_id: doc_id // 2 * 2 for doc_id, _ in rows}
+
+
 def test_prefix_tree_join_matches_all_pairs():
     for seed in range(12):
         sets = [s for s in map(ngrams, clusters(seed)) if len(s)]

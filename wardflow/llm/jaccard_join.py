@@ -6,10 +6,10 @@ group exactly: it stores the sets in one global order, so sets that begin alike
 share nodes and the overlaps summed up so far, and it leaves out subtrees whose
 remaining length cannot lift the overlap to the threshold.
 
-A class meets another in a group if bands of min-hashes of their sets agree.  Two
-sets at the threshold share less than two of the 64 bands with a probability
-under one in a million, and more similar ones far more rarely still.  Prefix
-filtering would be certain, but a quarter of all n-grams would have to be
+All classes that share a band of min-hashes are in one group.  Two sets at the
+threshold share none of the 64 bands with a probability under one in ten million,
+and more similar ones far more rarely still, whatever other texts there are.
+Prefix filtering would be certain, but a quarter of all n-grams would have to be
 shuffled, and texts that share a common passage would meet by the thousands.
 """
 
@@ -31,8 +31,6 @@ WORDS = 5
 #: Links need 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 75
 BANDS, BAND_ROWS = 64, 5
-#: Bands that two classes of a group must share, with each other or along a chain.
-COMMON_BANDS = 2
 #: N-grams and sets of a part; groups of several parts are joined two parts at a time.
 PART_NGRAMS, PART_SETS = 1_000_000, 2_000
 
@@ -155,9 +153,9 @@ def _candidate_groups(classes: DataFrame) -> DataFrame:
     """``set_id`` and ``group`` of the classes that may have a link."""
     banded = classes.select("set_id", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("set_id").alias("leader"), F.count("*").alias("n"))
-    common = (banded.join(leaders.filter("n > 1").drop("n"), "band").filter("set_id != leader")
-              .groupBy("set_id", "leader").count().filter(F.col("count") >= COMMON_BANDS))
-    return connected_components(common.select("set_id", "leader")).toDF("set_id", "group")
+    # One shared band is enough: similar classes may have another leader in each band they share.
+    common = banded.join(leaders.filter("n > 1").drop("n"), "band").select("set_id", "leader")
+    return connected_components(common).toDF("set_id", "group")
 
 
 def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
