@@ -87,6 +87,16 @@ def test_repeated_ids_with_other_texts(spark):
         map(str, [(1, 2, 1), (1, 2, 1), (2, 2, 1), (None, 2, None), (3, 2, 1)]))
 
 
+def test_rows_that_repeat_an_id_are_kept_by_their_own_text(spark):
+    a, b, x = "a b c d e f", "u v w x y z", "k l m n o p"
+    cases = [([(1, a), (1, b)], [(1, a), (1, b)]),
+             ([(1, b), (2, b), (2, x)], [(1, b), (2, x)]),
+             ([(1, a), (1, a), (2, a), (2, ""), (2, ""), (3, x)], [(1, a), (2, ""), (2, ""), (3, x)])]
+    for rows, want in cases:
+        kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert sorted(tuple(r) for r in kept.collect()) == want
+
+
 def test_pairs_among_thousands_of_texts_made_of_frequent_lines(spark):
     rng, rows = random.Random(3), []
     lines = [" ".join(f"line{i}word{j}" for j in range(12)) for i in range(60)]

@@ -210,6 +210,24 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
             .repartition("place").sortWithinPartitions("place").mapInArrow(join, "a long, b long"))
 
 
+def _linked(documents: DataFrame) -> DataFrame:
+    """What ``link_texts`` returns, with each row's set hashes and ``group``, null without n-grams."""
+    sketched = stored(_sketched(documents), "text-sketches")
+    classes = stored(
+        sketched.filter("bands is not null and doc_id is not null").groupBy("hash_a", "hash_b", "n_shingles")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+        .withColumn("set_id", F.monotonically_increasing_id()), "text-classes")
+    joined = connected_components(_links(documents, classes)).toDF("set_id", "group")
+    grouped = (classes.drop("bands", "n_shingles").join(joined, "set_id", "left")
+               .withColumn("group", F.coalesce("group", "set_id")))
+    lowest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    found = stored(grouped.join(lowest, "group").select("hash_a", "hash_b", "group", "component_id"), "text-groups")
+    return sketched.drop("bands").join(found, ["hash_a", "hash_b"], "left").withColumn(
+        "component_id",
+        F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
+        .otherwise(F.col("doc_id")))
+
+
 def link_texts(documents: DataFrame) -> DataFrame:
     """The component of each text under links of similar n-gram sets.
 
@@ -222,36 +240,40 @@ def link_texts(documents: DataFrame) -> DataFrame:
     empty or blank text has no n-grams and links with nothing.  Rows without an
     id have no component of their own and lend none to others.
     """
-    sketched = stored(_sketched(documents), "text-sketches")
-    classes = stored(
-        sketched.filter("bands is not null and doc_id is not null").groupBy("hash_a", "hash_b", "n_shingles")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-        .withColumn("set_id", F.monotonically_increasing_id()), "text-classes")
-    joined = connected_components(_links(documents, classes)).toDF("set_id", "group")
-    grouped = (classes.drop("bands", "n_shingles").join(joined, "set_id", "left")
-               .withColumn("group", F.coalesce("group", "set_id")))
-    lowest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    found = stored(grouped.join(lowest, "group").select("hash_a", "hash_b", "component_id"), "text-groups")
-    return sketched.drop("bands").join(found, ["hash_a", "hash_b"], "left").select(
-        "doc_id", "n_shingles",
-        F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
-        .otherwise(F.col("doc_id")).alias("component_id"))
+    return _linked(documents).select("doc_id", "n_shingles", "component_id")
+
+
+def _set_hashes(texts: pa.Array) -> pa.Array:
+    """Hashes of each text's n-gram set; null without n-grams."""
+    sets = map(ngrams, texts.to_pylist())
+    return pa.array([dict(zip(("hash_a", "hash_b"), set_hash(grams))) if len(grams) else None for grams in sets],
+                    pa.struct({"hash_a": pa.int64(), "hash_b": pa.int64()}))
 
 
 def keep_one_per_group(documents: DataFrame) -> DataFrame:
-    """``documents`` without near duplicates: of each component the row with the smallest id stays.
+    """``documents`` without near duplicates: of each group of linked texts one row with the smallest id stays.
 
-    Texts without words all stay, as do rows without an id.  Of rows that repeat
-    that id, one stays.
+    Texts without words all stay, as do rows without an id.  Rows that repeat an
+    id are judged each by its own text.
     """
-    linked = stored(link_texts(documents).filter("doc_id is not null"), "text-links")
-    per_id = linked.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
-    judged = stored(per_id.filter("doc_id != first or rows > 1"), "judged-texts")
+    linked = stored(_linked(documents).filter("doc_id is not null"), "text-links")
+    per_id = linked.groupBy("doc_id").agg(
+        F.max(F.expr("doc_id = component_id")).alias("stays"), F.count("*").alias("rows"))
+    judged = stored(per_id.filter("not stays or rows > 1").drop("rows"), "judged-texts")
     doubtful = id_filter(judged, "doc_id")
     row = documents.select("doc_id", F.struct(*documents.columns).alias("row"))
-    others = row.filter(doubtful).join(judged, "doc_id", "left").filter("first is null or doc_id = first")
-    alone = others.filter("first is null")
-    once = others.filter("first is not null").groupBy("doc_id").agg(F.first("row").alias("row"))
+    others = row.filter(doubtful).join(judged, "doc_id", "left").filter("stays is null or stays")
+    alone = others.filter("stays is null")
+    # What is left has a repeated id, so only the text tells which row stands for its group.
+    chosen = (linked.filter("doc_id = component_id and group is not null")
+              .join(judged.filter("stays"), "doc_id", "left_semi")
+              .groupBy("group").agg(F.min(F.struct("doc_id", "hash_a", "hash_b")).alias("first"))
+              .select("first.*", F.lit(True).alias("chosen")))
+    hashes = F.arrow_udf(_set_hashes, "hash_a long, hash_b long")
+    repeated = (others.filter("stays").withColumn("set", hashes("row.text")).select("doc_id", "row", "set.*")
+                .join(chosen, ["doc_id", "hash_a", "hash_b"], "left").filter("chosen or hash_a is null")
+                .withColumn("blank", F.when(F.col("hash_a").isNull(), F.monotonically_increasing_id())))
+    once = repeated.groupBy("doc_id", "hash_a", "hash_b", "blank").agg(F.first("row").alias("row"))
     return row.filter(~doubtful).select("row.*").union(alone.select("row.*")).union(once.select("row.*"))
 
 
