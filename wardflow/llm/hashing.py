@@ -50,6 +50,8 @@ def combine_windows(values: np.ndarray, length: int) -> np.ndarray:
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: The longest list of powers that a process keeps: 8 MB.
+REMEMBERED_POWERS = 1 << 20
 _INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
 
@@ -67,8 +69,10 @@ class PartHashes:
 
     def __init__(self, data: np.ndarray):
         room = 1 << max(16, len(data).bit_length())
-        self._upto = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[data] * _powers(MULTIPLIER, room)[:len(data)])]
-        self._back = _powers(_INVERSE, room)
+        # Those for very long texts are worked out each time, as they would stay in memory.
+        powers = _powers if room <= REMEMBERED_POWERS else _powers.__wrapped__
+        self._upto = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[data] * powers(MULTIPLIER, room)[:len(data)])]
+        self._back = powers(_INVERSE, room)
 
     def part(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The hash of each part from a start to an end (exclusive)."""

@@ -15,7 +15,6 @@ shuffled, and texts that share a common passage would meet by the thousands.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,8 +30,8 @@ WORDS = 5
 #: Links need 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 75
 BANDS, BAND_ROWS = 64, 5
-#: N-grams and sets of a part; groups of several parts are joined two parts at a time.
-PART_NGRAMS, PART_SETS = 1_000_000, 2_000
+#: N-grams and sets that are joined at once; larger groups are joined two parts at a time, as large together.
+PART_NGRAMS, PART_SETS = 1_000_000, 4_000
 
 _PERMUTATIONS = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 32, BANDS * BAND_ROWS, np.uint32) | 1
 _SALTS = np.random.Generator(np.random.PCG64(8)).integers(0, 1 << 64, (2, BANDS), np.uint64)
@@ -66,69 +65,113 @@ def similar(overlap: np.ndarray, one: np.ndarray, other: np.ndarray, percent: in
     return 100 * overlap >= percent * (one + other - overlap)
 
 
+class _Paths:
+    """The sets as paths of a prefix tree, in a few flat arrays.
+
+    Only n-grams that several sets share matter; those that lie in the same sets
+    act as one item with a weight.  Items are numbered in the global order, those
+    of many sets first, so that similar sets begin alike.  The sets are sorted by
+    their items and numbered anew: those below any node of the tree then are
+    neighbours, and a node is a range of sets and a depth.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        n = len(sets)
+        sizes = np.array([len(s) for s in sets])
+        grams = np.concatenate(sets)
+        order = np.argsort(grams, kind="stable")
+        grams, owner = grams[order], np.repeat(np.arange(n, dtype=np.int32), sizes)[order]
+        starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+        counts = np.diff(starts, append=len(grams))
+        starts, counts = starts[counts > 1], counts[counts > 1]
+        del grams, order
+        marks = np.r_[np.uint64(0), np.cumsum(mixed(owner.astype(np.uint64) + np.uint64(1)))]
+        _, first, self.weight = np.unique(marks[starts + counts] - marks[starts], return_index=True, return_counts=True)
+        del marks
+        common = np.argsort(-counts[first], kind="stable")
+        first, self.weight = first[common], self.weight[common]
+        self.held_by = counts[first]  # sets that hold each item
+        self.holders_at = np.cumsum(self.held_by) - self.held_by
+        holders = owner[_ranges(starts[first], self.held_by)]
+        item = np.repeat(np.arange(len(first), dtype=np.int32), self.held_by)
+        by_set = np.argsort(holders, kind="stable")
+        lengths = np.bincount(holders, minlength=n)
+        ends = np.cumsum(lengths)
+        path = item[by_set]
+        keys = [path[end - length:end].astype(">i4").tobytes() for end, length in zip(ends, lengths)]
+        #: The former number of each set.
+        self.set_number = np.array(sorted(range(n), key=keys.__getitem__))
+        self.sizes, self.lengths = sizes[self.set_number], lengths[self.set_number]
+        self.items = path[_ranges((ends - lengths)[self.set_number], self.lengths)]
+        self.at = np.cumsum(self.lengths) - self.lengths
+        renamed = np.empty(n, np.int32)
+        renamed[self.set_number] = np.arange(n)
+        self.holders = renamed[holders]
+        # What the items behind each one of the same set weigh together.
+        upto = np.cumsum(self.weight[self.items])
+        self.rest = np.repeat(np.r_[0, upto][self.at + self.lengths], self.lengths) - upto
+
+    def holding(self, items: np.ndarray) -> np.ndarray:
+        """For each set the weight of those of ``items`` that it holds."""
+        counts = self.held_by[items]
+        holders = self.holders[_ranges(self.holders_at[items], counts)]
+        return np.bincount(holders, np.repeat(self.weight[items], counts), len(self.sizes)).astype(np.int64)
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 def join_sets(sets: list[np.ndarray], percent: int = SIMILARITY) -> np.ndarray:
-    """For each set the number of the first one that it is linked with, directly or along others."""
-    n, sizes = len(sets), np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(n), sizes)
-    _, gram, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = count[gram] > 1
-    order = np.lexsort((owner[shared], gram[shared]))
-    owner, gram = owner[shared][order], gram[shared][order]
-    group = np.arange(n)
-    if not len(gram):
-        return group
-    # N-grams that lie in the same sets act as one item with a weight.
-    starts = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
-    marks = np.add.reduceat(mixed(owner.astype(np.uint64) + np.uint64(1)), starts)
-    _, first, weight = np.unique(marks, return_index=True, return_counts=True)
-    ends = np.r_[starts[1:], len(gram)]
-    # The global order: items of many sets first, so that similar sets begin alike.
-    first, weight = (c[np.argsort(starts[first] - ends[first], kind="stable")] for c in (first, weight))
-    holds = np.zeros((len(first), n // 8 + 1), np.uint8)  # a bit for each set
-    items: list[list[int]] = [[] for _ in range(n)]
-    for item, at in enumerate(first):
-        members = owner[starts[at]:ends[at]]
-        np.bitwise_or.at(holds[item], members >> 3, 1 << (members & 7).astype(np.uint8))
-        for member in members.tolist():
-            items[member].append(item)
-    root = _tree(items, weight, sizes)
-    stack = [(root, np.arange(n), np.zeros(n, np.int64))]
+    """For each set the number of the first one that it is linked with, directly or along others.
+
+    Every node of the tree is visited with the sets that may still be similar to
+    one below it, and with their overlap so far.
+    """
+    tree = _Paths(sets)
+    sizes, group = tree.sizes, np.arange(len(sets))
+
+    def link(member: int, probes: np.ndarray, overlap: np.ndarray) -> None:
+        linked = probes[similar(overlap, sizes[probes], sizes[member], percent)]
+        joined = np.unique(group[np.r_[linked, member]])
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+
+    # Neighbours wait with what their parent was visited with, so that only one path is in memory.
+    stack = [(0, len(sets), 0, None, 0, np.arange(len(sets)), np.zeros(len(sets), np.int64))]
     while stack:
-        node, probes, overlap = stack.pop()
-        for item, child in node.children.items():
-            most = overlap + weight[item] * (holds[item][probes >> 3] >> (probes & 7) & 1)
-            reachable = most + child.longest_rest
-            alive = similar(np.minimum(reachable, sizes[probes]), sizes[probes], child.smallest, percent)
-            if alive.any():
-                stack.append((child, probes[alive], most[alive]))
-        for member in node.members:
-            linked = probes[similar(overlap, sizes[probes], sizes[member], percent)]
-            joined = np.unique(group[np.r_[linked, member]])
-            if len(joined) > 1:
-                group[np.isin(group, joined)] = joined[0]
-    return group
-
-
-class _Node:
-    __slots__ = ("children", "longest_rest", "members", "smallest")
-
-    def __init__(self):
-        self.children, self.members = defaultdict(_Node), []
-        self.longest_rest, self.smallest = 0, np.iinfo(np.int64).max
-
-
-def _tree(items: list[list[int]], weight: np.ndarray, sizes: np.ndarray) -> _Node:
-    """The sets as paths, with the smallest set and the longest rest below each node."""
-    root, weights = _Node(), weight.tolist()
-    for member, (path, size) in enumerate(zip(items, sizes.tolist())):
-        node, rest = root, sum(weights[item] for item in path)
-        for item in path:
-            node = node.children[item]
-            rest -= weights[item]
-            node.longest_rest = max(node.longest_rest, rest)
-            node.smallest = min(node.smallest, size)
-        node.members.append(member)
-    return root
+        low, high, depth, item, longest_rest, probes, overlap = stack.pop()
+        below = group[low:high]
+        # A pair is looked at from its latter set only, and not at all once both are in one group.
+        open_ = probes < high
+        if (below == below[0]).all():
+            open_ &= group[probes] != below[0]
+        probes, overlap = probes[open_], overlap[open_]
+        if item is not None:
+            overlap = overlap + tree.holding(np.array([item]))[probes]
+            reachable = np.minimum(overlap + longest_rest, sizes[probes])
+            alive = similar(reachable, sizes[probes], sizes[low:high].min(), percent)
+            probes, overlap = probes[alive], overlap[alive]
+        if not len(probes):
+            continue
+        if high - low == 1:
+            rest = tree.items[tree.at[low] + depth:tree.at[low] + tree.lengths[low]]
+            link(low, probes, overlap + tree.holding(rest)[probes])
+            continue
+        while low < high and tree.lengths[low] == depth:  # sets that end here come first
+            link(low, probes, overlap)
+            low += 1
+        here = tree.at[low:high] + depth
+        items, rests = tree.items[here], tree.rest[here]
+        starts = np.flatnonzero(np.r_[True, items[1:] != items[:-1]]) if len(items) else []
+        for start, end in zip(starts, [*starts[1:], high - low]):
+            stack.append((low + start, low + end, depth + 1, items[start], rests[start:end].max(), probes, overlap))
+    first = np.full(len(sets), len(sets))
+    np.minimum.at(first, group, tree.set_number)
+    found = np.empty(len(sets), np.int64)
+    found[tree.set_number] = first[group]
+    return found
 
 
 def _sketched(documents: DataFrame) -> DataFrame:
@@ -137,8 +180,8 @@ def _sketched(documents: DataFrame) -> DataFrame:
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                grams = ngrams(text)
+            for doc_id, text in zip(*batch.columns):
+                doc_id, grams = doc_id.as_py(), ngrams(text.as_py())
                 rows.append((doc_id, len(grams), *set_hash(grams), bands(grams) if len(grams) else None))
             columns = zip(*rows) if rows else [[]] * 5
             kinds = (pa.int64(),) * 4 + (pa.list_(pa.int64()),)
@@ -161,8 +204,9 @@ def _candidate_groups(classes: DataFrame) -> DataFrame:
 def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs of ``set_id`` that connect all linked classes."""
     candidates = stored(_candidate_groups(classes).join(classes.drop("bands"), "set_id"), "candidates")
+    size = F.greatest(F.sum("n_shingles") / PART_NGRAMS, F.count("*") / PART_SETS)
     parts = candidates.groupBy("group").agg(
-        F.ceil(F.greatest(F.sum("n_shingles") / PART_NGRAMS, F.count("*") / PART_SETS)).cast("int").alias("parts"))
+        F.when(size <= 1, 1).otherwise(F.ceil(2 * size)).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     # A set goes to all pairs of parts that include its own, so every two sets meet.
     others = F.sequence(F.lit(0), F.col("parts") - 1)
