@@ -103,8 +103,7 @@ def _described(documents: DataFrame) -> DataFrame:
 
 
 def _shares(counts: str) -> Column:
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
-    return F.transform(counts, lambda n: n / total)
+    return F.transform(counts, lambda n: n / F.col(f"all_{counts}"))
 
 
 def jensen_shannon(one: Column, other: Column) -> Column:
@@ -148,7 +147,9 @@ def judge_texts(documents: DataFrame) -> DataFrame:
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    described = stored(_described(documents).withColumn("base_failed", failed), "text-histograms")
+    # Added up here, as a sum within the shares would be worked out again for each of them.
+    sums = {f"all_{name}": F.aggregate(name, F.lit(0).cast("long"), lambda a, b: a + b) for name in LIMITS}
+    described = stored(_described(documents).withColumns({"base_failed": failed, **sums}), "text-histograms")
     # Stored, so that its size is known when the join is planned.
     usual = stored(_references(described), "language-histograms")
     distance = lambda name: F.when(F.col("n_words") > 0, jensen_shannon(_shares(name), F.col(f"usual_{name}")))
