@@ -6,7 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from wardflow.llm.toxicity import FEATURES, Lexicon, fit_toxicity, held_out, measures, reject_toxic
+from wardflow.llm.tables import read_corpus_table
+from wardflow.llm.toxicity import (FEATURES, Lexicon, fit_on_corpus, fit_toxicity, held_out, learn_lexicon,
+                                   measures, reject_toxic)
 
 RUDE = "blockhead nitwit dunderhead numskull".split()
 
@@ -42,6 +44,26 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert kept.columns == test.columns and 0 < kept.count() < 700
 
 
+def test_held_out_documents_of_the_given_corpus(spark, sf001):
+    """Toxic documents rank above others; the table has few of them to learn from."""
+    docs, labels = (read_corpus_table(spark, sf001, name) for name in ("documents", "labels"))
+    model = fit_on_corpus(spark, docs, sf001)
+    rows = (model.score(docs.join(labels.select("doc_id", "toxic"), "doc_id")).filter(held_out(F.col("doc_id")))
+            .select("toxic", "score").dropna().collect())
+    toxic, clean = ([r.score for r in rows if r.toxic == kind] for kind in (1, 0))
+    above = sum((t > c) + (t == c) / 2 for t in toxic for c in clean) / (len(toxic) * len(clean))
+    assert above > 0.85
+    assert sum(score >= 0.7 for score in clean) / len(clean) < 0.03
+
+
+def test_long_words_and_any_number_of_entries_are_learned(spark):
+    names = [f"{a}{b}{'x' * 9}{c}" for a in "bcdfgh" for b in "klmnp" for c in "qrst"]
+    rows = [(1, " ".join(names)), (0, " ".join(name[:-1] + "z" for name in names))] * 100
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "toxic int, text string"))
+    assert set(names) <= set(lexicon.weights)  # only their last letters tell them apart
+    assert lexicon.weight(names[0]) > 0 == lexicon.weight(names[0][:-1] + "z")
+
+
 def test_without_labels_of_both_kinds(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")

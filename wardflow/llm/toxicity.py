@@ -5,8 +5,9 @@ a learned lexicon occur, plainly or in disguise, how close they stand to the
 second person, and the rates of capitals, punctuation and disguised words.
 Isotonic regression turns the trees' output into a probability.
 
-The lexicon, the trees and the calibration are fitted on labelled documents, at
-most ``TRAINING_ROWS`` of them; every document is then scored on its whole text.
+The lexicon and the trees are fitted on one part of the labelled documents and the
+calibration on the rest, at most ``TRAINING_ROWS`` in all; every document is then
+scored on its whole text.
 """
 
 from __future__ import annotations
@@ -26,14 +27,14 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.tables import read_corpus_table, stored
 
-#: The most labelled documents that a model is fitted on, and the most entries of its lexicon.
+#: The most labelled documents that a model is fitted on.
 TRAINING_ROWS = 20_000
-LEXICON_SIZE = 2_000
-#: The lexicon holds word beginnings of these lengths, so that it covers inflected words.
+#: The lexicon holds whole words, and beginnings of these lengths to cover inflected ones.
 SHORTEST, LONGEST = 3, 8
-#: An entry is this many times as frequent in toxic documents as in others, with a
-#: log-likelihood ratio that chance hardly reaches and that is not far below the best one.
-LEAST_LIFT, LEAST_RATIO, LEAST_SHARE = 5.0, 20.0, 0.03
+#: An entry is this many times as frequent in toxic documents as in others ...
+LEAST_LIFT = 5.0
+#: ... and so unevenly that chance gives at most this many such entries among all candidates.
+BY_CHANCE = 1.0
 THRESHOLD = 0.7
 #: Words around a lexicon word that are searched for the second person.
 NEAR_WORDS = 5
@@ -56,7 +57,7 @@ FEATURES = ("lexicon_weight", "lexicon_density", "lexicon_hits", "heaviest_hit",
 
 def beginnings(word: str) -> set[str]:
     """The parts of a word that may stand in a lexicon."""
-    return {word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
+    return {word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1)} | {word}
 
 
 class Lexicon:
@@ -68,7 +69,7 @@ class Lexicon:
 
     def weight(self, word: str) -> float:
         """The weight of a word in lower case; 0 if it is not in the lexicon."""
-        if word[:SHORTEST] not in self._starts:
+        if len(word) < SHORTEST or word[:SHORTEST] not in self._starts:
             return 0.0
         return max(self.weights.get(part, 0.0) for part in beginnings(word))
 
@@ -107,7 +108,7 @@ def _counted_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             toxic, seen = Counter(), Counter()
             for label, text in zip(*batch.slice(start, 100).columns):
                 words = set(WORD.findall((text.as_py() or "").lower()))
-                parts = {part for word in words for part in beginnings(word)}
+                parts = {part for word in words if len(word) >= SHORTEST for part in beginnings(word)}
                 seen.update(parts)
                 if label.as_py():
                     toxic.update(parts)
@@ -116,20 +117,24 @@ def _counted_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
-    """The word beginnings that mark toxic documents, from rows with ``text`` and ``toxic``."""
+    """The words and beginnings that mark toxic documents, from rows with ``text`` and ``toxic``.
+
+    Every one that passes the test is in the lexicon, so its size is bounded by
+    the labelled rows alone.
+    """
     n, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
-    counts = (labelled.select("toxic", "text").mapInArrow(_counted_entries, "word string, t long, c long")
-              .groupBy("word").agg(F.sum("t").alias("t"), F.sum("c").alias("c")))
+    counts = stored(labelled.select("toxic", "text").mapInArrow(_counted_entries, "word string, t long, c long")
+                    .groupBy("word").agg(F.sum("t").alias("t"), F.sum("c").alias("c")), "word-counts")
     cell = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
     t, clean = F.col("t"), F.col("c") - F.col("t")
     ratio = 2 * (cell(t, F.col("c") * toxic / n) + cell(clean, F.col("c") * (n - toxic) / n)
                  + cell(toxic - t, (n - F.col("c")) * toxic / n)
                  + cell((n - toxic) - clean, (n - F.col("c")) * (n - toxic) / n))
     lift = (t / toxic) / ((clean + 0.5) / (n - toxic))
-    chosen = (counts.withColumn("ratio", ratio).withColumn("lift", lift).filter((lift >= LEAST_LIFT) & (F.col("ratio") >= LEAST_RATIO))
-              .orderBy(F.desc("ratio"), "word").limit(LEXICON_SIZE)).collect()
-    return Lexicon({row["word"]: log(row["lift"]) for row in chosen
-                    if row["ratio"] >= LEAST_SHARE * chosen[0]["ratio"]})
+    # A log-likelihood ratio of x comes by chance with a probability below exp(-x / 2).
+    least_ratio = 2 * log(max(1, counts.count()) / BY_CHANCE)
+    chosen = counts.select("word", lift.alias("lift")).filter((lift >= LEAST_LIFT) & (ratio >= least_ratio))
+    return Lexicon({row["word"]: log(row["lift"]) for row in chosen.collect()})
 
 
 class ToxicityModel(NamedTuple):
@@ -142,7 +147,8 @@ class ToxicityModel(NamedTuple):
     def score(self, documents: DataFrame, column: str = "score", text_column: str = "text") -> DataFrame:
         """Adds the probability that a text is toxic; rows and other columns stay as they are.
 
-        A column that has the name of the new one is replaced.
+        A missing or empty text scores as one without words, and repeated rows
+        score alike.  A column that has the name of the new one is replaced.
         """
         if self.trees is None:
             return documents.withColumn(column, F.lit(0.0))
@@ -163,23 +169,24 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     Labels without an id or a mark are ignored, and a document that is labelled
     several times is toxic if any label says so.  Beyond ``TRAINING_ROWS``
-    labels, a fixed random choice is used.  Every third of these calibrates the
-    trees and the others grow them, unless a share then lacks one kind of label.
+    labels, a fixed random choice is used.  Every fifth of these calibrates the
+    model; the lexicon and the trees come from the others.  If either part lacks
+    one kind of label, both are all rows.
     """
     chosen = (labels.filter("doc_id is not null and toxic is not null")
               .groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
     labelled = stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"),
                       "labelled-documents")
-    share = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(3)) == 0
+    share = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
     if labelled.agg(F.count_distinct("toxic")).first()[0] < 2:
         return ToxicityModel(Lexicon({}), None, None)
-    lexicon = learn_lexicon(labelled)
+    kinds = labelled.groupBy(share.alias("calibrates")).agg(F.count_distinct("toxic").alias("kinds")).collect()
+    split = len(kinds) == 2 and all(r["kinds"] == 2 for r in kinds)
+    lexicon = learn_lexicon(labelled.filter(~share) if split else labelled)
     rows = stored(labelled.select("toxic", share.alias("calibrates"),
                                   _measured(F.col("text"), lexicon).alias("features")).coalesce(8),
                   "toxicity-measures")
-    kinds = rows.groupBy("calibrates").agg(F.count_distinct("toxic").alias("kinds")).collect()
-    split = len(kinds) == 2 and all(r["kinds"] == 2 for r in kinds)
     grown, held = (rows.filter("not calibrates"), rows.filter("calibrates")) if split else (rows, rows)
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=7).fit(grown)
     raw = trees.transform(held).select(_raw_score().alias("raw"), F.col("toxic").alias("label"))
