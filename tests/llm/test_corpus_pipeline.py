@@ -36,3 +36,24 @@ def test_run_on_an_empty_table(spark, sf001, tmp_path):
     for name in ("documents", "labels"):
         read_corpus_table(spark, sf001, name).limit(0).write.parquet(f"file://{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, f"file://{tmp_path}").count() == 0
+
+
+def test_odd_rows_go_through_all_stages(spark, sf0001, tmp_path):
+    """Missing ids, texts and sources, repeated ids, a very long text and a further column."""
+    docs = read_corpus_table(spark, sf0001, "documents").limit(40)
+    columns = docs.columns
+    long_text = " ".join(f"word{i}" for i in range(60_000))
+    odd = [(None, "No id, but a text of its own that stays.", None), (-1, None, "a"), (-2, "", "a"), (-2, "", None),
+           (-3, long_text, "b"), (-4, "Two rows with one id.", "b"), (-4, "They differ in their text.", "b")]
+    extra = spark.createDataFrame(odd, "doc_id long, text string, source string")
+    rows = docs.unionByName(extra, allowMissingColumns=True).withColumn("score", docs["doc_id"])
+    rows.write.parquet(f"file://{tmp_path}/documents.parquet")
+    read_corpus_table(spark, sf0001, "labels").write.parquet(f"file://{tmp_path}/labels.parquet")
+    docs = read_corpus_table(spark, f"file://{tmp_path}", "documents")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = corpus_pipeline.stored(stage(spark, docs, f"file://{tmp_path}"), "test")
+        assert docs.columns == [*columns, "score"]
+    left = Counter((r.doc_id, r.text) for r in docs.collect())
+    assert all(left[row[:2]] == (2 if row[0] == -2 else 1) for row in odd)
+    pieces = corpus_pipeline.run(spark, f"file://{tmp_path}")
+    assert pieces.filter("doc_id = -3").count() > 1  # the long text is cut

@@ -11,7 +11,6 @@ from itertools import combinations
 import numpy as np
 from tokenizers import Tokenizer
 
-from wardflow.llm import packing
 from wardflow.llm.packing import WordTokenizer, closest_fill, pack_documents
 from wardflow.llm.tables import read_corpus_table
 
@@ -38,9 +37,8 @@ def test_ids_by_word_equal_ids_of_the_whole_text(spark, sf001):
         assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
-def test_ids_stay_right_when_no_more_words_are_remembered(monkeypatch):
-    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 3)
-    whole, by_word = Tokenizer.from_file(PATH), WordTokenizer(PATH)
+def test_ids_stay_right_when_no_more_words_are_remembered():
+    whole, by_word = Tokenizer.from_file(PATH), WordTokenizer(PATH, memory=1_500)
     rng = random.Random(8)
     for _ in range(200):
         text = "".join(rng.choices("aBé_1'sıİßÅ×÷ \n.,<|>!ǰ\u0301\u00a0µªΣ中١", k=rng.randint(0, 40)))
@@ -79,3 +77,12 @@ def test_repeated_rows_and_empty_table(spark):
     rows = pack_documents(docs, PATH).collect()
     assert sum(r.length for r in rows) == 6
     assert pack_documents(docs.limit(0), PATH).count() == 0
+
+
+def test_words_are_remembered_up_to_a_size():
+    """Words as long as in texts without spaces don't fill the memory, and all ids stay the same."""
+    texts = [" ".join("字词" * 2_000 + str(i * 10 + j) for j in range(10)) for i in range(20)] + ["a b", "a c"]
+    small, large = (WordTokenizer(PATH, memory) for memory in (100_000, 1 << 28))
+    for text in texts:
+        assert small.encode([text])[0].tolist() == large.encode([text])[0].tolist()
+    assert sum(map(len, small._words)) * 4 < 100_000 < sum(map(len, large._words)) * 4

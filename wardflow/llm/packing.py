@@ -31,8 +31,10 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 1
 #: Tokens that wait in the pool of a task before packing starts.
 POOL_TOKENS = 1 << 22
-#: Words, and parts of words, whose ids a process remembers: the first ones, so mostly common ones.
-REMEMBERED_WORDS = 700_000
+#: Memory for the ids of words that a process has met: the first ones, so mostly common ones.
+WORD_MEMORY = 300 << 20
+#: What an entry takes besides its letters, counted as four bytes each.
+ENTRY_BYTES = 180
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()),
@@ -54,10 +56,10 @@ class WordTokenizer:
     PLAIN = re.compile("[!-;=-~\u00c0-\u024f]*")
     PART = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memory: int = WORD_MEMORY):
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer, self._room = Tokenizer.from_file(path), {"words": memory // 2, "parts": memory // 2}
         vocabulary = self._tokenizer.get_vocab()
         self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
@@ -72,8 +74,7 @@ class WordTokenizer:
                for word, known in zip(words, ids) if known is None}
         if new:
             found = self._encode_words(new)
-            if len(self._words) < REMEMBERED_WORDS:
-                self._words.update(found)
+            self._remember("words", self._words, found)
             encoded = [[found[word] if known is None else known for word, known in zip(words, ids)]
                        if None in ids else ids for words, ids in zip(split, encoded)]
         return [np.frombuffer(b"".join(ids), "<u4") for ids in encoded]
@@ -85,21 +86,29 @@ class WordTokenizer:
         ids = np.array(self._ids(" ".join(new)), "<u4")
         split = np.split(ids, np.flatnonzero(self._ends[ids]) + 1)[:-1]  # nothing follows the last end
         encoded = dict(zip(new, (part.tobytes() for part in split), strict=True))
-        if len(known) < REMEMBERED_WORDS:
-            known.update(encoded)
+        if self._remember("parts", known, encoded):
             encoded = {}
         look = lambda part: known[part] if part in known else encoded[part]
         return {w: b"".join(map(look, parts[w])) if w in parts else np.array(self._ids(w), "<u4").tobytes()
                 for w in words}
 
+    def _remember(self, kind: str, known: dict[str, bytes], new: dict[str, bytes]) -> bool:
+        """Add all new entries if there is room for them."""
+        size = ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
+        fits = size <= self._room[kind]
+        if fits:
+            self._room[kind] -= size
+            known.update(new)
+        return fits
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @cache
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, memory: int) -> WordTokenizer:
     """One tokenizer per process, so that tasks share the words it remembers."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, memory)
 
 
 class Piece(NamedTuple):
@@ -216,20 +225,19 @@ class Packer:
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
-                   with_ids: bool = True, share_words: bool = True) -> DataFrame:
+                   with_ids: bool = True, word_memory: int = WORD_MEMORY) -> DataFrame:
     """Pieces of documents by sequence and offset, covering every token exactly once.
 
     A document's tokens are those of its whole text and one end id, so a missing
     or empty text has just that id.  Sequences have ``capacity`` tokens, except
     those with what each task has left, whose lengths are powers of two.
     Sequence ids differ between tasks.  Repeated rows are packed separately.
-    ``ids`` is null unless ``with_ids``.  With ``share_words``, the tasks of a
-    worker process share the words it remembers, which saves time but keeps their
-    memory for as long as the process lives.
+    ``ids`` is null unless ``with_ids``.  The tasks of a worker process share the
+    words it remembers, in up to ``word_memory`` bytes for as long as it lives.
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = (word_tokenizer if share_words else WordTokenizer)(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path, word_memory)
         packer = Packer(capacity, TaskContext.get().partitionId() << 33, with_ids)
         end = np.array([END_OF_DOCUMENT], "<u4")
         for batch in batches:
