@@ -3,7 +3,8 @@
 Toxic documents go, one document of each group of near duplicates stays,
 credentials are masked, the sources are mixed to their weights, and what results
 is packed into sequences of tokens.  Each stage is written before the next one
-reads it, so a failure costs one stage at most.
+reads it, so a failure costs one stage at most.  Rows may have missing, empty or
+repeated ids and texts; each stage says what becomes of them.
 """
 
 from __future__ import annotations
@@ -18,32 +19,50 @@ from wardflow.llm.secrets import mask_secrets
 from wardflow.llm.tables import read_corpus_table, stored
 from wardflow.llm.toxicity import fit_on_corpus, reject_toxic
 
+#: Rows that Spark hands to Python at a time.  All stages share the same executors, and its default
+#: of 10,000 whole texts is held several times over on both sides.
+BATCH_ROWS = 1_000
+#: What packing may take to remember words, in workers that the stages before have used too.
+WORD_MEMORY = 48 << 20
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size; it applies when the stage's result is written, so it stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(setting))
+    if not 0 < current <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that a model fitted on the labelled ones doesn't call toxic."""
+    """Documents that a model fitted on the labelled ones doesn't call toxic; rows without text stay."""
+    _limit_batches(spark)
     return reject_toxic(docs, fit_on_corpus(spark, docs, data_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar texts."""
+    """The document with the smallest id of each group of similar texts; rows without text or id stay."""
+    _limit_batches(spark)
     return keep_one_per_group(docs)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with credentials masked and ``n_chars`` as the text then is."""
+    """All documents, with credentials masked and ``n_chars`` as the text then is, 0 without text."""
+    _limit_batches(spark)
     masked = mask_secrets(docs)
     length = F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType)
     return masked.withColumn("n_chars", length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them; those without a source are one source."""
     return mix_sources(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of documents with their token ids, by sequence and offset."""
-    return pack_documents(docs, default_tokenizer(), share_words=False)  # workers also run other stages
+    """Pieces of documents with their token ids, by sequence and offset; a text without words has its end id."""
+    _limit_batches(spark)
+    return pack_documents(docs, default_tokenizer(), word_memory=WORD_MEMORY)
 
 
 STAGES = [
