@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
-from builders import T, Tables, admission, event, hours, patient, stay
+from builders import T, Tables, admission, event, frame, hours, patient, stay
 
+from wardflow import jobs
 from wardflow.functions.dictionary import VARIABLE_NAMES
 from wardflow.plans import extracts as ex
+from wardflow.sources import schemas
 
 CASES = [
     (211, 299.0, "hr", 299.0), (211, 0.0, None, None), (211, 300.0, None, None),
@@ -76,3 +78,16 @@ def test_values(extracted, mode):
 def test_fahrenheit_conversion_is_not_rounded(extracted):
     temps = [r["temp"] for r in extracted["documented"] if r["temp"] is not None]
     assert 36.99999999999999 in temps
+
+
+def test_widened_rows_of_a_stored_table(spark, tmp_path):
+    """Accepted, rejected, missing and unlisted values; each row fills one column at most."""
+    rows = [event(1, 10, T, itemid=211, valuenum=80.0), event(2, 10, T, itemid=211, valuenum=0.0),
+            event(3, 10, T, itemid=211, valuenum=None), event(4, 10, T, itemid=999_999, valuenum=5.0),
+            event(5, 10, T, itemid=678, valuenum=98.6)]
+    frame(spark, schemas.TABLE_SCHEMAS["chartevents"], rows).write.parquet(f"file://{tmp_path}/chartevents.parquet")
+    wide = jobs.widen_sparse(spark, f"file://{tmp_path}")
+    variables = [name for name in wide.columns if name not in ("row_id", "var_id")]
+    filled = {r.row_id: {name: round(r[name], 6) for name in variables if r[name] is not None} for r in wide.collect()}
+    assert len(variables) == 32
+    assert filled == {1: {"hr": 80.0}, 2: {}, 3: {}, 4: {}, 5: {"temp": 37.0}}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow import jobs
-from wardflow.sources import SchemaMismatch, read_table, table_path
+from wardflow.sources import SchemaMismatch, read_table, table_path, tables
 from wardflow.sources.snapshots import rebuild_snapshot, snapshot_path
 
 
@@ -80,3 +80,11 @@ def test_a_folder_of_good_parts_is_read_whole(spark, sf0001, tmp_path):
     events = spark.read.parquet(table_path(sf0001, "chartevents"))
     events.repartition(3).write.parquet(f"{tmp_path}/table")
     assert read_table(spark, "chartevents", f"{tmp_path}/table").count() == events.count()
+
+
+def test_stores_of_spark_are_opened_without_it(monkeypatch, tmp_path):
+    opened = []
+    monkeypatch.setattr(tables.fs, "FileSystem", type("Opener", (), {"from_uri": staticmethod(opened.append)}))
+    for uri in ("s3a://records/a b.parquet", "s3n://x/y", "hdfs://n/x", f"file://{tmp_path}"):
+        tables.open_store(uri)
+    assert opened == ["s3://records/a b.parquet", "s3://x/y", "hdfs://n/x", f"file://{tmp_path}"]

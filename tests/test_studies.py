@@ -65,6 +65,12 @@ def test_cohort_extract_uses_the_list_from_the_notes(spark, sf0001):
     assert [r.hadm_id for r in rows] == sorted(noted)
 
 
+def test_cohort_extract_from_notes_needs_no_supplied_list(spark, sf0001, tmp_path):
+    for name in ("admissions", "icustays", "noteevents", "patients"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+    assert jobs.cohort_extract_from_notes(spark, str(tmp_path)).count() > 0
+
+
 def test_streams_need_no_size_limit(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(ex, "periods_fit_broadcast", lambda stays: False)
     adm, stays, pats, notes = jobs._tables(spark, sf0001, "admissions", "icustays", "patients", "noteevents")

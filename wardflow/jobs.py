@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import timecalc
 from wardflow.operators import dedupe, eligibility, filters, joins, measurements, projection
-from wardflow.plans import approx, features, models, readmissions, reports, studies
+from wardflow.plans import approx, features, models, readmissions, reports, studies, timeline
 from wardflow.plans import extracts as ex
 from wardflow.sources.snapshots import (
     new_run_folder,
@@ -57,8 +57,11 @@ def build_notes(spark: SparkSession, data_dir: str, mode: str = ex.AS_WRITTEN,
 
 
 def build_cohort(spark: SparkSession, data_dir: str, cohort: DataFrame | None = None) -> DataFrame:
-    adm, listed, pats = _tables(spark, data_dir, "admissions", "notes_all_adms", "patients")
-    return ex.extract_cohort(adm, cohort if cohort is not None else listed, pats, ordered=False)
+    """Demographics of the admissions in ``cohort``; the supplied list is only opened without it."""
+    if cohort is None:
+        (cohort,) = _tables(spark, data_dir, "notes_all_adms")
+    adm, pats = _tables(spark, data_dir, "admissions", "patients")
+    return ex.extract_cohort(adm, cohort, pats, ordered=False)
 
 
 def extract_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +152,12 @@ def icu_prediction_examples(spark: SparkSession, data_dir: str) -> DataFrame:
                                                     "chartevents", "noteevents", "patients"))
 
 
+def admission_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements and notes of each eligible admission in one time-ordered record."""
+    return timeline.admission_timeline(*_tables(spark, data_dir, "admissions", "icustays", "chartevents",
+                                                "noteevents", "patients"))
+
+
 # --- operators over the raw tables ------------------------------------------------------------
 
 def charted_admissions(spark: SparkSession, data_dir: str) -> DataFrame:

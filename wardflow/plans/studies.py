@@ -17,7 +17,7 @@ from wardflow.operators.eligibility import MIN_AGE_YEARS, flag_index_admission
 from wardflow.operators.joins import period_join
 from wardflow.plans import extracts as ex
 from wardflow.plans.reports import clean_gender
-from wardflow.sources.snapshots import new_run_folder
+from wardflow.sources.snapshots import snapshot_path
 
 RULES = ("all", "charted", "later_stay", "index_admission", "first_stay", "adult", "measurements",
          "notes")
@@ -102,7 +102,9 @@ def icu_prediction_examples(admissions: DataFrame, icustays: DataFrame, charteve
     """
     small = ex.periods_fit_broadcast(icustays)
     periods = ex.eligible_periods(admissions, icustays, patients).distinct()
-    notes = drop_copies(ex.note_events(noteevents, keep=("row_id",)))
+    # Other admissions' notes go first, so that their texts aren't shuffled to find copies.
+    notes = drop_copies(ex.note_events(noteevents, keep=("row_id",)).join(
+        periods.select("hadm_id").distinct(), "hadm_id", "left_semi"))
     placed = (period_join(periods, notes.select("hadm_id", "row_id", "charttime"), broadcast=small)
               .withColumn("hours_to_icu", hours_between("charttime", "intime")))
     names = list(d.VARIABLE_NAMES)
@@ -127,7 +129,7 @@ def rebuild_study_tables(spark: SparkSession, source: str, target: str) -> DataF
     """Rebuild the tables ``str``, ``notes`` and ``notes_all_co`` of schema ``target``.
 
     The inputs are the tables of schema ``source``, read by name.  Earlier
-    result tables are replaced.  Returns the number of rows that each result
+    result tables are replaced; their files lie under the snapshot root.  Returns the number of rows that each result
     table holds per admission.
     """
     adm, stays, events, notes, pats, cohort = (spark.table(f"{source}.{name}") for name in (
@@ -140,7 +142,7 @@ def rebuild_study_tables(spark: SparkSession, source: str, target: str) -> DataF
     counts = [count for count, _ in results.values()]
     per_table = []
     for name, (count, rows) in results.items():
-        (rows.write.mode("overwrite").option("path", new_run_folder(spark, f"table-{name}"))
+        (rows.write.mode("overwrite").option("path", snapshot_path(spark, f"{target}_tables/{name}"))
          .saveAsTable(f"{target}.{name}"))
         per_table.append(spark.table(f"{target}.{name}").groupBy("hadm_id").agg(F.count(F.lit(1)).alias(count)))
     together = per_table[0].unionByName(per_table[1], True).unionByName(per_table[2], True)

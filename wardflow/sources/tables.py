@@ -48,13 +48,23 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+#: Schemes of Hadoop's connectors, by the name that pyarrow has for the same store.
+NATIVE_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI that Spark uses, and the path in it, without Spark."""
+    scheme, mark, rest = uri.partition("://")
+    return fs.FileSystem.from_uri(NATIVE_SCHEMES.get(scheme, scheme) + mark + rest)
+
+
 def _footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each file's schema as JSON; null where only Spark can open the store."""
     for batch in batches:
         schemas = []
         for path in batch.column(0).to_pylist():
             try:
-                store, inner = fs.FileSystem.from_uri(path)
+                store, inner = open_store(path)
             except pa.ArrowInvalid:
                 schemas.append(None)
                 continue
