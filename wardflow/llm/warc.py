@@ -22,12 +22,12 @@ from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.tables import read_corpus_table, stored
 from wardflow.sources.snapshots import new_run_folder
+from wardflow.sources.tables import open_store
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
@@ -97,7 +97,7 @@ class BundleWriter:
     def __init__(self, folder: str):
         import zstandard
 
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         name = f"bundle-{uuid.uuid4().hex}.warc.zst"
         self.path, self.size, self.places = f"{folder}/{name}", 0, []
         self._out = store.open_output_stream(f"{root}/{name}", compression=None)
@@ -134,7 +134,7 @@ class BundleReader:
     """Reads records of one bundle by frame and offset."""
 
     def __init__(self, path: str):
-        store, inner = fs.FileSystem.from_uri(path)
+        store, inner = open_store(path)
         self.path, self._file = path, store.open_input_file(inner)
         end = self._file.size()
         frames, _, magic = FOOTER.unpack(self._file.read_at(FOOTER.size, end - FOOTER.size))
@@ -177,7 +177,7 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
         .agg(F.max("page_id").alias("newest"), F.count("*").alias("copies"))
         .filter("copies > 1 and copied is not null").select("copied", "newest"), "copied-pages")
     pages = pages.join(newest, digest == F.col("copied"), "left").drop("copied")
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = open_store(folder)
     store.create_dir(root, recursive=True)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
