@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from wardflow.llm.html_text import _labels, default_model, extract_text, looks, parse
@@ -60,3 +62,20 @@ def test_odd_rows(spark):
     texts = [(r.page_id, r.text, r.n_chars) for r in got.collect()]
     assert texts[0] == (1, "", 0) and texts[1] == (2, "", 0) and texts[3] == (3, "1 < 2 é", 7)
     assert len(texts) == 6 and got.limit(0).count() == 0
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<b x='", "<b x='\">", "<div></x>", "<i a='>"])
+def test_long_malformed_pages_take_linear_time(unit):
+    default_model()
+    start = time.process_time()
+    parse("<ul><li><ul>" + unit * (1_000_000 // len(unit)))
+    assert time.process_time() - start < 10
+
+
+def test_unclosed_quotes_and_tags():
+    def texts(html):
+        return [text for _, text in parse(html)[1]]
+
+    assert texts("<p title='a > b'>one</p><p title='>two</p><p>three") == ["one", "two", "three"]
+    assert texts("<p>one <b two") == ["one <b two"]
+    assert texts("<p>one<!-- two <p>three") == ["one"]

@@ -11,6 +11,7 @@ side column goes.  All weights are learned from labelled pages.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import cache
 from html import unescape
@@ -23,9 +24,8 @@ from pyspark.sql import functions as F
 from wardflow.llm.labelled_pages import KEEP, labelled_pages
 from wardflow.llm.tables import read_corpus_table
 
-TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""", re.DOTALL)
+MARKUP = re.compile(r"<!--|<(/?)([a-zA-Z][^\s/>]*+)|<[!?/][^>]*>")
+TAG_STOP = re.compile(r"""[>"']""")
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -73,6 +73,32 @@ class Element:
         self.own = self.own_linked = self.length = self.linked = 0
 
 
+class TagEnds:
+    """Finds where the tags of a page end, in time that grows with the page's length only.
+
+    Quotes that never close would make each tag read on to the end of the page,
+    so those that led nowhere once are remembered.
+    """
+
+    def __init__(self, html: str):
+        self.html, self.unpaired = html, set()
+
+    def find(self, at: int) -> int:
+        """The first ``>`` outside quotes from ``at`` on; if there is none, the first of all."""
+        place, opened = at, []
+        while stop := TAG_STOP.search(self.html, place):
+            if stop[0] == ">":
+                return stop.start()
+            if stop.start() in self.unpaired:
+                break
+            opened.append(stop.start())
+            place = self.html.find(stop[0], stop.end()) + 1
+            if not place:
+                break
+        self.unpaired.update(opened)
+        return self.html.find(">", at)
+
+
 def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """The block elements of a page, parents first, and its texts with the element of each.
 
@@ -81,6 +107,11 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """
     elements, open_, blocks = [Element("html", -1, "")], [(0, "html")], []
     run, at, links, unseen = [], 0, 0, 0
+    # At which depths each tag is open, and up to where tags can be complete.
+    depths, tag_ends, last = defaultdict(list), TagEnds(html), html.rfind(">") + 1
+
+    def nearest(tags: Iterable[str]) -> int:
+        return max((depths[tag][-1] for tag in tags if depths[tag]), default=0)
 
     def end_run() -> None:
         text = " ".join("".join(part for part, _ in run).split())
@@ -94,28 +125,36 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
     def end(depth: int) -> None:
         nonlocal unseen
         end_run()
-        unseen -= sum(tag in UNSEEN for _, tag in open_[depth:])
+        for _, tag in open_[depth:]:
+            unseen -= tag in UNSEEN
+            depths[tag].pop()
         del open_[depth:]
 
     while at < len(html):
-        token = TOKEN.search(html, at)
-        text = html[at:token.start() if token else len(html)]
+        token = MARKUP.search(html, at, last)
+        # Behind the last complete tag, only a comment can begin.
+        start = token.start() if token else html.find("<!--", at)
+        text = html[at:start if start >= 0 else len(html)]
         if text and not unseen:
             run.append((unescape(text), links > 0))
         if not token:
             break
-        at = token.end()
-        close, tag, attributes = token.group(1, 2, 3) if token[2] else token.group(4, 5, 6)
+        at, close, tag = token.end(), *token.groups()
+        if token[0] == "<!--":
+            at = html.find("-->", at) + 3
+            if at < 3:
+                break
         if not tag:
             continue
+        attributes = html[at:tag_ends.find(at)]
+        at += len(attributes) + 1
         tag = tag.lower()
         if tag in INLINE:
             links = max(0, links + (-1 if close else 1)) if tag == "a" else links
         elif tag == "br":
             run.append((" ", False))
         elif close:
-            depth = next((d for d in range(len(open_) - 1, 0, -1) if open_[d][1] == tag), 0)
-            if depth:
+            if depth := nearest([tag]):
                 end(depth)
                 links = 0
         else:
@@ -126,13 +165,8 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
             if tag in ("html", "body"):
                 elements[0].attributes += attributes
                 continue
-            if tag in GROUPS:
-                for depth in range(len(open_) - 1, 0, -1):
-                    if open_[depth][1] in SHIELDS[tag]:
-                        break
-                    if open_[depth][1] in GROUPS[tag].split():
-                        end(depth)
-                        break
+            if tag in GROUPS and (depth := nearest(GROUPS[tag].split())) > nearest(SHIELDS[tag]):
+                end(depth)
             if open_[-1][1] == "p":
                 end(len(open_) - 1)
             if tag in VOID:
@@ -144,6 +178,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
                 at = after + 1 if after >= 0 else len(html)
                 continue
             elements.append(Element(tag, open_[-1][0], attributes))
+            depths[tag].append(len(open_))
             open_.append((len(elements) - 1, tag))
             unseen += tag in UNSEEN
     end_run()
