@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 from tokenizers import Tokenizer
 
-from wardflow.llm.packing import WordTokenizer, closest_fill, pack_documents
+from wardflow.llm.packing import Packer, WordTokenizer, closest_fill, pack_documents
 from wardflow.llm.tables import read_corpus_table
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -86,3 +86,11 @@ def test_words_are_remembered_up_to_a_size():
     for text in texts:
         assert small.encode([text])[0].tolist() == large.encode([text])[0].tolist()
     assert sum(map(len, small._words)) * 4 < 100_000 < sum(map(len, large._words)) * 4
+
+
+def test_waiting_pieces_do_not_hold_their_whole_documents():
+    packer = Packer(16, 0, True)
+    for doc_id in range(10):
+        packer.add(doc_id, np.arange(1000, dtype="<u4"))
+    held = [piece.ids for pieces in packer.pool.values() for piece in pieces]
+    assert len(held) == 10 and all(ids.base is None for ids in held)

@@ -197,7 +197,8 @@ class Packer:
 
     def _keep(self, piece: Piece) -> None:
         if len(piece.ids):
-            self.pool[len(piece.ids)].append(piece)
+            # A part of an array would hold all of its document in memory.
+            self.pool[len(piece.ids)].append(piece._replace(ids=piece.ids.copy()))
             self.waiting += len(piece.ids)
 
     def _take(self, length: int) -> Piece:
