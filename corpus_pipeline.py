@@ -19,19 +19,20 @@ from wardflow.llm.secrets import mask_secrets
 from wardflow.llm.tables import read_corpus_table, stored
 from wardflow.llm.toxicity import fit_on_corpus, reject_toxic
 
-#: Rows that Spark hands to Python at a time.  All stages share the same executors, and its default
-#: of 10,000 whole texts is held several times over on both sides.
-BATCH_ROWS = 1_000
+#: What Spark hands to Python at a time, at most.  All stages share the same executors, and its
+#: defaults of 10,000 whole texts or 64 MB are held several times over on both sides.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1_000,
+                "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
 #: What packing may take to remember words, in workers that the stages before have used too.
 WORD_MEMORY = 48 << 20
 
 
 def _limit_batches(spark: SparkSession) -> None:
     """Lower the session's batch size; it applies when the stage's result is written, so it stays."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    current = int(spark.conf.get(setting))
-    if not 0 < current <= BATCH_ROWS:
-        spark.conf.set(setting, BATCH_ROWS)
+    for setting, limit in BATCH_LIMITS.items():
+        current = int(spark.conf.get(setting).rstrip("b"))
+        if not 0 < current <= limit:
+            spark.conf.set(setting, limit)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
