@@ -13,7 +13,18 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import timecalc
 from wardflow.operators import dedupe, eligibility, filters, joins, measurements, projection
-from wardflow.plans import approx, features, models, readmissions, reports, studies, timeline
+from wardflow.plans import (
+    approx,
+    code_agreement,
+    features,
+    models,
+    readmissions,
+    reports,
+    studies,
+    subset,
+    timeline,
+    versions,
+)
 from wardflow.plans import extracts as ex
 from wardflow.sources.snapshots import (
     new_run_folder,
@@ -29,6 +40,9 @@ MEASUREMENTS_SNAPSHOT = "str"
 NOTES_SNAPSHOT = "notes"
 COHORT_SNAPSHOT = "notes_all_co"
 COHORT_LIST_TABLE = "notes_all_adms"
+# The kept versions of the measurement extract, and the copied source tables of a cohort.
+MEASUREMENT_VERSIONS = "str_versions"
+COHORT_SOURCE = "cohort_source"
 # Where the fitted models of imminent ICU admission are saved.
 NOTE_MODEL_SNAPSHOT = "icu_admission_note_model"
 STRUCTURED_MODEL_SNAPSHOT = "icu_admission_structured_model"
@@ -106,6 +120,24 @@ def extract_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_snapshot(spark, df, COHORT_SNAPSHOT, ["hadm_id"])
 
 
+def publish_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the measurement extract as a new version; what it changed since the last, per admission."""
+    adm, stays, events, pats = _tables(spark, data_dir, "admissions", "icustays",
+                                       "chartevents", "patients")
+    return versions.publish_measurements(adm, stays, events, pats, snapshot_path(spark, MEASUREMENT_VERSIONS))
+
+
+def cohort_source_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the cohort's part of all source tables to ``cohort_source``, and count its rows."""
+    return subset.copy_cohort_tables(spark, data_dir, snapshot_path(spark, COHORT_SOURCE))
+
+
+def item_code_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item codes by how far their values lie from those of the other codes of their variable."""
+    (events,) = _tables(spark, data_dir, "chartevents")
+    return code_agreement.item_code_agreement(events)
+
+
 def compare_extract_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions whose measurement row count differs between the two eligibility readings."""
     adm, stays, events, pats = _tables(spark, data_dir, "admissions", "icustays",

@@ -25,11 +25,10 @@ lineage to the stored files before they are overwritten.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.sources.snapshots import checkpoint_root
+from wardflow.sources.snapshots import checkpoint_root, existing_snapshot
 
 KEY_RANGE_COLUMN = "key_range"
 BATCH_COLUMN = "batch"
@@ -40,14 +39,6 @@ DEFAULT_KEY_RANGE = 1 << 20
 APPLIED_FOLDER = "_applied_batches"
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None while no write to it was completed with rows."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
@@ -62,7 +53,7 @@ def merge_by_key(batch: DataFrame, path: str, key: str = "row_id",
     spark = batch.sparkSession
     incoming = batch.dropDuplicates([key]).withColumn(
         KEY_RANGE_COLUMN, F.floor(F.col(key) / F.lit(key_range)).cast("long"))
-    stored = _stored(spark, path)
+    stored = existing_snapshot(spark, path)
     if stored is not None:
         # A batch touches few ranges; as literals, they prune the partitions to read.
         touched = [r[0] for r in incoming.select(KEY_RANGE_COLUMN).distinct().collect()]
@@ -74,7 +65,7 @@ def merge_by_key(batch: DataFrame, path: str, key: str = "row_id",
 
 
 def _read(spark: SparkSession, path: str, extra: str, like: DataFrame | None) -> DataFrame:
-    stored = _stored(spark, path)
+    stored = existing_snapshot(spark, path)
     if stored is not None:
         return stored.drop(extra)
     if like is None:
@@ -99,7 +90,7 @@ def refresh_by_batch(rows: DataFrame, path: str, batch_id: str) -> bool:
     """
     spark = rows.sparkSession
     names = f"{path}/{APPLIED_FOLDER}"
-    applied = _stored(spark, names)
+    applied = existing_snapshot(spark, names)
     if applied is not None and not applied.where(F.col(BATCH_COLUMN) == batch_id).isEmpty():
         return False
     _overwrite_partitions(rows.withColumn(BATCH_COLUMN, F.lit(batch_id)), path, BATCH_COLUMN)

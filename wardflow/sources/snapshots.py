@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SNAPSHOT_ROOT_KEY = "wardflow.snapshot.root"
@@ -70,6 +71,14 @@ def read_snapshot(spark: SparkSession, path: str, like: DataFrame | None = None)
     return reader.parquet(path)
 
 
+def existing_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None while no write to it was completed with rows."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def rebuild_snapshot(spark: SparkSession, df: DataFrame, name: str,
                      sort_by: list[str] | None = None) -> DataFrame:
     """Rebuild the snapshot ``name`` from ``df`` and return it as stored.

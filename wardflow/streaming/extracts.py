@@ -26,6 +26,7 @@ from wardflow.operators.filters import item_allowlist, valid_chart_events, valid
 from wardflow.operators.joins import period_join
 from wardflow.plans import extracts as ex
 from wardflow.sources.schemas import CHARTEVENTS, NOTEEVENTS
+from wardflow.sources.snapshots import existing_snapshot
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -204,6 +205,12 @@ def as_written_measurements_stream(events: DataFrame, admissions: DataFrame,
 
 
 def read_as_written_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    """The streamed as-written extract, without bucket markers or the bucket column."""
-    return (spark.read.parquet(snapshot_path).where(F.col("hadm_id").isNotNull())
-            .drop(SUBJECT_BUCKET))
+    """The streamed as-written extract, without bucket markers or the bucket column.
+
+    It has no rows until the first event of a known admission arrives.
+    """
+    stored = existing_snapshot(spark, snapshot_path)
+    if stored is None:
+        variables = [f"{name} double" for name in d.VARIABLE_NAMES]
+        return spark.createDataFrame([], ", ".join(["hadm_id long", "ce_charttime timestamp_ntz", *variables]))
+    return stored.where(F.col("hadm_id").isNotNull()).drop(SUBJECT_BUCKET)
