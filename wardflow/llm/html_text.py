@@ -85,6 +85,8 @@ class TagEnds:
 
     def find(self, at: int) -> int:
         """The first ``>`` outside quotes from ``at`` on; if there is none, the first of all."""
+        if self.html[at] == ">":
+            return at
         place, opened = at, []
         while stop := TAG_STOP.search(self.html, place):
             if stop[0] == ">":
