@@ -20,6 +20,7 @@ from wardflow.plans import (
     models,
     readmissions,
     reports,
+    risk,
     studies,
     subset,
     timeline,
@@ -184,6 +185,17 @@ def icu_prediction_examples(spark: SparkSession, data_dir: str) -> DataFrame:
                                                     "chartevents", "noteevents", "patients"))
 
 
+def icu_risk_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, what was known of every adult admission and whether ICU entry followed within a day."""
+    return risk.icu_risk_examples(*_tables(spark, data_dir, "admissions", "icustays", "chartevents", "patients"))
+
+
+def early_warning_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ICU entries that a bedside warning score announces, how early, and its false alarms."""
+    return risk.early_warning_lead_times(risk.hourly_risk(
+        *_tables(spark, data_dir, "admissions", "icustays", "chartevents", "patients")))
+
+
 def admission_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements and notes of each eligible admission in one time-ordered record."""
     return timeline.admission_timeline(*_tables(spark, data_dir, "admissions", "icustays", "chartevents",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import dictionary as d
 from wardflow.functions.timecalc import age_years, hours_between
+from wardflow.operators.carrying import carry_latest, timed
 from wardflow.operators.dedupe import drop_copies
 from wardflow.operators.eligibility import MIN_AGE_YEARS, flag_index_admission
 from wardflow.operators.joins import period_join
@@ -68,15 +69,20 @@ def cohort_flow(admissions: DataFrame, icustays: DataFrame, chartevents: DataFra
             .withColumn("removed", F.coalesce(before - F.col("admissions"), zero)))
 
 
+def admissions_at_risk(admissions: DataFrame, icustays: DataFrame, patients: DataFrame) -> DataFrame:
+    """Charted index admissions of adults that begin outside the ICU, with ``first_intime`` if they enter it."""
+    return _judged_admissions(admissions, icustays, patients).where(
+        (F.col("has_chartevents_data") == 1) & F.col("include_adm") & F.col("adult")
+        & (F.col("first_intime").isNull() | (F.col("first_intime") > F.col("admittime"))))
+
+
 def time_to_icu_entry(admissions: DataFrame, icustays: DataFrame, patients: DataFrame) -> DataFrame:
     """Kaplan-Meier estimate of the share of adult index admissions still outside the ICU.
 
     One row per whole hour since admission in which one enters the ICU or
     leaves hospital: hour, at_risk, entered, left_hospital, share_outside.
     """
-    judged = _judged_admissions(admissions, icustays, patients).where(
-        (F.col("has_chartevents_data") == 1) & F.col("include_adm") & F.col("adult")
-        & (F.col("first_intime").isNull() | (F.col("first_intime") > F.col("admittime"))))
+    judged = admissions_at_risk(admissions, icustays, patients)
     hour = F.floor(F.greatest(hours_between("admittime", "until"), F.lit(0.0))).cast("int")
     per_hour = (judged.withColumn("until", F.coalesce("first_intime", "dischtime"))
                 .groupBy(hour.alias("hour"))
@@ -109,16 +115,14 @@ def icu_prediction_examples(admissions: DataFrame, icustays: DataFrame, charteve
               .withColumn("hours_to_icu", hours_between("charttime", "intime")))
     names = list(d.VARIABLE_NAMES)
     values = ex.extract_measurements(admissions, icustays, chartevents, patients, ex.DOCUMENTED, ordered=False)
-    # The largest value at each time: repeats go here, before anything is windowed.
-    known = values.groupBy("hadm_id", F.col("ce_charttime").alias("charttime")).agg(
-        *[F.max(n).alias(n) for n in names])
-    together = known.withColumn("is_note", F.lit(False)).unionByName(
-        placed.select("hadm_id", "charttime", "row_id", "hours_to_icu").withColumn("is_note", F.lit(True)),
-        allowMissingColumns=True)
-    so_far = (Window.partitionBy("hadm_id").orderBy("charttime", "is_note", "row_id")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    latest = together.select("row_id", "hours_to_icu", "is_note",
-                             *[F.last(n, ignorenulls=True).over(so_far).alias(n) for n in names]).where("is_note")
+    # The largest value at each time: repeats go here, before anything is put in order.
+    known = (values.groupBy("hadm_id", F.col("ce_charttime").alias("charttime"))
+             .agg(*[F.max(n).alias(n) for n in names])
+             .select("hadm_id", "charttime", *[timed(n).alias(n) for n in names]))
+    together = known.unionByName(placed.select("hadm_id", "charttime", "row_id", "hours_to_icu"),
+                                 allowMissingColumns=True)
+    latest = carry_latest(together, "charttime", F.to_date("charttime")).where(F.col("row_id").isNotNull()).drop(
+        "hadm_id", "charttime")
     share = F.pmod(F.xxhash64(F.lit("split"), F.col("subject_id")), F.lit(10_000)) < int(train_share * 10_000)
     return (notes.join(latest, "row_id").join(admissions.select("hadm_id", "subject_id"), "hadm_id")
             .select("row_id", "subject_id", "hadm_id", "charttime", "category", "text", "hours_to_icu", *names,
