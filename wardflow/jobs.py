@@ -17,6 +17,7 @@ from wardflow.plans import (
     approx,
     code_agreement,
     features,
+    model_comparison,
     models,
     readmissions,
     reports,
@@ -47,6 +48,8 @@ COHORT_SOURCE = "cohort_source"
 # Where the fitted models of imminent ICU admission are saved.
 NOTE_MODEL_SNAPSHOT = "icu_admission_note_model"
 STRUCTURED_MODEL_SNAPSHOT = "icu_admission_structured_model"
+# The scores of every compared model on the held-out examples.
+MODEL_SCORES_SNAPSHOT = "icu_model_scores"
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -519,6 +522,15 @@ def icu_admission_structured_model(spark: SparkSession, data_dir: str) -> DataFr
                                    model_path=snapshot_path(spark, STRUCTURED_MODEL_SNAPSHOT))
 
 
+def icu_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well measurements, notes, both and a warning score foretell ICU entry; stores all held-out scores."""
+    adm, stays, events, notes, pats = _tables(spark, data_dir, "admissions", "icustays", "chartevents",
+                                              "noteevents", "patients")
+    scores = model_comparison.held_out_scores(risk.icu_risk_examples(adm, stays, events, pats),
+                                              model_comparison.known_notes(adm, stays, notes, pats))
+    return model_comparison.compare_models(rebuild_snapshot(spark, scores, MODEL_SCORES_SNAPSHOT))
+
+
 # --- sources, sinks and output steps ------------------------------------------------------------
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,16 +80,19 @@ def icu_risk_examples(admissions: DataFrame, icustays: DataFrame, chartevents: D
     return hourly_risk(admissions, icustays, chartevents, patients).drop("micros_to_entry")
 
 
+def early_warning_points(name: str) -> Column:
+    """The early warning points of one vital sign; none while it isn't known."""
+    bands, above = EARLY_WARNING_POINTS[name]
+    value = F.round(name, 1) if name == "temp" else F.col(name)
+    points = F.when(value.isNull(), 0)
+    for highest, given in bands:
+        points = points.when(value <= highest, given)
+    return points.otherwise(above)
+
+
 def early_warning_score() -> Column:
-    """The sum of an example's early warning points; a vital sign not yet known gives none."""
-    total = F.lit(0)
-    for name, (bands, above) in EARLY_WARNING_POINTS.items():
-        value = F.round(name, 1) if name == "temp" else F.col(name)
-        points = F.when(value.isNull(), 0)
-        for highest, given in bands:
-            points = points.when(value <= highest, given)
-        total = total + points.otherwise(above)
-    return total
+    """The sum of an example's early warning points."""
+    return sum((early_warning_points(name) for name in EARLY_WARNING_POINTS), F.lit(0))
 
 
 def early_warning_lead_times(examples: DataFrame) -> DataFrame:
