@@ -31,6 +31,8 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 1
 #: Tokens that wait in the pool of a task before packing starts.
 POOL_TOKENS = 1 << 22
+#: Packed tokens that a task hands back to Spark at a time.
+WRITTEN_TOKENS = 1 << 19
 #: Memory for the ids of words that a process has met: the first ones, so mostly common ones.
 WORD_MEMORY = 300 << 20
 #: What an entry takes besides its letters, counted as four bytes each.
@@ -174,6 +176,12 @@ class Packer:
                 self._keep(rest)
             self._write(pieces)
 
+    def packed(self, until: int) -> Iterator[pa.RecordBatch]:
+        """What ``pack`` writes, a part at a time, so that a full pool isn't held twice."""
+        while self.waiting >= max(until, self.capacity):
+            self.pack(max(until, self.waiting - WRITTEN_TOKENS))
+            yield self.written()
+
     def finish(self) -> None:
         """Pack all; the tokens left over go to sequences as long as powers of two.
 
@@ -247,8 +255,9 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CA
                 for doc_id, tokens in zip(ids, tokenizer.encode(texts)):
                     packer.add(doc_id, np.concatenate([tokens, end]))
                 if packer.waiting >= POOL_TOKENS:
-                    packer.pack(POOL_TOKENS // 2)
+                    yield from packer.packed(POOL_TOKENS // 2)
                 yield packer.written()
+        yield from packer.packed(0)
         packer.finish()
         yield packer.written()
 
