@@ -102,6 +102,17 @@ def test_merge_after_a_stopped_first_merge(spark):
     assert got.count() == 5000 and got.where("value = -1").count() == 5
 
 
+def test_merge_writes_one_file_per_key_range(spark):
+    """However many tasks read the batch, and however often ranges are merged again."""
+    path = new_run_folder(spark, "merge-files")
+    rows = spark.range(0, 8000, 1, 8).selectExpr("(id * 7) % 8000 as row_id", "id as value")
+    for _ in range(2):
+        refresh.merge_by_key(rows.union(rows), path, key_range=1000)
+        stored = refresh.read_merged(spark, path)
+        assert len(stored.inputFiles()) == 8
+        assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))
+
+
 def _nearest_controls(spark, folder):
     """The match of each case by comparing it with every control."""
     adm, stays, pats = jobs._tables(spark, folder, "admissions", "icustays", "patients")

@@ -8,6 +8,8 @@ partition overwrite, which replaces only the partitions a write touches:
     only the key ranges it touches: the stored rows of those ranges whose
     keys the batch does not carry, plus the batch's rows (one per key).
     Event ids grow with time, so a batch of new events touches few ranges.
+    All rows of a range meet in one task, which writes them to one file, so
+    the number of files doesn't grow with the number of tasks and merges.
     Merging the same batch again leaves the table unchanged.
 
 ``refresh_by_batch``
@@ -18,21 +20,22 @@ partition overwrite, which replaces only the partitions a write touches:
     that comes again is skipped; the snapshot is the union of its batch
     partitions and equals a full rebuild.
 
-The merge reads the partitions it is about to replace, so the new contents
-are first checkpointed to the session's checkpoint folder, cutting the
-lineage to the stored files before they are overwritten.
+The merge reads the partitions it replaces: new files are staged while the
+job reads, and take the place of the old ones when all of its tasks are done.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.sources.snapshots import checkpoint_root, existing_snapshot
+from wardflow.sources.snapshots import existing_snapshot
 
 KEY_RANGE_COLUMN = "key_range"
 BATCH_COLUMN = "batch"
 DEFAULT_KEY_RANGE = 1 << 20
+# Keys that a task of a merge may hold, unless a single range has more.
+KEYS_PER_TASK = 1 << 19
 
 
 # Batch names are stored in a folder that readers of the snapshot skip.
@@ -51,17 +54,22 @@ def merge_by_key(batch: DataFrame, path: str, key: str = "row_id",
     Rows sharing a key within the batch must be copies; one of them is kept.
     """
     spark = batch.sparkSession
-    incoming = batch.dropDuplicates([key]).withColumn(
-        KEY_RANGE_COLUMN, F.floor(F.col(key) / F.lit(key_range)).cast("long"))
+    incoming = batch.withColumn(KEY_RANGE_COLUMN, F.floor(F.col(key) / F.lit(key_range)).cast("long"))
+    # A batch touches few ranges; as literals, they prune the partitions to read.
+    touched = [r[0] for r in incoming.select(KEY_RANGE_COLUMN).distinct().collect()]
+    if not touched:
+        return
+    rows = incoming.withColumn("arrived", F.lit(1))
     stored = existing_snapshot(spark, path)
     if stored is not None:
-        # A batch touches few ranges; as literals, they prune the partitions to read.
-        touched = [r[0] for r in incoming.select(KEY_RANGE_COLUMN).distinct().collect()]
-        kept = (stored.where(F.col(KEY_RANGE_COLUMN).isin(touched))
-                .join(incoming.select(key), key, "left_anti"))
-        checkpoint_root(spark)
-        incoming = kept.unionByName(incoming.select(*stored.columns)).checkpoint(eager=True)
-    _overwrite_partitions(incoming, path, KEY_RANGE_COLUMN)
+        rows = (stored.where(F.col(KEY_RANGE_COLUMN).isin(touched)).withColumn("arrived", F.lit(0))
+                .unionByName(rows))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(touched) * key_range // KEYS_PER_TASK)
+    newest_first = Window.partitionBy(KEY_RANGE_COLUMN, key).orderBy(F.desc("arrived"))
+    merged = (rows.repartition(min(tasks, len(touched)), KEY_RANGE_COLUMN)
+              .withColumn("place", F.row_number().over(newest_first)).where("place = 1")
+              .drop("place", "arrived"))
+    _overwrite_partitions(merged, path, KEY_RANGE_COLUMN)
 
 
 def _read(spark: SparkSession, path: str, extra: str, like: DataFrame | None) -> DataFrame:
