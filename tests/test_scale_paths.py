@@ -116,3 +116,18 @@ def test_hourly_grids_are_generated_after_their_exchange(spark, sf001):
         # The exchange feeding the window has a fixed partition count, so adaptive
         # coalescing cannot shrink it to the few bytes shuffled before the grid grows.
         assert "REPARTITION_BY_NUM" in segment[-1]
+
+
+def test_tasks_compare_few_rows_of_a_large_table(spark, monkeypatch):
+    """Rows are dealt out by event id, to more tasks for more rows, before any task keeps them."""
+    from wardflow.operators import dedupe
+
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 100)
+    events = spark.range(2000).selectExpr("id % 1000 as row_id", "cast(id % 1000 as string) as value")
+    unique = dedupe.dedupe_chartevents(events)
+    lines = unique._jdf.queryExecution().executedPlan().toString().split("\n")
+    last_aggregate = max(i for i, line in enumerate(lines) if "HashAggregate" in line)
+    exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
+    assert len(exchanges) == 1 and exchanges[0] > last_aggregate
+    assert "hashpartitioning(row_id" in lines[exchanges[0]] and ", 20)" in lines[exchanges[0]]
+    assert sorted(r.row_id for r in unique.collect()) == list(range(1000))
