@@ -139,12 +139,26 @@ def replace_table_each_batch(rows: DataFrame, path: str, checkpoint: str,
 SUBJECT_BUCKET = "subject_bucket"
 BATCH_ID = "batch_id"
 DEFAULT_SUBJECT_BUCKETS = 64
+# Rows that a task sorts to write them by bucket, while that takes at most so many tasks.  With more
+# than 200 receivers, Spark's shuffle would hold all that a task reads in memory instead.
+ROWS_PER_TASK = 400_000
+MOST_TASKS = 200
 
 
 def _bucket_of(subject: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(subject)), F.lit(buckets)).cast("int")
 
 
+def _dealt_by_bucket(rows: DataFrame, by: list[str], largest: int, buckets: int) -> DataFrame:
+    """``rows`` with each task holding a part of one patient bucket, of which the largest has ``largest`` rows.
+
+    A write by bucket sorts all rows of a task, however large the files are that it read.
+    """
+    parts = max(1, min(-(-largest // ROWS_PER_TASK), MOST_TASKS // buckets))
+    part = F.pmod(F.xxhash64(*by), F.lit(parts))
+    return rows.repartitionById(buckets * parts, (F.col(SUBJECT_BUCKET) * parts + part).cast("int"))
+
+
 def as_written_measurements_stream(events: DataFrame, admissions: DataFrame,
                                    icustays: DataFrame, patients: DataFrame, events_path: str,
                                    snapshot_path: str, checkpoint: str,
@@ -175,15 +189,17 @@ def as_written_measurements_stream(events: DataFrame, admissions: DataFrame,
         tagged = (batch.join(owners, "hadm_id")
                   .withColumn(SUBJECT_BUCKET, _bucket_of("owner", buckets))
                   .drop("owner").withColumn(BATCH_ID, F.lit(batch_id)))
-        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(SUBJECT_BUCKET, BATCH_ID).parquet(events_path))
-        # At most ``buckets`` values come back to the driver.
-        touched = [r[0] for r in tagged.select(SUBJECT_BUCKET).distinct().collect()]
+        # At most ``buckets`` rows come back to the driver.
+        arrived = dict(tagged.groupBy(SUBJECT_BUCKET).agg(F.count("*")).collect())
+        touched = list(arrived)
         if not touched:
             return
-        stored = (spark.read.schema(tagged.schema).parquet(events_path)
-                  .where(F.col(SUBJECT_BUCKET).isin(touched))
-                  .drop(SUBJECT_BUCKET, BATCH_ID))
+        (_dealt_by_bucket(tagged, ["row_id"], max(arrived.values()), buckets)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(SUBJECT_BUCKET, BATCH_ID).parquet(events_path))
+        kept = spark.read.schema(tagged.schema).parquet(events_path).where(F.col(SUBJECT_BUCKET).isin(touched))
+        largest = kept.groupBy(SUBJECT_BUCKET).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0]
+        stored = kept.drop(SUBJECT_BUCKET, BATCH_ID)
         adm = admissions.where(_bucket_of("subject_id", buckets).isin(touched))
         rows = ex.extract_measurements(adm, icustays, stored, patients, mode=ex.AS_WRITTEN,
                                        ordered=False)
@@ -195,7 +211,8 @@ def as_written_measurements_stream(events: DataFrame, admissions: DataFrame,
             if field.name != SUBJECT_BUCKET:
                 markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
         out = rows.unionByName(markers)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_dealt_by_bucket(out, ["hadm_id", "ce_charttime"], largest, buckets)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(SUBJECT_BUCKET).parquet(snapshot_path))
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh)
