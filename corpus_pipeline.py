@@ -23,7 +23,7 @@ from wardflow.llm.toxicity import fit_on_corpus, reject_toxic
 #: defaults of 10,000 whole texts or 64 MB are held several times over on both sides.
 BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1_000,
                 "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
-#: What packing may take to remember words, in workers that the stages before have used too.
+#: What a packing task may take to remember words, in workers that other stages use too.
 WORD_MEMORY = 48 << 20
 
 
@@ -63,7 +63,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of documents with their token ids, by sequence and offset; a text without words has its end id."""
     _limit_batches(spark)
-    return pack_documents(docs, default_tokenizer(), word_memory=WORD_MEMORY)
+    return pack_documents(docs, default_tokenizer(), word_memory=WORD_MEMORY, keep_words=False)
 
 
 STAGES = [

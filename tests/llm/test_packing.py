@@ -9,6 +9,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from wardflow.llm.packing import Packer, WordTokenizer, closest_fill, pack_documents
@@ -88,6 +89,25 @@ def test_words_are_remembered_up_to_a_size():
     assert sum(map(len, small._words)) * 4 < 100_000 < sum(map(len, large._words)) * 4
 
 
+def test_tasks_can_forget_their_words(spark):
+    """What a process remembers after a task is up to the caller; the pieces are the same."""
+    from wardflow.llm.packing import word_tokenizer
+
+    docs = spark.createDataFrame([(1, "some words here"), (2, "and some there")], "doc_id long, text string").coalesce(1)
+
+    def remembered(batches):
+        yield from batches
+        yield pa.record_batch([pa.array([len(word_tokenizer(PATH, memory)._words)])], ["id"])
+
+    pieces = []
+    for memory, keep in ((1 << 20, True), (1 << 21, False)):
+        packed = pack_documents(docs, PATH, word_memory=memory, keep_words=keep)
+        pieces.append(sorted(map(tuple, packed.collect())))
+        held = spark.range(0, 64, 1, 64).filter("id < 0").mapInArrow(remembered, "id long").collect()
+        assert any(r.id for r in held) == keep
+    assert pieces[0] == pieces[1]
+
+
 def test_waiting_pieces_do_not_hold_their_whole_documents():
     packer = Packer(16, 0, True)
     for doc_id in range(10):

@@ -61,12 +61,17 @@ class WordTokenizer:
     def __init__(self, path: str, memory: int = WORD_MEMORY):
         from tokenizers import Tokenizer
 
-        self._tokenizer, self._room = Tokenizer.from_file(path), {"words": memory // 2, "parts": memory // 2}
+        self._tokenizer, self._memory = Tokenizer.from_file(path), memory
         vocabulary = self._tokenizer.get_vocab()
         self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory of the words met so far."""
         self._words: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
+        self._room = {"words": self._memory // 2, "parts": self._memory // 2}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -234,7 +239,7 @@ class Packer:
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
-                   with_ids: bool = True, word_memory: int = WORD_MEMORY) -> DataFrame:
+                   with_ids: bool = True, word_memory: int = WORD_MEMORY, keep_words: bool = True) -> DataFrame:
     """Pieces of documents by sequence and offset, covering every token exactly once.
 
     A document's tokens are those of its whole text and one end id, so a missing
@@ -243,20 +248,26 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CA
     Sequence ids differ between tasks.  Repeated rows are packed separately.
     ``ids`` is null unless ``with_ids``.  The tasks of a worker process share the
     words it remembers, in up to ``word_memory`` bytes for as long as it lives.
+    Without ``keep_words``, each task forgets them at its end: that takes more time,
+    but leaves the memory to whatever the process does next.
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path, word_memory)
         packer = Packer(capacity, TaskContext.get().partitionId() << 33, with_ids)
         end = np.array([END_OF_DOCUMENT], "<u4")
-        for batch in batches:
-            for start in range(0, batch.num_rows, 100):
-                ids, texts = (c.to_pylist() for c in batch.slice(start, 100).columns)
-                for doc_id, tokens in zip(ids, tokenizer.encode(texts)):
-                    packer.add(doc_id, np.concatenate([tokens, end]))
-                if packer.waiting >= POOL_TOKENS:
-                    yield from packer.packed(POOL_TOKENS // 2)
-                yield packer.written()
+        try:
+            for batch in batches:
+                for start in range(0, batch.num_rows, 100):
+                    ids, texts = (c.to_pylist() for c in batch.slice(start, 100).columns)
+                    for doc_id, tokens in zip(ids, tokenizer.encode(texts)):
+                        packer.add(doc_id, np.concatenate([tokens, end]))
+                    if packer.waiting >= POOL_TOKENS:
+                        yield from packer.packed(POOL_TOKENS // 2)
+                    yield packer.written()
+        finally:
+            if not keep_words:
+                tokenizer.forget()
         yield from packer.packed(0)
         packer.finish()
         yield packer.written()
