@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from wardflow.llm import jaccard_join
 from wardflow.llm.jaccard_join import join_sets, keep_one_per_group, link_texts, ngrams
@@ -116,3 +117,21 @@ def test_prefix_tree_join_matches_all_pairs():
         while (low := np.where(near, group, len(sets)).min(axis=1)).tolist() != group.tolist():
             group = low
         assert join_sets(sets).tolist() == group.tolist()
+
+
+def test_no_task_needs_two_python_processes(spark):
+    """Texts are filtered and cut into n-grams in different stages, also when there are few."""
+    texts = spark.createDataFrame([(i, f"one two three four five six {i % 2}") for i in range(8)], "doc_id long, text string")
+    classes = jaccard_join._sketched(texts).withColumn("set_id", F.col("doc_id"))
+    plan = jaccard_join._links(texts, classes)._jdf.queryExecution().executedPlan().toString()
+    above, steps = [], 0
+    for line in plan.splitlines():
+        name = re.search(r"[A-Za-z]\w*", line)
+        above = [node for node in above if node[0] < name.start()]
+        if name.group() in ("MapInArrow", "ArrowEvalPython"):
+            steps += 1
+            stage = [kind for _, kind in above]
+            stage = stage[max((i + 1 for i, kind in enumerate(stage) if "Exchange" in kind), default=0):]
+            assert not {"MapInArrow", "ArrowEvalPython"} & set(stage)
+        above.append((name.start(), name.group()))
+    assert steps > 2

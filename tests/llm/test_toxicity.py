@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -82,3 +85,10 @@ def test_held_out_is_a_third_of_the_ids(spark):
     share = spark.range(3000).select(F.avg(held_out(F.col("id")).cast("int"))).first()[0]
     assert 0.28 < share < 0.38
     assert spark.range(1).select(held_out(F.lit(None).cast("long"))).first()[0] is False
+
+
+def test_measuring_texts_needs_no_pandas():
+    """Worker processes import this module and keep what comes with it."""
+    code = "import sys, wardflow.llm.toxicity; sys.exit('pandas' in sys.modules)"
+    root = Path(__file__).resolve().parents[2]
+    assert subprocess.run([sys.executable, "-c", code], cwd=root).returncode == 0

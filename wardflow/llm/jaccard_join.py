@@ -216,10 +216,11 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
     placed = (candidates.join(parts, "group").withColumn("place", F.explode(pairs))
               .select("doc_id", "set_id", "hash_a", "hash_b",
                       F.xxhash64("group", "place.low", "place.high").alias("place")))
-    # One row per text however many places it goes to, so texts are cut into n-grams once.
+    # One row per text however many places it goes to, so texts are cut into n-grams once.  A broadcast of
+    # few places would filter and cut texts in the same tasks, each with two Python processes that then stay.
     texts = documents.select("doc_id", "text").filter(id_filter(candidates, "doc_id")).join(
-        placed.groupBy("doc_id", "set_id", "hash_a", "hash_b").agg(F.collect_list("place").alias("places")),
-        "doc_id")
+        placed.groupBy("doc_id", "set_id", "hash_a", "hash_b").agg(F.collect_list("place").alias("places"))
+        .hint("merge"), "doc_id")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,9 @@ Isotonic regression turns the trees' output into a probability.
 The lexicon and the trees are fitted on one part of the labelled documents and the
 calibration on the rest, at most ``TRAINING_ROWS`` in all; every document is then
 scored on its whole text.
+
+``pyspark.ml`` is imported where models are fitted or applied: it brings pandas
+along, which the worker processes that measure texts would keep in memory.
 """
 
 from __future__ import annotations
@@ -16,17 +19,18 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from math import log
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.tables import read_corpus_table, stored
 
+if TYPE_CHECKING:
+    from pyspark.ml.classification import GBTClassificationModel
+    from pyspark.ml.regression import IsotonicRegressionModel
+
 #: The most labelled documents that a model is fitted on.
 TRAINING_ROWS = 20_000
 #: The lexicon holds whole words, and beginnings of these lengths to cover inflected ones.
@@ -94,6 +98,8 @@ def measures(text: str | None, lexicon: Lexicon) -> list[float]:
 
 
 def _measured(text: Column, lexicon: Lexicon) -> Column:
+    from pyspark.ml.functions import array_to_vector
+
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array([measures(t.as_py(), lexicon) for t in texts], pa.list_(pa.float64()))
@@ -161,6 +167,8 @@ class ToxicityModel(NamedTuple):
 
 
 def _raw_score() -> Column:
+    from pyspark.ml.functions import vector_to_array
+
     return vector_to_array("probability")[1]
 
 
@@ -173,6 +181,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     model; the lexicon and the trees come from the others.  If either part lacks
     one kind of label, both are all rows.
     """
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.regression import IsotonicRegression
+
     chosen = (labels.filter("doc_id is not null and toxic is not null")
               .groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
