@@ -117,13 +117,27 @@ def append_to_table(rows: DataFrame, path: str, checkpoint: str,
     return writer.start(path)
 
 
-def replace_table_each_batch(rows: DataFrame, path: str, checkpoint: str,
-                             finish=None, available_now: bool = True) -> StreamingQuery:
+# With more than 200 receivers, Spark's shuffle would hold all that a task reads in memory.
+MOST_TASKS = 200
+# Groups of a running aggregation that one task keeps, while that takes at most ``MOST_TASKS`` tasks.
+GROUPS_PER_TASK = 1_000_000
+PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+
+
+def state_tasks(spark: SparkSession, groups: int) -> int:
+    """How many tasks should share the state of an aggregation that may come to ``groups`` groups."""
+    return max(int(spark.conf.get(PARTITIONS_KEY)), min(-(-groups // GROUPS_PER_TASK), MOST_TASKS))
+
+
+def replace_table_each_batch(rows: DataFrame, path: str, checkpoint: str, finish=None,
+                             available_now: bool = True, tasks: int | None = None) -> StreamingQuery:
     """Run a complete-mode aggregation, storing its whole current result after every batch.
 
     ``finish`` turns the aggregation's result into the stored table.  Each
     write replaces the table in full, so re-running a batch after a failure
-    leaves the same table.
+    leaves the same table.  ``tasks`` share the groups, by default as many as
+    the session's shuffles have; a stream keeps the number of its first start,
+    so choose it for all that will arrive (see ``state_tasks``).
     """
     def store(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
@@ -133,16 +147,21 @@ def replace_table_each_batch(rows: DataFrame, path: str, checkpoint: str,
               .option("checkpointLocation", checkpoint).foreachBatch(store))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # A stream takes over the session's settings as it starts.
+    conf = rows.sparkSession.conf
+    usual = conf.get(PARTITIONS_KEY)
+    conf.set(PARTITIONS_KEY, tasks or usual)
+    try:
+        return writer.start()
+    finally:
+        conf.set(PARTITIONS_KEY, usual)
 
 
 SUBJECT_BUCKET = "subject_bucket"
 BATCH_ID = "batch_id"
 DEFAULT_SUBJECT_BUCKETS = 64
-# Rows that a task sorts to write them by bucket, while that takes at most so many tasks.  With more
-# than 200 receivers, Spark's shuffle would hold all that a task reads in memory instead.
+# Rows that a task sorts to write them by bucket, while that takes at most ``MOST_TASKS`` tasks.
 ROWS_PER_TASK = 400_000
-MOST_TASKS = 200
 
 
 def _bucket_of(subject: str, buckets: int):
