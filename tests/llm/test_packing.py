@@ -46,6 +46,28 @@ def test_ids_stay_right_when_no_more_words_are_remembered():
         assert by_word.encode([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_plain_words_are_encoded_together(monkeypatch):
+    """Only words with marks or special tokens need a call of their own, the others get equal ids without one."""
+    rng, whole = random.Random(5), Tokenizer.from_file(PATH)
+    letters = "abcdefghijklmnopqrstuvwxyzABCÉéèñßöĳŒ×÷İıǅȺ0123456789'’“”—…-_.,!?#$%&|" + "etaoins" * 5
+    words = ["".join(rng.choices(letters, k=rng.randint(0, 12))) for _ in range(20_000)]
+    words += ["ab" * 3_000, "a" * 5_000, "!?" * 2_000, "don't", "'S"]
+    texts = [" ".join(words[i:i + 50]) for i in range(0, len(words), 50)] + ["", " ", "a\n\nb "]
+    alone, slow = [], WordTokenizer._ids
+    monkeypatch.setattr(WordTokenizer, "_ids", lambda self, text: alone.append(text) or slow(self, text))
+    ids = WordTokenizer(PATH).encode([*texts, "x<|endoftext|>y a\u0301"])
+    for text, found in zip(texts, ids):
+        assert found.tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert sorted(alone) == ["a\u0301", "x<|endoftext|>y"]
+
+
+def test_ids_are_the_same_for_both_kinds_of_text_columns():
+    texts, by_word = ["a b", "", "b c\nd"], WordTokenizer(PATH)
+    short, long = (by_word.encode(pa.array(texts, kind)) for kind in (pa.string(), pa.large_string()))
+    assert [x.tolist() for x in short] == [x.tolist() for x in long]
+    assert by_word.encode([]) == []
+
+
 def test_every_token_lands_once(spark, sf001):
     docs = read_corpus_table(spark, sf001, "documents").select("doc_id", "text")
     odd = spark.createDataFrame([(-1, None), (-2, ""), (None, "x y"), (-3, "one " * 70_000)],

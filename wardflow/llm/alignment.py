@@ -92,7 +92,7 @@ def align(a_ends: np.ndarray, b_ends: np.ndarray) -> Alignment:
     return Alignment(stops >> 32, stops & LOW, links >> 32, links & LOW)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in byte-level vocabularies: itself if it prints, else one from 256 on."""
     printing = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = [byte for byte in range(256) if byte not in printing]
@@ -122,7 +122,7 @@ class ByteLevelTokenizer(_Vocabulary):
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
         special = {token["content"] for token in described["added_tokens"]}
-        letters = _byte_letters()
+        letters = byte_letters()
         ranks = {bytes(map(letters.__getitem__, token)): number
                  for token, number in described["model"]["vocab"].items() if token not in special}
         super().__init__({number: token for token, number in ranks.items()})

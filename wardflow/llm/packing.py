@@ -13,17 +13,21 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.llm.alignment import byte_letters
 from wardflow.llm.tables import read_corpus_table
 
 CAPACITY = 2048
@@ -31,10 +35,12 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 1
 #: Tokens that wait in the pool of a task before packing starts.
 POOL_TOKENS = 1 << 22
+#: Bytes of text that a task tokenizes at a time.
+ENCODED_BYTES = 1 << 20
 #: Packed tokens that a task hands back to Spark at a time.
 WRITTEN_TOKENS = 1 << 19
 #: Memory for the ids of words that a process has met: the first ones, so mostly common ones.
-WORD_MEMORY = 300 << 20
+WORD_MEMORY = 100 << 20
 #: What an entry takes besides its letters, counted as four bytes each.
 ENTRY_BYTES = 180
 
@@ -49,64 +55,77 @@ PIECES_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_toke
 class WordTokenizer:
     """A tokenizer that drops white space, run once per distinct word.
 
-    Only for BPE vocabularies that mark word ends and split text into letters,
-    single digits and other signs; then the ids of a text are those of its words
-    in turn, and the ids of a word those of its parts.
+    Only for byte-level BPE vocabularies that mark word ends, split text into
+    letters, single digits and other signs, and have their ids in the order of
+    their merges; then the ids of a text are those of its words in turn, and the
+    ids of a word those of its parts.  Parts are merged by tiktoken, which takes
+    a fifth of the time: it sees a space after each part, as the mark of its end.
     """
 
     #: Words without combining marks or special tokens, split alike by any Unicode version.
-    PLAIN = re.compile("[!-;=-~\u00c0-\u024f]*")
-    PART = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+    PLAIN = re.compile("[!-;=-~\u00c0-\u024f\u2010-\u2027]*")
+    PART = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+| ")
+    WORD_END = "</w>"
 
     def __init__(self, path: str, memory: int = WORD_MEMORY):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self._tokenizer, self._memory = Tokenizer.from_file(path), memory
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+        letters = byte_letters()
+        ranks = {bytes(map(letters.__getitem__, token.removesuffix(self.WORD_END))) + b" " * token.endswith(self.WORD_END):
+                 number for token, number in self._tokenizer.get_vocab(with_added_tokens=False).items()}
+        self._merges = Encoding(os.path.basename(path), pat_str="[^ ]+ |  ", mergeable_ranks=ranks, special_tokens={})
+        self._between_words = ranks[b"  "]
         self.forget()
 
     def forget(self) -> None:
         """Free the memory of the words met so far."""
         self._words: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
-        self._room = {"words": self._memory // 2, "parts": self._memory // 2}
+        self._room = self._memory
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str] | pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        encoded = [list(map(self._words.get, words)) for words in split]
-        new = {word for words, ids in zip(split, encoded) if None in ids
-               for word, known in zip(words, ids) if known is None}
+        if not len(texts):
+            return []
+        texts = texts.cast(pa.string()) if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        # One long string turns into Python's strings far sooner than Arrow's many short ones.
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary), " ")
+        ids = self._look_up(joined[0].as_py().split(" "))
+        _, offsets, data = pa.array(ids, pa.large_binary()).take(words.indices).buffers()
+        stops = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()] // 4
+        return np.split(np.frombuffer(data or b"", "<u4")[:stops[-1]], stops[1:-1])
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words."""
+        ids = list(map(self._words.get, words))
+        new = [word for word, known in zip(words, ids) if known is None]
         if new:
             found = self._encode_words(new)
-            self._remember("words", self._words, found)
-            encoded = [[found[word] if known is None else known for word, known in zip(words, ids)]
-                       if None in ids else ids for words, ids in zip(split, encoded)]
-        return [np.frombuffer(b"".join(ids), "<u4") for ids in encoded]
-
-    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
-        parts = {w: self.PART.findall(w.lower()) for w in words if self.PLAIN.fullmatch(w)}
-        known = self._parts
-        new = list({part for found in parts.values() for part in found if part not in known})
-        ids = np.array(self._ids(" ".join(new)), "<u4")
-        split = np.split(ids, np.flatnonzero(self._ends[ids]) + 1)[:-1]  # nothing follows the last end
-        encoded = dict(zip(new, (part.tobytes() for part in split), strict=True))
-        if self._remember("parts", known, encoded):
-            encoded = {}
-        look = lambda part: known[part] if part in known else encoded[part]
-        return {w: b"".join(map(look, parts[w])) if w in parts else np.array(self._ids(w), "<u4").tobytes()
-                for w in words}
-
-    def _remember(self, kind: str, known: dict[str, bytes], new: dict[str, bytes]) -> bool:
-        """Add all new entries if there is room for them."""
-        size = ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
-        fits = size <= self._room[kind]
-        if fits:
-            self._room[kind] -= size
-            known.update(new)
-        return fits
+            self._remember(new, found)
+            rest = iter(found)
+            ids = [next(rest) if known is None else known for known in ids]
+        return ids
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        plain = [word if self.PLAIN.fullmatch(word) else "" for word in words]
+        # The space between two words is followed by another one, and both make one token.
+        parts = self.PART.findall(" ".join(plain).lower())
+        ids = self._merges.encode_to_numpy(" ".join([*parts, ""]))
+        stops, data = 4 * np.flatnonzero(ids == self._between_words), ids.astype("<u4").tobytes()
+        bounds = zip([0, *(stops + 4).tolist()], [*stops.tolist(), len(data)])
+        return [data[start:stop] if same == word else np.array(self._ids(word), "<u4").tobytes()
+                for word, same, (start, stop) in zip(words, plain, bounds, strict=True)]
+
+    def _remember(self, words: list[str], ids: list[bytes]) -> None:
+        """Add the first of these words, as many as there is room for."""
+        sizes = list(accumulate(ENTRY_BYTES + 4 * len(word) for word in words))
+        fitting = bisect_right(sizes, self._room)
+        if fitting:
+            self._room -= sizes[fitting - 1]
+            self._words.update(zip(words[:fitting], ids))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -137,6 +156,8 @@ def closest_fill(available: dict[int, int], room: int) -> dict[int, int]:
     """
     reached, steps, full = 1, [], (1 << (room + 1)) - 1
     for length in sorted(available, reverse=True):
+        if reached >> room:
+            break
         count, group = min(available[length], room // length), 1
         while count and not reached >> room:
             group = min(group, count)
@@ -171,7 +192,7 @@ class Packer:
         while self.waiting >= max(until, self.capacity):
             pieces = [self._take(max(self.pool))]
             room = self.capacity - len(pieces[0].ids)
-            counts = {length: len(held) for length, held in self.pool.items()}
+            counts = {length: len(held) for length, held in self.pool.items() if length <= room}
             for length, count in closest_fill(counts, room).items():
                 pieces += [self._take(length) for _ in range(count)]
                 room -= length * count
@@ -258,13 +279,16 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CA
         end = np.array([END_OF_DOCUMENT], "<u4")
         try:
             for batch in batches:
-                for start in range(0, batch.num_rows, 100):
-                    ids, texts = (c.to_pylist() for c in batch.slice(start, 100).columns)
-                    for doc_id, tokens in zip(ids, tokenizer.encode(texts)):
-                        packer.add(doc_id, np.concatenate([tokens, end]))
-                    if packer.waiting >= POOL_TOKENS:
-                        yield from packer.packed(POOL_TOKENS // 2)
-                    yield packer.written()
+                at_once = 100 * max(1, batch.num_rows * ENCODED_BYTES // (100 * max(1, batch.nbytes)))
+                for first in range(0, batch.num_rows, at_once):
+                    ids, texts = batch.slice(first, at_once).columns
+                    documents = zip(ids.to_pylist(), tokenizer.encode(texts))
+                    while some := list(islice(documents, 100)):
+                        for doc_id, tokens in some:
+                            packer.add(doc_id, np.concatenate([tokens, end]))
+                        if packer.waiting >= POOL_TOKENS:
+                            yield from packer.packed(POOL_TOKENS // 2)
+                        yield packer.written()
         finally:
             if not keep_words:
                 tokenizer.forget()
