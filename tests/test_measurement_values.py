@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from builders import T, Tables, admission, event, frame, hours, patient, stay
 
 from wardflow import jobs
-from wardflow.functions.dictionary import VARIABLE_NAMES
+from wardflow.functions.dictionary import VARIABLE_NAMES, Rule
+from wardflow.operators.measurements import apply_valid_ranges
 from wardflow.plans import extracts as ex
 from wardflow.sources import schemas
 
@@ -91,3 +94,28 @@ def test_widened_rows_of_a_stored_table(spark, tmp_path):
     filled = {r.row_id: {name: round(r[name], 6) for name in variables if r[name] is not None} for r in wide.collect()}
     assert len(variables) == 32
     assert filled == {1: {"hr": 80.0}, 2: {}, 3: {}, 4: {}, 5: {"temp": 37.0}}
+
+
+def test_widened_rows_are_compiled(spark, tmp_path, capsys):
+    """The JVM interprets methods of over 8,000 bytes, which takes several times as long."""
+    rows = [event(1, 10, T, itemid=211, valuenum=80.0)]
+    frame(spark, schemas.TABLE_SCHEMAS["chartevents"], rows).write.parquet(f"file://{tmp_path}/chartevents.parquet")
+    jobs.widen_sparse(spark, f"file://{tmp_path}").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
+def test_first_rule_that_accepts_a_value_decides(spark):
+    """Codes may be listed by several rules, with and without a range; missing codes match none."""
+    low, high = Rule(1, "low", (5, 6), 0, 10, checked=True), Rule(4, "high", (5, 7, 8), 20, 30, checked=True)
+    some, rest = Rule(2, "some", (6, 7, 7)), Rule(3, "rest", (5, 7))
+    events = spark.createDataFrame([(code, v) for code in (5, 6, 7, 8, 9, None) for v in (5.0, 25.0, float("nan"), None)],
+                                   "itemid int, valuenum double")
+
+    def ids(*rules):
+        return [r.var_id for r in apply_valid_ranges(events, rules).collect()]
+
+    none = [None] * 4
+    assert ids(low, some, high, rest) == [1, 4, 3, 3, 1, 2, 2, 2, 2, 2, 2, 2, None, 4, None, None, *none, *none]
+    assert ids(low) == [1, None, None, None, 1, None, None, None, *none, *none, *none, *none]
+    assert ids(rest) == [3, 3, 3, 3, *none, 3, 3, 3, 3, *none, *none, *none]

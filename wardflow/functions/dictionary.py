widen_sparse: keep the generated code short enough to be compiled

Symptom: Spreading events over the 32 variable columns took several times as long per row as reading and writing them, and CPU time grew faster than the table.
Evidence: Spark put classification and widening into one method of 9,928 bytes of bytecode; the JVM interprets methods of over 8,000 bytes instead of compiling them.
Fix: Item codes whose values need no range test are looked up in a constant map instead of one branch per variable. The method now has under 8,000 bytes; every event still gets the same variable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 564 -> 231 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 45 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2805 -> 695 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 45 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 639 -> 233 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 54 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -154,8 +154,24 @@ def var_code_sql(itemid: str = "itemid", rules: tuple[Rule, ...] = RULES) -> str
 
 def var_id_sql(itemid: str = "itemid", value: str = "valuenum",
                rules: tuple[Rule, ...] = RULES) -> str:
-    return _case([(f"{itemid} IN ({_codes(r.codes)}) AND {accepts_sql(r, value)}", str(r.var_id))
-                  for r in rules])
+    """SQL text of the first rule that lists the item code and accepts the value.
+
+    Codes whose values need no test are looked up in a map.  With a branch for each of
+    their rules, Spark's generated method for wide rows would pass 8,000 bytes of
+    bytecode, and the JVM interprets such methods instead of compiling them.
+    """
+    tested: list[tuple[str, str]] = []
+    untested: dict[int, int] = {}
+    for r in rules:
+        codes = [c for c in r.codes if c not in untested]
+        if not r.checked:
+            untested |= dict.fromkeys(codes, r.var_id)
+        elif codes:
+            tested.append((f"{itemid} IN ({_codes(codes)}) AND {accepts_sql(r, value)}", str(r.var_id)))
+    if untested:
+        pairs = ", ".join(f"{code}, {vid}" for code, vid in untested.items())
+        tested.append(("TRUE", f"map({pairs})[{itemid}]"))
+    return _case(tested)
 
 
 def converted_sql(value: str, transform: str) -> str:
