@@ -30,13 +30,21 @@ from wardflow.sources.snapshots import existing_snapshot
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COUNT_STATE_ROWS_KEY = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def prefer_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large keyed state on local disk (RocksDB) unless a provider is already chosen."""
+    """Keep large keyed state on local disk (RocksDB) unless a provider is already chosen.
+
+    RocksDB doesn't count its rows unless the session asks for it: to keep the count,
+    it would look up every key once more before writing it.  A stream's progress then
+    reports 0 as the total of state rows.
+    """
     current = spark.conf.get(STATE_STORE_KEY, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+    if spark.conf.get(COUNT_STATE_ROWS_KEY, None) is None:
+        spark.conf.set(COUNT_STATE_ROWS_KEY, "false")
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType,
